@@ -1,0 +1,17 @@
+"""Size checks in front of broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The count runs one job over ``df``; callers use this only for tables that
+    are small by construction (quotes, per-day summaries, requests), so a
+    wrong guess costs a shuffle, never an executor out of memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
