@@ -69,3 +69,31 @@ def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame,
     best = F.coalesce(F.col("same_day"), F.col("prior"))
     return joined.select("request_id", "received_at", best["fetched_at"].alias("quote_at"),
                          best["rate"].alias("rate"))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+USABLE_QUOTES_SQL = """
+SELECT fetched_at, CAST(json_extract(body, '$.blue.value_sell') AS DOUBLE) AS rate
+FROM fx_quotes
+WHERE json_valid(body)
+  AND json_type(json_extract(body, '$.blue.value_sell')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+  AND CAST(json_extract(body, '$.blue.value_sell') AS DOUBLE) > 0
+"""
+
+EXTRACT_FX_RATE_SQL = f"""
+WITH q AS ({USABLE_QUOTES_SQL})
+SELECT fetched_at, max(rate) AS rate FROM q
+WHERE fetched_at = (SELECT max(fetched_at) FROM q)
+GROUP BY fetched_at
+"""
+
+FX_RATE_ASOF_SQL = f"""
+WITH q AS (SELECT fetched_at, max(rate) AS rate FROM ({USABLE_QUOTES_SQL}) GROUP BY fetched_at),
+u AS (SELECT request_id, min(received_at) AS received_at FROM updates GROUP BY request_id),
+best AS (
+  SELECT u.request_id, max(q.fetched_at) AS quote_at
+  FROM u JOIN q ON q.fetched_at <= u.received_at GROUP BY u.request_id)
+SELECT u.request_id, u.received_at, best.quote_at, q.rate
+FROM u LEFT JOIN best USING (request_id) LEFT JOIN q ON q.fetched_at = best.quote_at
+"""
