@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FX_QUOTE
-from .sizing import broadcast_if_small
 
 
 def usable_quotes(fx_quotes: DataFrame) -> DataFrame:
@@ -33,8 +32,7 @@ def latest_rate(fx_quotes: DataFrame) -> Column:
     return extract_fx_rate(fx_quotes).select("rate").scalar()
 
 
-def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame,
-                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame) -> DataFrame:
     """For each update (earliest ``received_at`` per request_id), the quote in force when it arrived.
 
     An as-of join bucketed by calendar day: an update first looks at the
@@ -42,16 +40,16 @@ def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame,
     so no update is compared with the whole quote history), and otherwise
     takes the last quote of any earlier day.  The per-day table has one row
     per calendar day, so its running maximum is bounded by the calendar, not
-    by the data.
+    by the data.  Both quote tables are small by construction (a quote every
+    few hours, a row per day), so Catalyst broadcasts them by its size
+    estimate; if they were large it would plan shuffle joins instead.
     """
     quotes = (usable_quotes(fx_quotes).groupBy("fetched_at").agg(F.max("rate").alias("rate"))
               .withColumn("day", F.to_date("fetched_at")))
     arrivals = (updates.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
                 .withColumn("day", F.to_date("received_at")))
 
-    same_day = (arrivals.join(broadcast_if_small(quotes.select("day", "fetched_at", "rate"),
-                                                 max_broadcast_rows),
-                              on="day")
+    same_day = (arrivals.join(quotes.select("day", "fetched_at", "rate"), on="day")
                 .where(F.col("fetched_at") <= F.col("received_at"))
                 .groupBy("request_id")
                 .agg(F.max(F.struct("fetched_at", "rate")).alias("same_day")))
@@ -65,7 +63,7 @@ def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame,
              .groupBy("day").agg(F.max("prior").alias("prior")))
 
     joined = (arrivals.join(same_day, "request_id", "left")
-              .join(broadcast_if_small(prior, max_broadcast_rows), "day", "left"))
+              .join(prior, "day", "left"))
     best = F.coalesce(F.col("same_day"), F.col("prior"))
     return joined.select("request_id", "received_at", best["fetched_at"].alias("quote_at"),
                          best["rate"].alias("rate"))

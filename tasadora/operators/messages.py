@@ -176,8 +176,12 @@ def answer_messages(updates: DataFrame, listings: DataFrame, history: DataFrame,
     and anything else the greeting; requests with invalid arguments, and
     valuations without a usable rate, get no answer.
     """
-    messages = extract_messages(updates)
-    requests = messages_to_requests(messages)
+    from ..session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(updates.sparkSession)
+    # Parsed once and kept in the shared folder: every later step (shape
+    # discovery, search, valuation, routing) reads these rows, not the raw JSON.
+    messages = extract_messages(updates).select("request_id", "chat_id", "text").checkpoint()
+    requests = messages_to_requests(messages).checkpoint()
     bound = bind_request_args(requests)
     searches = render_search_answers(bound, listings)
     estimates = render_estimate_answers(bound, history, rate)

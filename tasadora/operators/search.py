@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.normalize import request_operation
-from .sizing import broadcast_if_small
 
 TOP_N = 10
 # The optional request fields, their listing columns and bit in the request shape.
@@ -74,8 +73,7 @@ def _shapes_in_use(sigs: DataFrame) -> list[int]:
     return sorted(r[0] for r in sigs.select("shape").distinct().collect())
 
 
-def search_top_n(requests: DataFrame, listings: DataFrame, limit: int = TOP_N,
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def search_top_n(requests: DataFrame, listings: DataFrame, limit: int = TOP_N) -> DataFrame:
     """Per request: its first ``limit`` matches by (url, page), with rank 1..limit."""
     reqs = normalized_requests(requests).where(F.col("op").isNotNull() & F.col("valid"))
     sig_cols = ["op"] + [name for name, _ in FIELDS]
@@ -92,8 +90,9 @@ def search_top_n(requests: DataFrame, listings: DataFrame, limit: int = TOP_N,
         keyed = keyed.withColumn("k_" + name, F.when(shape.bitwiseAND(bit) != 0, F.col(name)))
     group = ["op", "shape"] + ["k_" + name for name, _ in FIELDS]
     # Keep only listing groups some request asks for, before ranking and shuffling them.
+    # Catalyst broadcasts the request side when its estimated size is under the
+    # broadcast threshold, else it plans a shuffle join.
     wanted = sigs.select("op", "shape", *[F.col(name).alias("w_" + name) for name, _ in FIELDS])
-    wanted = broadcast_if_small(wanted, max_broadcast_rows)
     semi = [keyed["op"] == wanted["op"], keyed["shape"] == wanted["shape"]]
     semi += [keyed["k_" + name].eqNullSafe(wanted["w_" + name]) for name, _ in FIELDS]
     keyed = keyed.join(wanted, semi, "left_semi")
