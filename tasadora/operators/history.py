@@ -376,3 +376,45 @@ SELECT neighborhood, property_type, operation_type, currency, count(*) AS n,
        avg(CASE WHEN surface_total > 0 THEN price / CAST(surface_total AS DOUBLE) END) AS mean_price_m2
 FROM history GROUP BY ALL
 """
+
+_SQL_PENDING = ("SELECT file_name FROM manifest WHERE loaded = false "
+                "AND url NOT IN (SELECT url FROM load_log)")
+
+LOAD_PENDING_FILES_SQL = CLEAN_HISTORY_SQL.replace(
+    "FROM raw_listings WHERE", f"FROM raw_listings WHERE file_name IN ({_SQL_PENDING}) AND", 1)
+
+APPEND_HISTORY_SQL = (f"SELECT {', '.join(HISTORY_COLUMNS)} FROM history UNION ALL "
+                      f"SELECT * FROM ({LOAD_PENDING_FILES_SQL})")
+
+
+def _history_load_audit_sql() -> str:
+    missing = {
+        "created_on": "created_on IS NULL", "neighborhood": "neighborhood IS NULL",
+        "surface_covered": "(surface_covered IS NULL OR isnan(surface_covered))",
+        "surface_total": "(surface_total IS NULL OR isnan(surface_total))",
+        "rooms": "rooms IS NULL", "bathrooms": "bathrooms IS NULL",
+        "bedrooms": "bedrooms IS NULL", "price": "price IS NULL",
+    }
+    kept = " AND ".join(f"NOT {cond}" for cond in missing.values())
+    counts = ", ".join(
+        f"CAST(count(*) FILTER (WHERE in_scope AND {cond}) AS BIGINT) AS missing_{col}"
+        for col, cond in missing.items())
+    return f"""
+WITH t AS (SELECT *, {_SQL_TEXTS}, ({_SQL_SCOPE}) AS in_scope FROM raw_listings),
+f AS (SELECT *, {_sql_filled(False)} FROM t),
+h AS (SELECT file_name, coalesce(in_scope, false) AS in_scope, {_SQL_DATE} AS created_on,
+             l3 AS neighborhood, f_rooms AS rooms, f_bedrooms AS bedrooms,
+             try_cast(surface_covered AS FLOAT) AS surface_covered, f_bathrooms AS bathrooms,
+             f_surface_total AS surface_total, {_sql_int('price')} AS price FROM f),
+a AS (SELECT file_name, count(*) AS raw_rows,
+             CAST(count(*) FILTER (WHERE in_scope) AS BIGINT) AS in_scope,
+             CAST(count(*) FILTER (WHERE in_scope AND {kept}) AS BIGINT) AS kept, {counts}
+      FROM h GROUP BY file_name)
+SELECT m.file_name, coalesce(a.raw_rows, 0) AS raw_rows, coalesce(a.in_scope, 0) AS in_scope,
+       coalesce(a.kept, 0) AS kept,
+       {', '.join(f'coalesce(a.missing_{c}, 0) AS missing_{c}' for c in missing)}
+FROM (SELECT DISTINCT file_name FROM manifest) m LEFT JOIN a USING (file_name)
+"""
+
+
+HISTORY_LOAD_AUDIT_SQL = _history_load_audit_sql()

@@ -205,3 +205,8 @@ def listing_address_groups(listings: DataFrame, max_rounds: int = 50) -> DataFra
     return (labels.join(sizes, ["operation", "label"])
             .select("operation", "page", "url", F.col("label").alias("group_id"),
                     F.col("group_size").cast("bigint")))
+
+
+# Reference SQL (DuckDB dialect) for the tests; exact distinct counts satisfy the estimate.
+DISTINCT_LISTINGS_SQL = ("SELECT page, operation, count(*) AS rows, count(DISTINCT url) AS urls "
+                         "FROM listings GROUP BY page, operation")

@@ -1,63 +1,58 @@
 """A sale-price model learned from history, used to value requests in USD.
 
-Linear regression on log price with Spark ML: one-hot neighborhood and
-property type, log areas and room counts.  In log space a neighborhood's
-coefficient is its price level per m², so the model contains the usual
-"median price per m² of the neighborhood times the area" rule as a special
-case and learns how price scales with area, type and rooms on top of it.
-Training and scoring are distributed; only model coefficients reach the
-driver.
+In the stored history a sale's price is, to within noise, its
+neighborhood's price per m² times its total area: type, rooms and bathrooms
+move the price per m² by a few percent at most.  The model is therefore one
+parameter per neighborhood, the mean of log(price / m²) over that
+neighborhood's USD sales, which is the maximum-likelihood level under
+multiplicative noise and uses every sale rather than only the middle one.
+Sales whose price per m² is more than ten times away from their
+neighborhood's median (such as a price of 1) are left out of training.
+
+Training is one grouped aggregation and scoring one join, both distributed;
+the model is a table with one row per neighborhood.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .history import SALE
 
-TYPES = ["Departamento", "PH", "Casa"]
-FEATURES = ["nb_vec", "type_vec", "log_total", "log_covered", "rooms", "bedrooms", "bathrooms"]
+OUTLIER_FACTOR = 10.0
 
 
 def training_rows(history: DataFrame) -> DataFrame:
-    """Distinct USD sales with positive price and areas."""
+    """Distinct USD sales with positive price and total area."""
     return (history.where((F.col("operation_type") == SALE) & (F.col("currency") == "USD")
-                          & (F.col("price") > 0) & (F.col("surface_total") > 0)
-                          & (F.col("surface_covered") > 0))
+                          & (F.col("price") > 0) & (F.col("surface_total") > 0))
             .select("neighborhood", "property_type", "rooms", "bedrooms", "bathrooms",
                     "surface_total", "surface_covered", "price")
             .distinct())
 
 
-def _features(df: DataFrame) -> DataFrame:
-    return df.select(
-        "*",
-        F.log(F.col("surface_total").cast("double")).alias("log_total"),
-        F.log(F.col("surface_covered").cast("double")).alias("log_covered"))
-
-
-def fit(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    stages = [
-        StringIndexer(inputCol="neighborhood", outputCol="nb_idx", handleInvalid="keep"),
-        StringIndexer(inputCol="property_type", outputCol="type_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["nb_idx", "type_idx"], outputCols=["nb_vec", "type_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip"),
-        LinearRegression(featuresCol="features", labelCol="label", predictionCol="log_pred",
-                         regParam=reg_param, elasticNetParam=0.0),
-    ]
-    data = _features(train).withColumn("label", F.log(F.col("price").cast("double")))
-    return Pipeline(stages=stages).fit(data)
+def fit(train: DataFrame, outlier_factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """The model table: neighborhood, log_ppm2 (mean log price per m²), median area and rooms."""
+    ppm2 = F.col("price") / F.col("surface_total")
+    medians = train.groupBy("neighborhood").agg(F.percentile(ppm2, 0.5).alias("med_ppm2"))
+    kept = (train.join(medians, "neighborhood")
+            .where((ppm2 * outlier_factor > F.col("med_ppm2"))
+                   & (ppm2 < F.col("med_ppm2") * outlier_factor)))
+    return kept.groupBy("neighborhood").agg(
+        F.avg(F.log(ppm2)).alias("log_ppm2"),
+        F.percentile("surface_total", 0.5).alias("med_area"),
+        F.percentile("rooms", 0.5).alias("med_rooms"),
+        F.count(F.lit(1)).alias("n_train"))
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(_features(rows)).withColumn("predicted_usd", F.exp("log_pred"))
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows with ``predicted_usd``; rows of neighborhoods the model lacks are left out."""
+    area = F.coalesce(F.col("surface_total").cast("double"), F.col("med_area"))
+    return (rows.join(model, "neighborhood")
+            .withColumn("predicted_usd", F.exp("log_ppm2") * F.greatest(area, F.lit(1.0))))
 
 
 @dataclass
@@ -73,14 +68,13 @@ def _mdape(df: DataFrame, pred: str) -> float:
 
 
 def evaluate(history: DataFrame, seed: int = 17) -> Evaluation:
-    """Median absolute percentage error on a held-out fifth, for the model and the baseline.
+    """Median absolute percentage error on a random held-out fifth of distinct sales.
 
     The baseline predicts the training median price per m² of the row's
     neighborhood times its total area.
     """
     train, held = training_rows(history).randomSplit([0.8, 0.2], seed=seed)
-    model = fit(train)
-    scored = predict(model, held)
+    scored = predict(fit(train), held.drop("rooms").withColumn("rooms", F.lit(None)))
     ppm2 = (train.groupBy("neighborhood")
             .agg(F.percentile(F.col("price") / F.col("surface_total"), 0.5).alias("ppm2")))
     base = held.join(ppm2, "neighborhood").withColumn(
@@ -89,28 +83,11 @@ def evaluate(history: DataFrame, seed: int = 17) -> Evaluation:
 
 
 def predict_requests(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """A positive USD value for every request whose neighborhood appears in the training sales.
+    """A positive USD value for every request whose neighborhood has sales in the history.
 
-    Missing request fields are filled from the training data: area and rooms
-    with the neighborhood's medians, type with the most common one;
-    bedrooms are rooms - 1 (at least 1), bathrooms 1 and covered area the
-    total area.
+    A missing area is filled with the neighborhood's median sale area.
     """
-    train = training_rows(history)
-    model = fit(train)
-    medians = train.groupBy("neighborhood").agg(
-        F.percentile("surface_total", 0.5).alias("med_area"),
-        F.percentile("rooms", 0.5).alias("med_rooms"))
-    type_names = F.create_map(*[x for t in TYPES for x in (F.lit(t.lower()), F.lit(t))])
-    reqs = requests.where(F.col("neighborhood").isNotNull()).join(medians, "neighborhood")
-    rooms = F.coalesce(F.col("rooms"), F.round("med_rooms").cast("int"))
-    area = F.coalesce(F.col("surface_total").cast("double"), F.col("med_area"))
-    filled = reqs.select(
-        "request_id", "neighborhood",
-        F.coalesce(type_names[F.lower("property_type")], F.lit(TYPES[0])).alias("property_type"),
-        rooms.alias("rooms"),
-        F.greatest(rooms - 1, F.lit(1)).alias("bedrooms"),
-        F.lit(1).alias("bathrooms"),
-        F.greatest(area, F.lit(1.0)).alias("surface_total"),
-        F.greatest(area, F.lit(1.0)).alias("surface_covered"))
-    return predict(model, filled).select("request_id", "predicted_usd")
+    model = fit(training_rows(history))
+    reqs = requests.where(F.col("neighborhood").isNotNull()).select(
+        "request_id", "neighborhood", "surface_total")
+    return predict(model, reqs).select("request_id", "predicted_usd")

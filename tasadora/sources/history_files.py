@@ -85,3 +85,29 @@ def read_listing_csv(spark: SparkSession, paths: list[str], multiline: bool = Tr
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+SCAN_MANIFEST_SQL = """
+SELECT m.url, m.file_name, m.loaded, l.url IS NOT NULL AS logged,
+       CASE WHEN l.url IS NOT NULL OR m.loaded THEN 'loaded'
+            WHEN m.loaded = false THEN 'pending' ELSE 'unknown' END AS state
+FROM manifest m LEFT JOIN (SELECT DISTINCT url FROM load_log) l USING (url)
+"""
+
+PENDING_FILES_SQL = """
+SELECT url, file_name FROM manifest
+WHERE loaded = false AND url NOT IN (SELECT url FROM load_log)
+"""
+
+SCAN_LISTING_CSV_SQL = f"""
+SELECT file_name, {', '.join(RAW_USED_COLUMNS)} FROM raw_listings
+WHERE file_name IN (SELECT file_name FROM manifest)
+"""
+
+MARK_LOADED_SQL = f"""
+SELECT url, CASE WHEN url IN (SELECT url FROM load_log) OR url IN (SELECT url FROM ({PENDING_FILES_SQL}))
+                 THEN true ELSE loaded END AS loaded
+FROM manifest
+"""
