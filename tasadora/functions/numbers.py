@@ -43,4 +43,5 @@ def digits_overflow(col: Column) -> Column:
 def truncate_to_int(col: Column) -> Column:
     """A double truncated toward zero to int, saturating at the int range."""
     clipped = F.least(F.greatest(col, F.lit(-2147483648.0)), F.lit(2147483647.0))
-    return F.when(~F.isnan(col), clipped.cast("int"))
+    # greatest and least skip NULL, so a missing value must be kept out explicitly.
+    return F.when(col.isNotNull() & ~F.isnan(col), clipped.cast("int"))

@@ -395,14 +395,16 @@ def _history_load_audit_sql() -> str:
         "rooms": "rooms IS NULL", "bathrooms": "bathrooms IS NULL",
         "bedrooms": "bedrooms IS NULL", "price": "price IS NULL",
     }
-    kept = " AND ".join(f"NOT {cond}" for cond in missing.values())
+    kept = " AND ".join(f"NOT {cond}" for cond in missing.values()) + \
+        " AND operation_type IS NOT NULL"
     counts = ", ".join(
         f"CAST(count(*) FILTER (WHERE in_scope AND {cond}) AS BIGINT) AS missing_{col}"
         for col, cond in missing.items())
     return f"""
 WITH t AS (SELECT *, {_SQL_TEXTS}, ({_SQL_SCOPE}) AS in_scope FROM raw_listings),
 f AS (SELECT *, {_sql_filled(False)} FROM t),
-h AS (SELECT file_name, coalesce(in_scope, false) AS in_scope, {_SQL_DATE} AS created_on,
+h AS (SELECT file_name, coalesce(in_scope, false) AS in_scope, operation_type,
+             {_SQL_DATE} AS created_on,
              l3 AS neighborhood, f_rooms AS rooms, f_bedrooms AS bedrooms,
              try_cast(surface_covered AS FLOAT) AS surface_covered, f_bathrooms AS bathrooms,
              f_surface_total AS surface_total, {_sql_int('price')} AS price FROM f),
