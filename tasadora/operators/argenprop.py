@@ -18,6 +18,7 @@ from ..functions.html import listing_cards, seed_fields
 from ..functions.normalize import currency_code, property_type_code
 from ..functions.numbers import digits_overflow, digits_to_int
 from ..schemas import ARGENPROP
+from .parallel import spread
 from .shipping import ship_package
 from .zonaprop import host_of
 
@@ -83,7 +84,7 @@ def parsed_pages(raw_pages: DataFrame) -> DataFrame:
     ship_package(raw_pages.sparkSession)
     pages = raw_pages.where((F.col("page") == ARGENPROP) & (F.col("kind") == "results")
                             & F.col("body").isNotNull())
-    return pages.select("seq", "page", "kind", "url", "operation", "body").mapInArrow(
+    return spread(pages.select("seq", "page", "kind", "url", "operation", "body")).mapInArrow(
         _cards_of_pages, PAGE_DDL)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import currency_code
 from ..functions.numbers import digits_to_int, truncate_to_int
 from ..schemas import MELI, MELI_ENVELOPE, MELI_ITEM, MELI_SEARCH
+from .parallel import spread
 
 # Attribute ids and the listing column each fills.
 ATTRIBUTES = [("MAINTENANCE_FEE", "expenses"), ("TOTAL_AREA", "total_surf"),
@@ -49,7 +50,7 @@ def id_batches(raw_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def parsed_item_pages(raw_pages: DataFrame) -> DataFrame:
     """One row per multi-get reply: its elements as text, envelopes and parsed item bodies."""
-    pages = _pages(raw_pages, "items")
+    pages = spread(_pages(raw_pages, "items"))
     texts = F.from_json("body", "array<string>")
     return (pages.select("seq", "page", "kind", "url", "operation", texts.alias("texts"))
             .withColumn("envelopes", F.transform("texts", lambda t: F.from_json(t, MELI_ENVELOPE)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import currency_code, operation_code, property_type_code
 from ..functions.numbers import digits_overflow, digits_to_int, truncate_to_int
 from ..schemas import ZONAPROP, ZONAPROP_POSTING
+from .parallel import spread
 
 START = '{"listPostings":'
 END = ',"listCondominium"'
@@ -43,8 +44,12 @@ def result_pages(raw_pages: DataFrame) -> DataFrame:
 
 
 def parsed_pages(raw_pages: DataFrame) -> DataFrame:
-    """One row per result page: seq, operation, url, the postings as text and parsed."""
-    pages = result_pages(raw_pages)
+    """One row per result page: seq, operation, url, the postings as text and parsed.
+
+    Postings are parsed one by one from their text, so a mistyped field of
+    one posting becomes NULL in that posting only, never the whole page.
+    """
+    pages = spread(result_pages(raw_pages))
     texts = F.from_json(postings_array_text(F.col("body")), "array<string>")
     return (pages.select("seq", "page", "kind", "url", "operation", texts.alias("texts"))
             .withColumn("postings",
