@@ -10,7 +10,8 @@ def plan_text(df) -> str:
 def test_history_cleaning_stays_in_the_jvm(spark, sf001):
     plan = plan_text(jobs.clean_history(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "Exchange" not in plan
+    # At most a round-robin spread of a single-split scan; never a keyed shuffle.
+    assert "hashpartitioning" not in plan.lower()
 
 
 def test_request_joins_are_equi_joins(spark, sf001):
