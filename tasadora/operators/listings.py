@@ -61,14 +61,15 @@ def dedup_by_url(extracted: DataFrame) -> DataFrame:
 
 def refresh_run_summary(raw_pages: DataFrame) -> DataFrame:
     """Per portal and operation: pages fetched, failed, listings extracted, kept, duplicates."""
-    pages = raw_pages.where(
-        (F.col("page").isin(0, 1) & (F.col("kind") == "results"))
-        | ((F.col("page") == 2) & (F.col("kind") == "items")))
+    pages = raw_pages.where(F.col("kind").isin("results", "items"))
     keys = ["page", "operation"]
     counted = pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("pages"))
     failed = (quarantine_pages(raw_pages).join(pages.select("seq", "operation"), "seq")
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("failed")))
-    extracted = extracted_listings(raw_pages)
+    from ..session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(raw_pages.sparkSession)
+    # Extracted once: both the extracted and the kept counts read these rows.
+    extracted = extracted_listings(raw_pages).checkpoint()
     n_extracted = extracted.groupBy(*keys).agg(F.count(F.lit(1)).alias("extracted"))
     kept = dedup_by_url(extracted).groupBy(*keys).agg(F.count(F.lit(1)).alias("kept"))
     out = (counted.join(failed, keys, "left").join(n_extracted, keys, "left")

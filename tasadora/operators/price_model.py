@@ -25,6 +25,12 @@ from .history import SALE
 OUTLIER_FACTOR = 10.0
 
 
+def _median(col):
+    """A median from a mergeable quantile sketch: partial per task, so a neighborhood
+    holding a third of all sales is never gathered into one task."""
+    return F.percentile_approx(col, 0.5, 10000)
+
+
 def training_rows(history: DataFrame) -> DataFrame:
     """Distinct USD sales with positive price and total area."""
     return (history.where((F.col("operation_type") == SALE) & (F.col("currency") == "USD")
@@ -37,14 +43,14 @@ def training_rows(history: DataFrame) -> DataFrame:
 def fit(train: DataFrame, outlier_factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The model table: neighborhood, log_ppm2 (mean log price per m²), median area and rooms."""
     ppm2 = F.col("price") / F.col("surface_total")
-    medians = train.groupBy("neighborhood").agg(F.percentile(ppm2, 0.5).alias("med_ppm2"))
+    medians = train.groupBy("neighborhood").agg(_median(ppm2).alias("med_ppm2"))
     kept = (train.join(medians, "neighborhood")
             .where((ppm2 * outlier_factor > F.col("med_ppm2"))
                    & (ppm2 < F.col("med_ppm2") * outlier_factor)))
     return kept.groupBy("neighborhood").agg(
         F.avg(F.log(ppm2)).alias("log_ppm2"),
-        F.percentile("surface_total", 0.5).alias("med_area"),
-        F.percentile("rooms", 0.5).alias("med_rooms"),
+        _median(F.col("surface_total")).alias("med_area"),
+        _median(F.col("rooms")).alias("med_rooms"),
         F.count(F.lit(1)).alias("n_train"))
 
 
@@ -64,7 +70,7 @@ class Evaluation:
 
 def _mdape(df: DataFrame, pred: str) -> float:
     ape = F.abs(F.col(pred) - F.col("price")) / F.col("price")
-    return df.select(F.percentile(ape, 0.5).alias("m")).first()["m"]
+    return df.select(_median(ape).alias("m")).first()["m"]
 
 
 def evaluate(history: DataFrame, seed: int = 17) -> Evaluation:
@@ -76,7 +82,7 @@ def evaluate(history: DataFrame, seed: int = 17) -> Evaluation:
     train, held = training_rows(history).randomSplit([0.8, 0.2], seed=seed)
     scored = predict(fit(train), held.drop("rooms").withColumn("rooms", F.lit(None)))
     ppm2 = (train.groupBy("neighborhood")
-            .agg(F.percentile(F.col("price") / F.col("surface_total"), 0.5).alias("ppm2")))
+            .agg(_median(F.col("price") / F.col("surface_total")).alias("ppm2")))
     base = held.join(ppm2, "neighborhood").withColumn(
         "baseline", F.col("ppm2") * F.col("surface_total"))
     return Evaluation(_mdape(scored, "predicted_usd"), _mdape(base, "baseline"), held.count())

@@ -57,14 +57,17 @@ def csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     return out
 
 
-def read_listing_csv(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+def read_listing_csv(spark: SparkSession, paths: list[str], multiline: bool = True,
+                     name_from_folder: bool = False) -> DataFrame:
     """Raw history rows of CSV files, every column as text, columns bound by name.
 
     Files may order their columns differently, and a multi-file CSV scan binds
     columns by position, so files are grouped by header and each group is read
     with its own all-text schema, then the groups are united by name.  Only
     the header of each file reaches the driver.  ``multiline`` keeps quoted
-    newlines inside a record; a file is then read by one task.
+    newlines inside a record; a file is then read by one task.  ``file_name``
+    is the file's own name, or with ``name_from_folder`` the value of the
+    ``file_name=<name>`` folder holding it.
     """
     if not paths:
         return spark.createDataFrame([], T.StructType(
@@ -80,7 +83,12 @@ def read_listing_csv(spark: SparkSession, paths: list[str], multiline: bool = Tr
               .option("enforceSchema", True).csv(group))
         cols = [F.col(c) if c in header else F.lit(None).cast("string").alias(c)
                 for c in RAW_USED_COLUMNS]
-        parts.append(df.select(F.col("_metadata.file_name").alias("file_name"), *cols))
+        if name_from_folder:
+            name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"),
+                                                 r"file_name=([^/]+)/[^/]*$", 1))
+        else:
+            name = F.col("_metadata.file_name")
+        parts.append(df.select(name.alias("file_name"), *cols))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -39,3 +39,14 @@ def test_batch_search_equals_single_search(spark, sf001):
     for rid, single in ((1, one), (2, two)):
         got = sorted(r.url for r in batch.where(F.col("request_id") == rid).collect())
         assert got == sorted(r.url for r in single.collect())
+
+
+def test_price_model_is_positive_and_close_to_or_better_than_baseline(spark, sf001):
+    from tasadora.operators import price_model
+    hist = read_table(spark, sf001, "history")
+    reqs = read_table(spark, sf001, "valuation_requests")
+    preds = price_model.predict_requests(hist, reqs).collect()
+    assert preds and all(p.predicted_usd > 0 for p in preds)
+    ev = price_model.evaluate(hist)
+    assert ev.holdout_rows > 0
+    assert ev.model_mdape <= ev.baseline_mdape * 1.02
