@@ -266,6 +266,10 @@ def distinct_listings_approx(spark, root):
     return listings.distinct_listings_approx(_t(spark, root, "listings"))
 
 
+def live_market_summary(spark, root):
+    return listings.live_market_summary(_t(spark, root, "listings"))
+
+
 def listing_address_groups(spark, root):
     return listings.listing_address_groups(_t(spark, root, "listings"))
 

@@ -161,6 +161,21 @@ def listings_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("operation", "page", "url", status.alias("status"), "old_price", "new_price"))
 
 
+def live_market_summary(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per operation, neighborhood and currency of the live snapshot: listings, median price
+    and median price per m² (over listings with a known area), from mergeable quantile sketches.
+
+    Zero prices (unpriced listings) are left out of both medians.
+    """
+    priced = F.when(F.col("price") > 0, F.col("price"))
+    per_m2 = F.when((F.col("price") > 0) & (F.col("total_surf") > 0),
+                    F.col("price") / F.col("total_surf"))
+    return listings.groupBy("operation", "neighborhood", "currency").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx(priced, 0.5, accuracy).alias("median_price"),
+        F.percentile_approx(per_m2, 0.5, accuracy).alias("median_price_m2"))
+
+
 def address_key(address: Column) -> Column:
     """An address compared across portals: lower case, white space collapsed and trimmed."""
     return F.trim(F.lower(F.regexp_replace(address, r"\s+", " ")))

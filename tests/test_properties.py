@@ -50,3 +50,24 @@ def test_price_model_is_positive_and_close_to_or_better_than_baseline(spark, sf0
     ev = price_model.evaluate(hist)
     assert ev.holdout_rows > 0
     assert ev.model_mdape <= ev.baseline_mdape * 1.02
+
+
+def test_live_market_summary_matches_brute_force(spark, sf001):
+    from statistics import median_low
+
+    from tasadora.operators import listings as L
+    rows = read_table(spark, sf001, "listings").collect()
+    got = {(r.operation, r.neighborhood, r.currency): r
+           for r in L.live_market_summary(read_table(spark, sf001, "listings")).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.operation, r.neighborhood, r.currency), []).append(r)
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        assert got[key].listings == len(members)
+        prices = [m.price for m in members if m.price > 0]
+        if prices:
+            # the sketch is exact at this size: the lower median of the group
+            assert got[key].median_price == median_low(prices)
+        else:
+            assert got[key].median_price is None
