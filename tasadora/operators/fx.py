@@ -24,12 +24,14 @@ def extract_fx_rate(fx_quotes: DataFrame) -> DataFrame:
 
 
 def latest_rate(fx_quotes: DataFrame) -> Column:
-    """The latest usable rate as a scalar column (NULL without one).
+    """The latest usable rate as a literal column (NULL without one).
 
-    Spark runs the one-row aggregate once as a scalar subquery and inlines
-    the value, so attaching it to a large table costs no join.
+    The rate is one number, so it is computed once by a one-row aggregate and
+    inlined; every expression that uses it then reads a constant instead of
+    re-running a subquery over the quotes.
     """
-    return extract_fx_rate(fx_quotes).select("rate").scalar()
+    row = extract_fx_rate(fx_quotes).first()
+    return F.lit(row["rate"] if row is not None else None).cast("double")
 
 
 def fx_rate_asof(updates: DataFrame, fx_quotes: DataFrame) -> DataFrame:
