@@ -134,13 +134,15 @@ def type_from_link(url: Column) -> Column:
     return property_type_code(word)
 
 
-def listings(raw_pages: DataFrame, type_from_url: bool = False) -> DataFrame:
+def listings(raw_pages: DataFrame, type_from_url: bool = False,
+             parsed: DataFrame | None = None) -> DataFrame:
     """Listing rows (seq, pos and the 15 listing columns) of the cards of valid pages.
 
     The stored type is always DEPARTAMENTO, as the original scraper read the
     type from an empty URL part; ``type_from_url`` reads it from the link.
+    ``parsed`` may pass :func:`parsed_pages` already computed, to parse once.
     """
-    pages = parsed_pages(raw_pages)
+    pages = parsed if parsed is not None else parsed_pages(raw_pages)
     pages = pages.where(F.col("cards").isNotNull() & page_problem().isNull())
     c = F.col("c")
     url = F.concat(host_of(F.col("url")), c["href"])
@@ -161,10 +163,10 @@ def listings(raw_pages: DataFrame, type_from_url: bool = False) -> DataFrame:
                     F.lit(ARGENPROP).alias("page"), "operation"))
 
 
-def failed_pages(raw_pages: DataFrame) -> DataFrame:
+def failed_pages(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Result pages yielding no listings: seq, page, kind, url, reason."""
     pages = raw_pages.where((F.col("page") == ARGENPROP) & (F.col("kind") == "results"))
-    parsed = parsed_pages(pages)
+    parsed = parsed if parsed is not None else parsed_pages(pages)
     bad = parsed.select("seq", "page", "kind", "url", page_problem().alias("reason")) \
         .where(F.col("reason").isNotNull())
     missing = pages.where(F.col("body").isNull()).select(

@@ -32,18 +32,31 @@ def conform_listing(rows: DataFrame, keep: list[str] | None = None) -> DataFrame
     return rows.select(*(keep or []), *cols)
 
 
-def extracted_listings(raw_pages: DataFrame) -> DataFrame:
-    """Conformed rows of every valid result or item page of the three portals, with seq and pos."""
-    parts = [zonaprop.listings(raw_pages), argenprop.listings(raw_pages), meli.listings(raw_pages)]
+def parse_all(raw_pages: DataFrame) -> dict[int, DataFrame]:
+    """Each portal's parsed result or item pages, keyed by portal code."""
+    return {0: zonaprop.parsed_pages(raw_pages), 1: argenprop.parsed_pages(raw_pages),
+            2: meli.parsed_item_pages(raw_pages)}
+
+
+def extracted_listings(raw_pages: DataFrame, parsed: dict | None = None) -> DataFrame:
+    """Conformed rows of every valid result or item page of the three portals, with seq and pos.
+
+    ``parsed`` may pass :func:`parse_all` already computed, to parse once.
+    """
+    parsed = parsed or {}
+    parts = [zonaprop.listings(raw_pages, parsed=parsed.get(0)),
+             argenprop.listings(raw_pages, parsed=parsed.get(1)),
+             meli.listings(raw_pages, parsed=parsed.get(2))]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return conform_listing(union, keep=["seq", "pos"])
 
 
-def quarantine_pages(raw_pages: DataFrame) -> DataFrame:
+def quarantine_pages(raw_pages: DataFrame, parsed: dict | None = None) -> DataFrame:
     """Result and item pages that yield no listings, with the reason."""
-    return (zonaprop.failed_pages(raw_pages)
-            .unionByName(argenprop.failed_pages(raw_pages))
-            .unionByName(meli.failed_pages(raw_pages)))
+    parsed = parsed or {}
+    return (zonaprop.failed_pages(raw_pages, parsed=parsed.get(0))
+            .unionByName(argenprop.failed_pages(raw_pages, parsed=parsed.get(1)))
+            .unionByName(meli.failed_pages(raw_pages, parsed=parsed.get(2))))
 
 
 def dedup_by_url(extracted: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def parsed_item_pages(raw_pages: DataFrame) -> DataFrame:
     """One row per multi-get reply: its elements as text, envelopes and parsed item bodies."""
     pages = spread(_pages(raw_pages, "items"))
     texts = F.from_json("body", "array<string>")
-    return (pages.select("seq", "page", "kind", "url", "operation", texts.alias("texts"))
+    return (pages.select("seq", "page", "kind", "url", "operation",
+                         F.col("body").isNotNull().alias("fetched"), texts.alias("texts"))
             .withColumn("envelopes", F.transform("texts", lambda t: F.from_json(t, MELI_ENVELOPE)))
             .withColumn("items", F.transform("envelopes", lambda e: F.struct(
                 e["code"].alias("code"), e["body"].alias("body"),
@@ -94,8 +95,10 @@ def _attribute_values(item: Column) -> dict[str, Column]:
     return {name: value(attr_id).alias(name) for attr_id, name in ATTRIBUTES}
 
 
-def _exploded_ok(raw_pages: DataFrame, valid_only: bool) -> DataFrame:
-    pages = parsed_item_pages(raw_pages).where(F.col("texts").isNotNull())
+def _exploded_ok(raw_pages: DataFrame, valid_only: bool,
+                 parsed: DataFrame | None = None) -> DataFrame:
+    pages = parsed if parsed is not None else parsed_item_pages(raw_pages)
+    pages = pages.where(F.col("texts").isNotNull())
     if valid_only:
         pages = pages.where(page_problem().isNull())
     return (pages.select("seq", "operation", F.posexplode("items").alias("pos", "e"))
@@ -110,11 +113,14 @@ def attributes(raw_pages: DataFrame) -> DataFrame:
         "seq", "pos", *[values[name] for _, name in ATTRIBUTES])
 
 
-def listings(raw_pages: DataFrame) -> DataFrame:
-    """Rent listing rows (seq, pos and the 15 listing columns) of items on valid pages."""
+def listings(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Rent listing rows (seq, pos and the 15 listing columns) of items on valid pages.
+
+    ``parsed`` may pass :func:`parsed_item_pages` already computed, to parse once.
+    """
     item = F.col("item")
     attrs = _attribute_values(item)
-    return _exploded_ok(raw_pages, True).select(
+    return _exploded_ok(raw_pages, True, parsed).select(
         "seq", "pos",
         item["permalink"].alias("url"),
         F.lit("DEPARTAMENTO").alias("property_type"),
@@ -128,12 +134,13 @@ def listings(raw_pages: DataFrame) -> DataFrame:
         F.lit(MELI).alias("page"), F.lit("RENT").alias("operation"))
 
 
-def failed_pages(raw_pages: DataFrame) -> DataFrame:
+def failed_pages(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Multi-get replies yielding no listings: seq, page, kind, url, reason."""
     pages = _pages(raw_pages, "items")
-    parsed = parsed_item_pages(pages.where(F.col("body").isNotNull()))
-    bad = parsed.select("seq", "page", "kind", "url", page_problem().alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    parsed = parsed if parsed is not None else parsed_item_pages(pages)
+    bad = (parsed.where("fetched")
+           .select("seq", "page", "kind", "url", page_problem().alias("reason"))
+           .where(F.col("reason").isNotNull()))
     missing = pages.where(F.col("body").isNull()).select(
         "seq", "page", "kind", "url", F.lit("fetch failed: no body").alias("reason"))
     return bad.unionByName(missing)

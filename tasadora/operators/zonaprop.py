@@ -51,7 +51,8 @@ def parsed_pages(raw_pages: DataFrame) -> DataFrame:
     """
     pages = spread(result_pages(raw_pages))
     texts = F.from_json(postings_array_text(F.col("body")), "array<string>")
-    return (pages.select("seq", "page", "kind", "url", "operation", texts.alias("texts"))
+    return (pages.select("seq", "page", "kind", "url", "operation",
+                         F.col("body").isNotNull().alias("fetched"), texts.alias("texts"))
             .withColumn("postings",
                         F.transform("texts", lambda t: F.from_json(t, ZONAPROP_POSTING))))
 
@@ -98,8 +99,8 @@ def postings(raw_pages: DataFrame) -> DataFrame:
             .select("seq", F.col("pos").cast("int"), "posting"))
 
 
-def _exploded_valid(raw_pages: DataFrame) -> DataFrame:
-    pages = parsed_pages(raw_pages)
+def _exploded_valid(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    pages = parsed if parsed is not None else parsed_pages(raw_pages)
     good = pages.where(F.col("texts").isNotNull() & page_problem(pages).isNull())
     return good.select("seq", "url", "operation",
                        F.posexplode("postings").alias("pos", "p")).withColumn(
@@ -122,7 +123,7 @@ def _feature_columns() -> list[Column]:
 
 def prices(raw_pages: DataFrame) -> DataFrame:
     """Price, currency and expenses of each posting on a valid page, for the page's operation."""
-    return _exploded_valid(raw_pages).select("seq", "pos", *_price_columns())
+    return _exploded_valid(raw_pages, parsed).select("seq", "pos", *_price_columns())
 
 
 def features(raw_pages: DataFrame) -> DataFrame:
@@ -132,14 +133,17 @@ def features(raw_pages: DataFrame) -> DataFrame:
             .select("seq", F.col("pos").cast("int"), *_feature_columns()))
 
 
-def listings(raw_pages: DataFrame) -> DataFrame:
-    """Listing rows (seq, pos and the 15 listing columns) of every posting on a valid page."""
+def listings(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Listing rows (seq, pos and the 15 listing columns) of every posting on a valid page.
+
+    ``parsed`` may pass :func:`parsed_pages` already computed, to parse once.
+    """
     p = F.col("p")
     location = p["postingLocation"]["location"]
     neighborhood = F.when(location["label"] == "BARRIO", location["name"]).otherwise(
         F.coalesce(location["parent"]["name"], F.lit("")))
     feats = _feature_columns()
-    return _exploded_valid(raw_pages).select(
+    return _exploded_valid(raw_pages, parsed).select(
         "seq", "pos",
         F.concat(host_of(F.col("url")), p["url"]).alias("url"),
         property_type_code(p["realEstateType"]["name"]).alias("property_type"),
@@ -149,13 +153,13 @@ def listings(raw_pages: DataFrame) -> DataFrame:
         F.lit(ZONAPROP).alias("page"), F.col("operation"))
 
 
-def failed_pages(raw_pages: DataFrame) -> DataFrame:
+def failed_pages(raw_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Result pages yielding no listings: seq, page, kind, url, reason."""
     pages = result_pages(raw_pages)
-    fetched = pages.where(F.col("body").isNotNull())
-    parsed = parsed_pages(fetched)
-    bad = parsed.select("seq", "page", "kind", "url", page_problem(parsed).alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    parsed = parsed if parsed is not None else parsed_pages(pages)
+    bad = (parsed.where("fetched")
+           .select("seq", "page", "kind", "url", page_problem(parsed).alias("reason"))
+           .where(F.col("reason").isNotNull()))
     missing = pages.where(F.col("body").isNull()).select(
         "seq", "page", "kind", "url", F.lit("fetch failed: no body").alias("reason"))
     return bad.unionByName(missing)

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.listings import dedup_by_url, extracted_listings, quarantine_pages
+from pyspark import StorageLevel
+
+from ..operators.listings import dedup_by_url, extracted_listings, parse_all, quarantine_pages
 from ..schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from ..session import ensure_checkpoint_dir
 from .history_load import _exists
@@ -87,8 +89,19 @@ def replace_source_snapshot(store: ListingsStore, new_rows: DataFrame, operation
 
 
 def refresh_listings(store: ListingsStore, raw_pages: DataFrame) -> DataFrame:
-    """Extract, quarantine, deduplicate and write a refresh; returns the whole new snapshot."""
-    (quarantine_pages(raw_pages).withColumn("rejected_at", F.localtimestamp())
-     .write.mode("append").parquet(store.page_rejects_path))
-    write_listings(store, dedup_by_url(extracted_listings(raw_pages)))
+    """Extract, quarantine, deduplicate and write a refresh; returns the whole new snapshot.
+
+    Pages are parsed once per refresh: the parsed pages are kept in executor
+    storage (memory, spilling to disk) while both the quarantine report and
+    the listing rows are derived from them.  A lost executor only means its
+    partitions are parsed again from the pages.
+    """
+    parsed = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in parse_all(raw_pages).items()}
+    try:
+        (quarantine_pages(raw_pages, parsed).withColumn("rejected_at", F.localtimestamp())
+         .write.mode("append").parquet(store.page_rejects_path))
+        write_listings(store, dedup_by_url(extracted_listings(raw_pages, parsed)))
+    finally:
+        for frame in parsed.values():
+            frame.unpersist()
     return store.table()
