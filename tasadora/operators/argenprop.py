@@ -138,8 +138,9 @@ def listings(raw_pages: DataFrame, type_from_url: bool = False,
              parsed: DataFrame | None = None) -> DataFrame:
     """Listing rows (seq, pos and the 15 listing columns) of the cards of valid pages.
 
-    The stored type is always DEPARTAMENTO, as the original scraper read the
-    type from an empty URL part; ``type_from_url`` reads it from the link.
+    By default every card is typed DEPARTAMENTO, as this portal's stored
+    listings always have been; ``type_from_url`` reads the type from the first
+    word of the link's path instead.
     ``parsed`` may pass :func:`parsed_pages` already computed, to parse once.
     """
     pages = parsed if parsed is not None else parsed_pages(raw_pages)

@@ -22,14 +22,14 @@ def scan_manifest(manifest: DataFrame, load_log: DataFrame) -> DataFrame:
     joined = manifest.join(logged, "url", "left").withColumn(
         "logged", F.coalesce(F.col("logged"), F.lit(False)))
     state = (F.when(F.col("logged") | F.coalesce(F.col("loaded"), F.lit(False)), F.lit("loaded"))
-             .when(F.col("loaded") == False, F.lit("pending"))  # noqa: E712
+             .when(F.col("loaded") == F.lit(False), F.lit("pending"))
              .otherwise(F.lit("unknown")))
     return joined.select("url", "file_name", "loaded", "logged", state.alias("state"))
 
 
 def pending_files(manifest: DataFrame, load_log: DataFrame) -> DataFrame:
     """Manifest files whose flag is false and whose url is not logged: url, file_name."""
-    return (manifest.where(F.col("loaded") == False)  # noqa: E712
+    return (manifest.where(F.col("loaded") == F.lit(False))
             .join(load_log.select("url"), "url", "left_anti")
             .select("url", "file_name"))
 
