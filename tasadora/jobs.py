@@ -100,6 +100,11 @@ def impute_bedrooms(spark, root):
     return history.impute_bedrooms(_t(spark, root, "raw_listings"))
 
 
+def drop_incomplete(spark, root):
+    rows = history.typed_history_rows(_t(spark, root, "raw_listings"))
+    return history.drop_incomplete(rows)
+
+
 def clean_history(spark, root):
     return history.clean_history(_t(spark, root, "raw_listings"))
 

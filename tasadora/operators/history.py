@@ -162,6 +162,12 @@ def drop_incomplete(history_rows: DataFrame) -> DataFrame:
     return history_rows.na.drop("any", subset=HISTORY_COLUMNS)
 
 
+def typed_history_rows(raw: DataFrame, repaired: bool = False) -> DataFrame:
+    """``id`` and the 11 history columns of every raw row, typed and filled, no scope filter."""
+    cols = history_columns(repaired)
+    return spread(raw).select("id", *[cols[c].alias(c) for c in HISTORY_COLUMNS])
+
+
 def clean_history(raw: DataFrame, repaired: bool = False, keep: list[str] | None = None,
                   **scope) -> DataFrame:
     """Raw rows to history rows: scope, fill, type, project, drop incomplete.
@@ -421,3 +427,8 @@ FROM (SELECT DISTINCT file_name FROM manifest) m LEFT JOIN a USING (file_name)
 
 
 HISTORY_LOAD_AUDIT_SQL = _history_load_audit_sql()
+
+DROP_INCOMPLETE_SQL = (CLEAN_HISTORY_SQL
+                       .replace(f"FROM raw_listings WHERE {_SQL_SCOPE}", "FROM raw_listings", 1)
+                       .replace(f"SELECT {_SQL_DATE} AS created_on",
+                                f"SELECT id, {_SQL_DATE} AS created_on", 1))
