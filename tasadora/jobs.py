@@ -207,7 +207,11 @@ def meli_id_batches(spark, root):
 
 
 def quarantine_pages(spark, root):
-    return listings.quarantine_pages(_t(spark, root, "raw_pages"))
+    path = new_run_dir(spark, "listings") + "/page_rejects"
+    rejects = listings.quarantine_pages(_t(spark, root, "raw_pages"))
+    rejects.withColumn("rejected_at", F.localtimestamp()).write.mode("append").parquet(path)
+    schema = "seq bigint, page int, kind string, url string, reason string"
+    return spark.read.schema(schema).parquet(path)
 
 
 def dedup_by_url(spark, root):
