@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import text_rules as R
 from ..functions.numbers import decimal_to_float, decimal_to_int
 from ..schemas import HISTORY_COLUMNS
-from .parallel import spread
 
 CITY = "Capital Federal"
 CURRENCIES = ["USD", "ARS"]
@@ -165,7 +164,7 @@ def drop_incomplete(history_rows: DataFrame) -> DataFrame:
 def typed_history_rows(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id`` and the 11 history columns of every raw row, typed and filled, no scope filter."""
     cols = history_columns(repaired)
-    return spread(raw).select("id", *[cols[c].alias(c) for c in HISTORY_COLUMNS])
+    return raw.select("id", *[cols[c].alias(c) for c in HISTORY_COLUMNS])
 
 
 def clean_history(raw: DataFrame, repaired: bool = False, keep: list[str] | None = None,
@@ -176,7 +175,7 @@ def clean_history(raw: DataFrame, repaired: bool = False, keep: list[str] | None
     Repeated raw rows stay repeated: history is not deduplicated.
     """
     cols = history_columns(repaired)
-    projected = spread(filter_scope(raw, **scope)).select(
+    projected = filter_scope(raw, **scope).select(
         *(keep or []), *[cols[c].alias(c) for c in HISTORY_COLUMNS])
     return drop_incomplete(projected)
 
@@ -200,7 +199,7 @@ def history_load_audit(manifest: DataFrame, raw: DataFrame, repaired: bool = Fal
 
     missing = {c: in_scope & (cols[c].isNull() | (F.isnan(cols[c]) if c.startswith("surface")
                                                   else F.lit(False))) for c in counted}
-    per_file = spread(raw).groupBy("file_name").agg(
+    per_file = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         count_if(in_scope).alias("in_scope"),
         count_if(kept).alias("kept"),
