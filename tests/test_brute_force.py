@@ -108,3 +108,73 @@ def test_zonaprop_listings_match_python(spark, folder):
             expected.update(rows)
     got = {(r.seq, r.pos): (r.url, r.price) for r in jobs.zonaprop_listings(spark, sf001).collect()}
     assert got == expected
+
+
+def digits_int(text):
+    d = re.sub(r"[^0-9]", "", text or "")
+    return int(d) if d and int(d) <= 2147483647 else 0
+
+
+def test_meli_listings_match_python(spark, folder):
+    expected = {}
+    for page in pq.read_table(f"{folder}/raw_pages.parquet").to_pylist():
+        if page["page"] != 2 or page["kind"] != "items" or page["body"] is None:
+            continue
+        try:
+            elements = json.loads(page["body"])
+        except ValueError:
+            continue
+        if not isinstance(elements, list):
+            continue
+        rows, ok = {}, True
+        for pos, e in enumerate(elements):
+            if not isinstance(e, dict) or e.get("code") != 200:
+                continue
+            item = e.get("body") or {}
+            attrs = item.get("attributes")
+            if (not isinstance(item.get("permalink"), str)
+                    or not isinstance(item.get("price"), (int, float))
+                    or not isinstance(item.get("currency_id"), str)
+                    or not isinstance(attrs, list)
+                    or any(a.get("id") is None for a in attrs)):
+                ok = False
+                break
+            values = {a["id"]: a.get("value_name") for a in attrs}
+            rows[(page["seq"], pos)] = (item["permalink"], int(item["price"]),
+                                        digits_int(values.get("ROOMS")),
+                                        digits_int(values.get("MAINTENANCE_FEE")))
+        if ok:
+            expected.update(rows)
+    got = {(r.seq, r.pos): (r.url, r.price, r.rooms, r.expenses)
+           for r in jobs.meli_listings(spark, folder).collect()}
+    assert got == expected
+
+
+def test_bound_requests_match_python(spark, folder):
+    def as_int(v):
+        return int(v) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v) and \
+            -2**31 <= int(v) < 2**31 else None
+
+    def bad(v):
+        return v is not None and as_int(v) is None
+
+    expected = {}
+    for rid, (_, text) in stored_messages(folder).items():
+        command, a = parse_text(text)
+        if command == "buscar":
+            invalid = a.get("operacion") is None or bad(a.get("ambientes")) or bad(a.get("precio"))
+            expected[rid] = ("invalid" if invalid else "ok", a.get("operacion"), a.get("ubicacion"),
+                             as_int(a.get("ambientes")), as_int(a.get("precio")),
+                             a["moneda"].upper() if "moneda" in a else None,
+                             a["tipo"].upper() if "tipo" in a else None, None)
+        elif command == "tasar":
+            unknown = set(a) - {"ubicacion", "ambientes", "tipo", "superficie"}
+            invalid = (a.get("ubicacion") is None or bool(unknown) or bad(a.get("ambientes"))
+                       or bad(a.get("superficie")))
+            expected[rid] = ("invalid" if invalid else "ok", None, a.get("ubicacion"),
+                             as_int(a.get("ambientes")), None, None, a.get("tipo"),
+                             as_int(a.get("superficie")))
+    got = {r.request_id: (r.status, r.operation, r.neighborhood, r.rooms, r.price, r.currency,
+                          r.property_type, r.surface_total)
+           for r in jobs.bind_request_args(spark, folder).collect()}
+    assert got == expected
