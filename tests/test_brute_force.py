@@ -178,3 +178,21 @@ def test_bound_requests_match_python(spark, folder):
                           r.property_type, r.surface_total)
            for r in jobs.bind_request_args(spark, folder).collect()}
     assert got == expected
+
+
+def test_search_answer_texts_match_python(spark, sf001):
+    from tasadora.operators import messages, search
+    bound = jobs.bind_request_args(spark, sf001)
+    reqs = bound.where("command = 'buscar' AND status = 'ok'")
+    words = {r.request_id: r.operation for r in reqs.collect()}
+    lines = defaultdict(list)
+    listings = spark.read.parquet(f"{sf001}/listings.parquet")
+    for r in search.search_top_n(reqs, listings).collect():
+        price = f"{r.price:,}"
+        lines[r.request_id].append((r.rank, f"- [{r.property_type.lower().capitalize()} en "
+                                            f"{words[r.request_id].lower()} en {r.neighborhood} de "
+                                            f"{r.rooms} ambientes: {price} {r.currency}]({r.url})"))
+    expected = {rid: (messages.RESULTS_HEADING + "\n\n" + "\n".join(t for _, t in sorted(lines[rid]))
+                      if lines.get(rid) else messages.NO_RESULTS) for rid in words}
+    got = {r.request_id: r.text for r in messages.render_search_answers(bound, listings).collect()}
+    assert got == expected
