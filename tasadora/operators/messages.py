@@ -180,8 +180,10 @@ def answer_messages(updates: DataFrame, listings: DataFrame, history: DataFrame,
     ensure_checkpoint_dir(updates.sparkSession)
     # Parsed once and kept in the shared folder: every later step (shape
     # discovery, search, valuation, routing) reads these rows, not the raw JSON.
-    messages = extract_messages(updates).select("request_id", "chat_id", "text").checkpoint()
-    requests = messages_to_requests(messages).checkpoint()
+    parsed = extract_messages(updates).select(
+        "request_id", "chat_id", command_of(F.col("text")).alias("command"),
+        args_of(F.col("text")).alias("args")).checkpoint()
+    requests = parsed.select("request_id", "command", "args")
     bound = bind_request_args(requests)
     searches = render_search_answers(bound, listings)
     estimates = render_estimate_answers(bound, history, rate)
@@ -189,6 +191,5 @@ def answer_messages(updates: DataFrame, listings: DataFrame, history: DataFrame,
         "request_id", F.when(F.col("command") == "ayuda", F.lit(help_text))
         .otherwise(F.lit(greeting)).alias("text"))
     texts = searches.unionByName(estimates).unionByName(fixed)
-    return (texts.join(requests.select("request_id", "command"), "request_id")
-            .join(messages.select("request_id", "chat_id"), "request_id")
+    return (texts.join(parsed.select("request_id", "chat_id", "command"), "request_id")
             .select("request_id", "chat_id", "command", "text"))
