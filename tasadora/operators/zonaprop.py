@@ -31,11 +31,9 @@ def host_of(url: Column) -> Column:
 def postings_array_text(body: Column) -> Column:
     """The text after the first start marker up to the first end marker after it, else NULL."""
     start = F.instr(body, START)
-    rest = F.expr(f"substring(body, instr(body, '{START}') + {len(START)})")
+    rest = F.substr(body, start + len(START))
     end = F.instr(rest, END)
-    return F.when((start > 0) & (end > 0), F.expr(
-        f"substring(substring(body, instr(body, '{START}') + {len(START)}), 1, "
-        f"instr(substring(body, instr(body, '{START}') + {len(START)}), '{END}') - 1)"))
+    return F.when((start > 0) & (end > 0), F.substr(rest, F.lit(1), end - 1))
 
 
 def result_pages(raw_pages: DataFrame) -> DataFrame:
