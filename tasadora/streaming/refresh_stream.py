@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.listings import dedup_by_url, extracted_listings, quarantine_pages
+from pyspark import StorageLevel
+
+from ..operators.listings import dedup_by_url, extracted_listings, parse_all, quarantine_pages
 from ..plans.refresh import reject_reason
 from ..schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from .common import read_if_exists, write_batch
@@ -36,11 +38,17 @@ def start_refresh_stream(spark: SparkSession, landing: str, checkpoint: str, out
         earlier = (read_if_exists(spark, winners_path, _winners_schema())
                    .where(F.col("batch_id") != batch_id)
                    .select("operation", "page", "url"))
-        rows = dedup_by_url(extracted_listings(batch))
-        rows = rows.where(reject_reason().isNull())
-        new = rows.join(earlier, ["operation", "page", "url"], "left_anti")
-        write_batch(new.select(*LISTING_COLUMNS), winners_path, batch_id)
-        write_batch(quarantine_pages(batch), rejects_path, batch_id)
+        parsed = {k: v.persist(StorageLevel.MEMORY_AND_DISK)
+                  for k, v in parse_all(batch).items()}
+        try:
+            rows = dedup_by_url(extracted_listings(batch, parsed))
+            rows = rows.where(reject_reason().isNull())
+            new = rows.join(earlier, ["operation", "page", "url"], "left_anti")
+            write_batch(new.select(*LISTING_COLUMNS), winners_path, batch_id)
+            write_batch(quarantine_pages(batch, parsed), rejects_path, batch_id)
+        finally:
+            for frame in parsed.values():
+                frame.unpersist()
 
     stream = (spark.readStream.schema(PAGES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))

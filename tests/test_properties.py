@@ -71,3 +71,18 @@ def test_live_market_summary_matches_brute_force(spark, sf001):
             assert got[key].median_price == median_low(prices)
         else:
             assert got[key].median_price is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tasadora.operators import listings as L, valuation as V
+
+    reqs = read_table(spark, sf001, "valuation_requests")
+    hist = read_table(spark, sf001, "history")
+    rate = F.lit(900.0)
+    one = sorted(V.batch_valuation(reqs.coalesce(1), hist.coalesce(1), rate).collect())
+    many = sorted(V.batch_valuation(reqs.repartition(7), hist.repartition(5), rate).collect())
+    assert one == many
+    pages = read_table(spark, sf001, "raw_pages")
+    a = sorted(L.dedup_by_url(L.extracted_listings(pages)).collect())
+    b = sorted(L.dedup_by_url(L.extracted_listings(pages.repartition(9))).collect())
+    assert a == b
