@@ -183,3 +183,29 @@ def test_meli_id_batches(spark):
     body = json.dumps({"results": [{"id": f"ID{i}"} for i in range(50)]})
     df = pages_df(spark, [(1, 2, "RENT", "results", "https://m.test/s", body)])
     assert [r.n_ids for r in meli.id_batches(df).orderBy("batch").collect()] == [20, 20, 10]
+
+
+def test_zonaprop_prices_and_features_per_posting(spark):
+    body = result_page([posting("/p/1.html", [("Venta", 1999.9, "U$S")]),
+                        posting("/p/2.html", [("Alquiler", 50, "ARS")], features={})])
+    df = pages_df(spark, [(1, 0, "SALE", "results", "https://z.test/a", body)])
+    prices = {r.pos: (r.price, r.currency, r.expenses) for r in zonaprop.prices(df).collect()}
+    assert prices == {0: (1999, "USD", 5000), 1: (0, "ARS", 5000)}
+    feats = {r.pos: (r.total_surf, r.rooms, r.garage) for r in zonaprop.features(df).collect()}
+    assert feats == {0: (70, 3, 0), 1: (0, 0, 0)}
+
+
+def test_meli_attributes_and_result_ids(spark):
+    reply = json.dumps({"results": [{"id": "A"}, {"id": "B"}, {"id": "A"}]})
+    items = json.dumps([{"code": 200, "body": item("https://m.test/1")}])
+    df = pages_df(spark, [(1, 2, "RENT", "results", "https://m.test/s", reply),
+                          (2, 2, "RENT", "items", "https://m.test/i", items)])
+    assert [r.id for r in meli.result_ids(df).orderBy("pos").collect()] == ["A", "B", "A"]
+    attrs = meli.attributes(df).first()
+    assert (attrs.rooms, attrs.expenses, attrs.total_surf, attrs.garage) == (3, 0, 0, 0)
+
+
+def test_argenprop_features_by_icon(spark):
+    df = pages_df(spark, [(5, 1, "SALE", "results", "https://a.test/l", f"<html>{CARD}</html>")])
+    r = argenprop.features(df).first()
+    assert (r.covered_surf, r.bedrooms, r.total_surf, r.rooms) == (80, 3, 0, 0)
