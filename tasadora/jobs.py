@@ -21,7 +21,7 @@ from .plans.refresh import (ListingsStore, refresh_listings as _refresh,
 from .session import new_run_dir
 from .sources import history_files
 from .sources.tables import read_table
-from .schemas import HISTORY_COLUMNS, LISTING_COLUMNS
+from .schemas import LISTING_COLUMNS
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -156,3 +156,16 @@ def texts_read_as_numbers(raw_pages: DataFrame) -> DataFrame:
 
 def currency_texts(raw_pages: DataFrame) -> DataFrame:
     return _exploded_ok(raw_pages, False).select(F.col("item.currency_id").alias("text"))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+RESULT_IDS_SQL = """
+WITH p AS (SELECT seq, body FROM raw_pages
+           WHERE page = 2 AND kind = 'results' AND json_valid(body)),
+r AS (SELECT seq, body,
+             unnest(range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT))) AS pos
+      FROM p)
+SELECT seq, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(body, '$.results[' || pos || '].id') AS id
+FROM r
+"""

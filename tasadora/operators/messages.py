@@ -193,3 +193,17 @@ def answer_messages(updates: DataFrame, listings: DataFrame, history: DataFrame,
     texts = searches.unionByName(estimates).unionByName(fixed)
     return (texts.join(parsed.select("request_id", "chat_id", "command"), "request_id")
             .select("request_id", "chat_id", "command", "text"))
+
+
+# Reference SQL (DuckDB dialect) for the tests: earliest valid delivery per request id.
+EXTRACT_MESSAGES_SQL = """
+WITH m AS (
+  SELECT request_id, received_at, body,
+         json_extract_string(body, '$.message.chat.id') AS chat_id,
+         json_extract_string(body, '$.message.text') AS text
+  FROM updates WHERE json_valid(body))
+SELECT request_id, arg_min(chat_id, (received_at, body)) AS chat_id,
+       arg_min(text, (received_at, body)) AS text
+FROM m WHERE chat_id IS NOT NULL AND text IS NOT NULL
+GROUP BY request_id
+"""

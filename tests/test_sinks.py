@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tasadora.plans.history_load import HistoryStore, load_pending_files, mark_loaded
 from tasadora.plans.refresh import ListingsStore, replace_source_snapshot, write_listings
