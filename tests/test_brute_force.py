@@ -196,3 +196,37 @@ def test_search_answer_texts_match_python(spark, sf001):
                       if lines.get(rid) else messages.NO_RESULTS) for rid in words}
     got = {r.request_id: r.text for r in messages.render_search_answers(bound, listings).collect()}
     assert got == expected
+
+
+def test_crawl_frontier_matches_python(spark, folder):
+    expected = set()
+    for seed in pq.read_table(f"{folder}/raw_pages.parquet").to_pylist():
+        if seed["kind"] != "seed":
+            continue
+        body, url, op = seed["body"], seed["url"], seed["operation"]
+        if seed["page"] == 0 and body is not None:
+            h1 = re.search(r"<h1[^>]*>(.*?)</h1>", body, re.S)
+            if h1:
+                d = re.sub(r"[^0-9]", "", re.sub(r"<[^>]*>", "", h1.group(1)))
+                if not d or int(d) < 2**31:
+                    n = (int(d) if d else 0) // 20 + 1
+                    stem = url[:-5] if url.endswith(".html") else url
+                    expected |= {(0, op, i, stem + (f"-pagina-{i}" if i > 1 else "") + ".html")
+                                 for i in range(1, n + 1)}
+        elif seed["page"] == 1 and body is not None:
+            links = re.findall(r'<li class="pagination__page"><a[^>]*>(.*?)</a>', body, re.S)
+            if len(links) >= 2:
+                d = re.sub(r"[^0-9]", "", links[-2])
+                n = min(int(d), 99) if d else 0
+                expected |= {(1, op, i, url + (f"-pagina-{i}" if i > 1 else ""))
+                             for i in range(1, n + 1)}
+        elif seed["page"] == 2:
+            try:
+                total = json.loads(body)["paging"]["total"] if body is not None else None
+            except (ValueError, KeyError, TypeError):
+                total = None
+            m = 1000 if total is None else min(int(total), 1000)
+            expected |= {(2, op, o, re.sub(r"([?&]offset=)[^&]*", lambda x: x.group(1) + str(o), url))
+                         for o in range(0, m + 1, 50)}
+    got = {(r.page, r.operation, r.n, r.url) for r in jobs.crawl_frontier(spark, folder).collect()}
+    assert got == expected
