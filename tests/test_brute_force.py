@@ -230,3 +230,30 @@ def test_crawl_frontier_matches_python(spark, folder):
                          for o in range(0, m + 1, 50)}
     got = {(r.page, r.operation, r.n, r.url) for r in jobs.crawl_frontier(spark, folder).collect()}
     assert got == expected
+
+
+def test_argenprop_card_fields_match_regex(spark, sf001):
+    failed = {r.seq for r in jobs.quarantine_pages(spark, sf001).collect()}
+    expected = {}
+    for page in pq.read_table(f"{sf001}/raw_pages.parquet").to_pylist():
+        if page["page"] != 1 or page["kind"] != "results" or page["body"] is None \
+                or page["seq"] in failed:
+            continue
+        host = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", page["url"]).group(0)
+        cards = re.findall(r'<div class="listing__item">(.*?)</ul>', page["body"], re.S)
+        for pos, card in enumerate(cards):
+            href = re.search(r'<a href="([^"]*)"', card).group(1)
+            price_p = re.search(r'<p class="card__price">(.*?)</p>', card, re.S).group(1)
+            if "card__noprice" in price_p:
+                price, currency = 0, "ARS"
+            else:
+                cur = re.search(r'<span class="card__currency">(.*?)</span>', price_p, re.S).group(1)
+                currency = "USD" if cur.strip().upper() in ("USD", "U$S", "DOLARES", "DÓLARES") else "ARS"
+                own = re.sub(r"<span.*?</span>", "", price_p, flags=re.S)
+                price = digits_int(own)
+            titles = re.findall(r'<p class="card__title--primary">(.*?)</p>', card, re.S)
+            neighborhood = " ".join(titles[-1].split()).split(",")[0]
+            expected[(page["seq"], pos)] = (host + href, price, currency, neighborhood)
+    got = {(r.seq, r.pos): (r.url, r.price, r.currency, r.neighborhood)
+           for r in jobs.argenprop_listings(spark, sf001).collect()}
+    assert got == expected
