@@ -106,18 +106,29 @@ NO_ID = -(1 << 63)
 
 
 def parse(docs: DataFrame) -> DataFrame:
-    """The parse of all texts: ``trigger``, ``name``, ``id``, ``start`` (byte) and ``count`` of each phrase."""
+    """The parse of all texts: ``trigger``, ``name``, ``id``, ``start`` (byte) and ``count`` of each phrase.
+
+    ``again`` marks phrases that repeat an earlier one of the same buffer, so a
+    phrase found everywhere reaches its trigger's task once per buffer.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ids = frame["id"].to_numpy(np.int64)
             for data, first, owner, offset in buffers([x.encode("utf-8", "surrogatepass") for x in frame["text"]]):
                 trigger, name, start, count = phrases(data, first)
                 own = np.searchsorted(first, start, "right") - 1
+                owners, start = ids[owner[own]], start - first[own] + offset[own]
+                order = np.lexsort((start, owners, name, trigger))
+                fresh = np.ones(len(order), bool)
+                fresh[1:] = (trigger[order[1:]] != trigger[order[:-1]]) | (name[order[1:]] != name[order[:-1]])
+                leader = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+                again = np.zeros(len(order), bool)
+                again[order] = (owners[order] != owners[leader]) | (start[order] != start[leader])
                 yield pd.DataFrame({"trigger": trigger.view(np.int64), "name": name.view(np.int64),
-                                    "id": ids[owner[own]], "start": start - first[own] + offset[own], "count": count})
+                                    "id": owners, "start": start, "count": count, "again": again})
 
     return (docs.where(F.octet_length("text") >= LENGTH)
-            .mapInPandas(run, "trigger long, name long, id long, start long, count int"))
+            .mapInPandas(run, "trigger long, name long, id long, start long, count int, again boolean"))
 
 
 def dictionary(parsed: DataFrame) -> DataFrame:
@@ -131,9 +142,12 @@ def dictionary(parsed: DataFrame) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for frame in frames:
+            known = frame["again"]
+            if known.any():
+                yield frame.loc[known, ["trigger", "id", "start", "count", "again"]]
+            frame = frame[~known].assign(sent=False)
             if not len(frame):
                 continue
-            frame = frame.assign(sent=False)
             if held is not None:
                 frame = pd.concat([held, frame], ignore_index=True)
             trigger, name = frame["trigger"].to_numpy(), frame["name"].to_numpy()
@@ -152,7 +166,8 @@ def dictionary(parsed: DataFrame) -> DataFrame:
             if kinds[-1] > 1:
                 held = held.assign(sent=True)
 
-    return (parsed.repartition("trigger").sortWithinPartitions("trigger", "name", "id", "start")
+    place = F.when(F.col("again"), F.xxhash64("id", "start")).otherwise(F.col("trigger"))
+    return (parsed.repartition(place).sortWithinPartitions("trigger", "name", "id", "start")
             .mapInPandas(run, "trigger long, id long, start long, count int, again boolean"))
 
 
