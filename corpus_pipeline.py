@@ -59,6 +59,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     folder = new_run_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+        kept = stage(spark, docs, root)
+        kept.write.parquet(f"{folder}/{k}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{k}")
     return docs

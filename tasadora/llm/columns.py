@@ -24,6 +24,11 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(k) for k, c in columns.items()]))))
 
 
+def id_as_text(name: str) -> Column:
+    """An id for pandas, which would turn whole numbers beside NULLs into floating point."""
+    return F.col(name).cast("string")
+
+
 def same(a: Column, b: Column) -> Column:
     """Equality that also holds between two NULLs."""
     return a.eqNullSafe(b)

@@ -108,8 +108,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark question."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, same(docs["doc_id"], F.col("found_id")), "left_anti")
+    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("found__")).distinct()
+    return docs.join(found, same(docs["doc_id"], F.col("found__")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .columns import id_as_text
 
 TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)"""
                  r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.DOTALL)
@@ -187,8 +189,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts,
                                 "n_chars": [len(x) for x in texts]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(
-        run, "page_id long, url string, text string, n_chars long")
+    return (pages.select(id_as_text("page_id"), "url", "html")
+            .mapInPandas(run, "page_id string, url string, text string, n_chars long")
+            .withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

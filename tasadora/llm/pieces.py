@@ -20,7 +20,7 @@ SPACE = "▁"
 #: A word with the spaces before it; a line break; spaces before a line break or the end.
 WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 #: Characters of texts whose words are encoded together; a longer text stands alone.
-GROUP_CHARS = 20_000_000
+GROUP_CHARS = 10_000_000
 
 
 class Pieces:

@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .columns import id_as_text
 from .tagger import PAD, Tagger, classes_of
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -139,7 +140,7 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2])))
 
 
-def _with_spans(docs: DataFrame, tagger: Tagger, make: Callable, schema: str, *columns: str) -> DataFrame:
+def _with_spans(docs: DataFrame, tagger: Tagger, make: Callable, schema: str, *columns: Column | str) -> DataFrame:
     """Run ``make(row, pattern spans, added spans)`` on every row; texts go through the tagger together."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -165,11 +166,12 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
     def report(row, good, added):
         counts = [sum(k == kind for _, _, k in good) for kind in range(len(KINDS))]
-        return (None if pd.isna(row.doc_id) else int(row.doc_id), *counts,
+        return (row.doc_id, *counts,
                 hashlib.sha256(written(good).encode()).hexdigest(), written(good + added))
 
-    return _with_spans(docs, tagger, report, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
-                       "base_sha256 string, spans string", "doc_id", "text")
+    found = _with_spans(docs, tagger, report, "doc_id string, n_email long, n_ip long, n_card long, n_phone long, "
+                       "base_sha256 string, spans string", id_as_text("doc_id"), "text")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def redact(text: str, spans: list[Span]) -> str:

@@ -121,9 +121,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     failed = quality_report(docs, host).where(~F.col("kept")).select(
         "doc_id", F.lit(True).alias("failed"), F.lit(None).cast("array<bigint>").alias("lines"))
     common = boilerplate_lines(docs, host=host).select("doc_id", F.lit(None).alias("failed"), "lines")
-    decisions = (failed.union(common).groupBy(F.col("doc_id").alias("decided_id"))
+    decisions = (failed.union(common).groupBy(F.col("doc_id").alias("decided__"))
                  .agg(F.max("failed").alias("failed__"), F.first("lines", ignorenulls=True).alias("common__")))
-    kept = (docs.join(decisions, same(docs["doc_id"], F.col("decided_id")), "left")
+    kept = (docs.join(decisions, same(docs["doc_id"], F.col("decided__")), "left")
             .where(F.col("failed__").isNull())
             .withColumn("even__", F.when(F.col("common__").isNotNull(), normalised_lines(F.col("text")))))
     rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(

@@ -101,6 +101,7 @@ def buffers(texts: list[bytes], part: int = PART) -> Iterator[tuple[np.ndarray,
 
 #: Phrases of one trigger that a task compares; more are cut in parts, and each pair of parts is compared.
 GROUP = 20_000
+FOUND = "trigger long, id long, start long, count int, again boolean"
 #: Stands for a NULL id.
 NO_ID = -(1 << 63)
 
@@ -168,7 +169,7 @@ def dictionary(parsed: DataFrame) -> DataFrame:
 
     place = F.when(F.col("again"), F.xxhash64("id", "start")).otherwise(F.col("trigger"))
     return (parsed.repartition(place).sortWithinPartitions("trigger", "name", "id", "start")
-            .mapInPandas(run, "trigger long, id long, start long, count int, again boolean"))
+            .mapInPandas(run, FOUND))
 
 
 def string_ranks(data: np.ndarray) -> np.ndarray:
@@ -271,7 +272,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     folder = new_run_dir(spark, "phrases")
     dictionary(parse(texts)).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = spark.read.schema(FOUND).parquet(folder)
     spans = (found.where("again").select("id", "start", "count").union(shared_strings(found, texts))
              .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
 

@@ -183,9 +183,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that share an id are the same document: one of them stays.
     """
     groups = near_duplicate_groups(docs)
-    gone = (groups.groupBy(F.col("doc_id").alias("gone_id")).agg(F.min("component_id").alias("component_id"))
-            .where(~same(F.col("gone_id"), F.col("component_id"))))
-    return docs.join(gone, same(docs["doc_id"], F.col("gone_id")), "left_anti").dropDuplicates(["doc_id"])
+    gone = (groups.groupBy(F.col("doc_id").alias("gone__")).agg(F.min("component_id").alias("component_id"))
+            .where(~same(F.col("gone__"), F.col("component_id"))))
+    return docs.join(gone, same(docs["doc_id"], F.col("gone__")), "left_anti").dropDuplicates(["doc_id"])
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,10 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .columns import id_as_text
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -87,7 +89,9 @@ def section_tokens(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                     "start": np.concatenate([x[1] for x in rows]),
                     "n_tokens": np.concatenate([x[2] for x in rows])})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, section long, start long, n_tokens long")
+    return (docs.select(id_as_text("doc_id"), "text")
+            .mapInPandas(run, "doc_id string, section long, start long, n_tokens long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def document_section_tokens(spark: SparkSession, root: str) -> DataFrame:
