@@ -14,6 +14,9 @@ from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
+# Tags that end an open paragraph.
+BLOCK_TAGS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
+              "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 _SPACE = re.compile(r"\s+")
 
 
@@ -33,10 +36,14 @@ class Element:
 
     def iter(self):
         """Descendants in document order."""
-        for child in self.children:
-            if isinstance(child, Element):
+        open_ = [iter(self.children)]
+        while open_:
+            child = next(open_[-1], None)
+            if child is None:
+                open_.pop()
+            elif isinstance(child, Element):
                 yield child
-                yield from child.iter()
+                open_.append(iter(child.children))
 
     def select(self, tag: str | None = None, cls: str | None = None) -> list["Element"]:
         return [e for e in self.iter()
@@ -52,9 +59,13 @@ class Element:
         return [c for c in self.children if isinstance(c, Element) and (tag is None or c.tag == tag)]
 
     def _texts(self):
-        for child in self.children:
-            if isinstance(child, Element):
-                yield from child._texts()
+        open_ = [iter(self.children)]
+        while open_:
+            child = next(open_[-1], None)
+            if child is None:
+                open_.pop()
+            elif isinstance(child, Element):
+                open_.append(iter(child.children))
             else:
                 yield child
 
@@ -80,8 +91,24 @@ class _TreeBuilder(HTMLParser):
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
 
+    def _end_open(self, tag: str, scopes: set[str], start: int) -> None:
+        """End an element of this tag that is still open within the current scope."""
+        node = self.current
+        while node is not self.root and node.tag != tag and node.tag not in scopes:
+            node = node.parent
+        if node is not self.root and node.tag == tag:
+            walk = self.current
+            while walk is not node.parent:
+                walk.end = start
+                walk = walk.parent
+            self.current = node.parent
+
     def handle_starttag(self, tag, attrs):
         start = self._offset()
+        if tag in BLOCK_TAGS:
+            self._end_open("p", BLOCK_TAGS - {"p"}, start)
+        if tag == "li":
+            self._end_open("li", {"ul", "ol"}, start)
         node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.current, start)
         self.current.children.append(node)
         if tag in VOID_TAGS:
@@ -131,14 +158,15 @@ def outermost(root: Element, tag: str, cls: str) -> list[Element]:
     """Matching elements that are not inside another matching element, in document order."""
     out = []
 
-    def walk(node: Element):
-        for child in node.child_elements():
-            if child.tag == tag and child.has_class(cls):
-                out.append(child)
-            else:
-                walk(child)
-
-    walk(root)
+    open_ = [iter(root.child_elements())]
+    while open_:
+        child = next(open_[-1], None)
+        if child is None:
+            open_.pop()
+        elif child.tag == tag and child.has_class(cls):
+            out.append(child)
+        else:
+            open_.append(iter(child.child_elements()))
     return out
 
 

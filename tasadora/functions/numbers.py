@@ -10,18 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_MAX = 2147483647
+#: Plain decimal text. A cast alone would also take ``3d``, ``4f`` or ``Infinity``.
+DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def decimal_to_int(col: Column) -> Column:
     """Decimal text to int, truncated toward zero; unreadable or out of range is NULL."""
-    as_double = col.try_cast("double")
+    as_double = F.when(col.rlike(DECIMAL), col.try_cast("double"))
     in_range = (as_double > -2147483649.0) & (as_double < 2147483648.0)
     return F.when(in_range, as_double.try_cast("int"))
 
 
 def decimal_to_float(col: Column) -> Column:
     """Decimal text to float; unreadable is NULL."""
-    return col.try_cast("float")
+    value = F.when(col.rlike(DECIMAL), col.try_cast("float"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def digits(col: Column) -> Column:

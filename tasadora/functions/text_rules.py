@@ -70,7 +70,7 @@ def bedrooms_repaired(text: Column) -> Column:
 
 def bedrooms_from_rooms(room_count: Column) -> Column:
     """The larger of rooms - 1 and 1; NULL rooms give NULL."""
-    return F.when(room_count.isNotNull(), F.greatest(room_count - 1, F.lit(1)))
+    return F.when(room_count.isNotNull(), F.greatest(room_count, F.lit(2)) - 1)
 
 
 def fill_text(stored: Column, rule, texts: list[Column]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.html import listing_cards, seed_fields
 from ..functions.normalize import currency_code, property_type_code
-from ..functions.numbers import digits_overflow, digits_to_int
+from ..functions.numbers import digits_to_int
 from ..schemas import ARGENPROP
 from .parallel import spread
 from .shipping import ship_package
@@ -90,16 +90,13 @@ def parsed_pages(raw_pages: DataFrame) -> DataFrame:
 
 def card_problem(c: Column) -> Column:
     """Why a card cannot be read, or NULL."""
-    overflow = digits_overflow(c["expenses"]) | (~c["noprice"] & digits_overflow(c["price_text"])) \
-        | F.exists(c["features"], lambda f: digits_overflow(f["text"]))
     return (F.when(~c["has_link"], F.lit("card without link"))
             .when(~c["has_price"], F.lit("card without price element"))
             .when(~c["noprice"] & c["currency"].isNull(), F.lit("priced card without currency"))
             .when(c["address"].isNull(), F.lit("card without address"))
             .when(c["title"].isNull(), F.lit("card without title"))
             .when(F.exists(c["features"], lambda f: f["cls"].isNull()),
-                  F.lit("feature without icon"))
-            .when(overflow, F.lit("number out of int range")))
+                  F.lit("feature without icon")))
 
 
 def page_problem() -> Column:

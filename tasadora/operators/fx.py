@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.json_text import is_json
 from ..schemas import FX_QUOTE
 
 
 def usable_quotes(fx_quotes: DataFrame) -> DataFrame:
     """Quotes that are valid JSON with a numeric ``blue.value_sell`` above 0, as (fetched_at, rate)."""
-    rate = F.from_json("body", FX_QUOTE)["blue"]["value_sell"]
+    rate = F.from_json("body", FX_QUOTE, {"allowNonNumericNumbers": "false"})["blue"]["value_sell"]
     return (fx_quotes
-            .where(F.try_parse_json("body").isNotNull())
+            .where(is_json(F.col("body")))
             .select("fetched_at", rate.alias("rate"))
-            .where((F.col("rate") > 0) & ~F.isnan("rate")))
+            .where((F.col("rate") > 0) & (F.col("rate") < float("inf"))))
 
 
 def extract_fx_rate(fx_quotes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text_rules as R
+from ..functions.staged import computed_once, one_row
 from ..functions.numbers import decimal_to_float, decimal_to_int
 from ..schemas import HISTORY_COLUMNS
 
@@ -40,62 +41,63 @@ def flatten_description(raw: DataFrame) -> DataFrame:
     return raw.withColumn("description", F.translate("description", "\n", " "))
 
 
-def _texts() -> list[Column]:
-    """Lower-cased title, then lower-cased description with line feeds as spaces."""
-    return [F.lower(F.col("title")),
-            F.lower(F.translate(F.col("description"), "\n", " "))]
-
-
 def _rules(repaired: bool):
     if repaired:
         return R.surface_repaired, R.bathrooms_repaired, R.rooms_repaired, R.bedrooms_repaired
     return R.surface, R.bathrooms, R.rooms, R.bedrooms
 
 
-def filled_columns(repaired: bool = False) -> dict[str, Column]:
-    """Typed, gap-filled number columns of a raw row.
+def read_texts(raw: DataFrame, repaired: bool = False) -> DataFrame:
+    """Raw rows with ``*_text`` columns: each count or area as stored, or as a text rule reads it.
+
+    Lower-casing and every rule run once per row; typing and checks read the results.
+    """
+    own = computed_once(raw, lower_title=F.lower("title"),
+                        lower_description=F.lower(F.translate("description", "\n", " ")))
+    texts = [F.col("lower_title"), F.col("lower_description")]
+    names = ["surface_total", "bathrooms", "rooms", "bedrooms"]
+    return computed_once(own, **{f"{name}_text": R.fill_text(F.col(name), rule, texts)
+                                 for name, rule in zip(names, _rules(repaired))})
+
+
+def filled_columns() -> dict[str, Column]:
+    """Typed, gap-filled number columns of a row of :func:`read_texts`.
 
     A stored value is read as a decimal (unreadable gives NULL and is not
     filled); a NULL value is filled from the texts.  Bedrooms come from the
     room count whenever that is known, imputed rooms included, and from the
     text only otherwise.
     """
-    surface_rule, bath_rule, rooms_rule, bedroom_rule = _rules(repaired)
-    texts = _texts()
-    rooms = decimal_to_int(R.fill_text(F.col("rooms"), rooms_rule, texts))
-    stored_bedrooms = F.col("bedrooms")
-    bedrooms = F.when(stored_bedrooms.isNotNull(), decimal_to_int(stored_bedrooms)).otherwise(
-        F.coalesce(R.bedrooms_from_rooms(rooms),
-                   decimal_to_int(F.coalesce(*[bedroom_rule(t) for t in texts]))))
+    rooms = decimal_to_int(F.col("rooms_text"))
+    bedrooms = decimal_to_int(F.col("bedrooms_text"))
     return {
-        "surface_total": decimal_to_float(R.fill_text(F.col("surface_total"), surface_rule, texts)),
-        "bathrooms": decimal_to_int(R.fill_text(F.col("bathrooms"), bath_rule, texts)),
+        "surface_total": decimal_to_float(F.col("surface_total_text")),
+        "bathrooms": decimal_to_int(F.col("bathrooms_text")),
         "rooms": rooms,
-        "bedrooms": bedrooms,
+        "bedrooms": F.when(F.col("bedrooms").isNotNull(), bedrooms).otherwise(
+            F.coalesce(R.bedrooms_from_rooms(rooms), bedrooms)),
     }
 
 
 def impute_surface(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id`` and the total area after filling, truncated to int."""
-    rule = R.surface_repaired if repaired else R.surface
-    value = decimal_to_int(R.fill_text(F.col("surface_total"), rule, _texts()))
-    return raw.select("id", value.alias("surface_total"))
+    return read_texts(raw, repaired).select("id", decimal_to_int(F.col("surface_total_text")).alias("surface_total"))
 
 
 def impute_bathrooms(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id`` and the bathroom count after filling."""
-    return raw.select("id", filled_columns(repaired)["bathrooms"].alias("bathrooms"))
+    return read_texts(raw, repaired).select("id", filled_columns()["bathrooms"].alias("bathrooms"))
 
 
 def impute_rooms(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id`` and the room count after filling."""
-    return raw.select("id", filled_columns(repaired)["rooms"].alias("rooms"))
+    return read_texts(raw, repaired).select("id", filled_columns()["rooms"].alias("rooms"))
 
 
 def impute_bedrooms(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id``, the filled room count and the bedroom count derived from it or the text."""
-    cols = filled_columns(repaired)
-    return raw.select("id", cols["rooms"].alias("rooms"), cols["bedrooms"].alias("bedrooms"))
+    cols = filled_columns()
+    return read_texts(raw, repaired).select("id", cols["rooms"].alias("rooms"), cols["bedrooms"].alias("bedrooms"))
 
 
 def bedrooms_from_rooms(raw: DataFrame) -> DataFrame:
@@ -132,10 +134,10 @@ def project_history(raw: DataFrame) -> DataFrame:
                       "property_type")
 
 
-def history_columns(repaired: bool = False) -> dict[str, Column]:
-    """All 11 history columns of a raw row, typed and filled, before the completeness check."""
+def history_columns() -> dict[str, Column]:
+    """All 11 history columns of a row of :func:`read_texts`, typed and filled."""
     cols = cast_columns()
-    cols.update(filled_columns(repaired))
+    cols.update(filled_columns())
     cols.update({
         "created_on": created_on(F.col("created_on")),
         "neighborhood": F.col("l3"),
@@ -143,17 +145,15 @@ def history_columns(repaired: bool = False) -> dict[str, Column]:
         "property_type": F.col("property_type"),
         "operation_type": F.col("operation_type"),
     })
-    return cols
+    return {name: cols[name] for name in HISTORY_COLUMNS}
 
 
-def complete(cols: dict[str, Column]) -> Column:
+def complete() -> Column:
     """True when no history column is NULL or NaN."""
-    checks = [cols[c].isNotNull() for c in HISTORY_COLUMNS]
-    checks += [~F.isnan(cols[c]) for c in ["surface_total", "surface_covered"]]
-    out = checks[0]
-    for check in checks[1:]:
-        out = out & check
-    return out
+    out = F.lit(True)
+    for name in HISTORY_COLUMNS:
+        out = out & F.col(name).isNotNull()
+    return out & ~F.isnan("surface_total") & ~F.isnan("surface_covered")
 
 
 def drop_incomplete(history_rows: DataFrame) -> DataFrame:
@@ -163,8 +163,7 @@ def drop_incomplete(history_rows: DataFrame) -> DataFrame:
 
 def typed_history_rows(raw: DataFrame, repaired: bool = False) -> DataFrame:
     """``id`` and the 11 history columns of every raw row, typed and filled, no scope filter."""
-    cols = history_columns(repaired)
-    return raw.select("id", *[cols[c].alias(c) for c in HISTORY_COLUMNS])
+    return read_texts(raw, repaired).select("id", one_row(**history_columns()))
 
 
 def clean_history(raw: DataFrame, repaired: bool = False, keep: list[str] | None = None,
@@ -174,10 +173,8 @@ def clean_history(raw: DataFrame, repaired: bool = False, keep: list[str] | None
     ``keep`` names raw columns to carry along (the loader keeps ``file_name``).
     Repeated raw rows stay repeated: history is not deduplicated.
     """
-    cols = history_columns(repaired)
-    projected = filter_scope(raw, **scope).select(
-        *(keep or []), *[cols[c].alias(c) for c in HISTORY_COLUMNS])
-    return drop_incomplete(projected)
+    rows = read_texts(filter_scope(raw, **scope), repaired)
+    return drop_incomplete(rows.select(*(keep or []), one_row(**history_columns())))
 
 
 def history_load_audit(manifest: DataFrame, raw: DataFrame, repaired: bool = False) -> DataFrame:
@@ -187,23 +184,21 @@ def history_load_audit(manifest: DataFrame, raw: DataFrame, repaired: bool = Fal
     aggregation runs before the shuffle, so a file holding a third of the
     rows still sends one partial row per task.
     """
-    cols = history_columns(repaired)
     in_scope = (F.col("l2") == CITY) & F.col("currency").isin(CURRENCIES) \
         & F.col("price").isNotNull() & F.col("property_type").isin(DWELLING_TYPES)
-    kept = in_scope & complete(cols)
+    rows = read_texts(raw, repaired).select(
+        "file_name", F.coalesce(in_scope, F.lit(False)).alias("scoped"), one_row(**history_columns()))
     counted = ["created_on", "neighborhood", "surface_covered", "surface_total", "rooms",
                "bathrooms", "bedrooms", "price"]
 
     def count_if(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    missing = {c: in_scope & (cols[c].isNull() | (F.isnan(cols[c]) if c.startswith("surface")
-                                                  else F.lit(False))) for c in counted}
-    per_file = raw.groupBy("file_name").agg(
+    per_file = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        count_if(in_scope).alias("in_scope"),
-        count_if(kept).alias("kept"),
-        *[count_if(missing[c]).alias(f"missing_{c}") for c in counted])
+        count_if(F.col("scoped")).alias("in_scope"),
+        count_if(F.col("scoped") & complete()).alias("kept"),
+        *[count_if(F.col("scoped") & F.col(c).isNull()).alias(f"missing_{c}") for c in counted])
     files = manifest.select("file_name").distinct()
     out_cols = ["raw_rows", "in_scope", "kept"] + [f"missing_{c}" for c in counted]
     return files.join(per_file, "file_name", "left").select(

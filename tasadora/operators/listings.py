@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
 from ..functions.normalize import (currency_code, operation_code, operation_spanish,
                                    property_type_code)
 from ..functions.numbers import digits_to_int
@@ -194,46 +195,26 @@ def address_key(address: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(address, r"\s+", " ")))
 
 
-def listing_address_groups(listings: DataFrame, max_rounds: int = 50) -> DataFrame:
+def listing_address_groups(listings: DataFrame) -> DataFrame:
     """Connected components of listings linked by a shared url or address within an operation.
 
-    Label propagation: every listing key starts labelled with its url; each
-    round a key takes the smallest label among the keys sharing its url or
-    its address, by one grouped minimum per link kind (partial aggregation
-    keeps a hot address to one row per task) joined back on that link.  The
-    loop stops when no label changes; each round is checkpointed to the
-    shared folder so the plan does not grow with the number of rounds.
+    Each listing links its url to its address, so a url or an address that
+    many listings share is one node, never all pairs of them.  A group is
+    named by its smallest url; listings without an address still group by url.
     """
-    from ..session import ensure_checkpoint_dir
-    spark = listings.sparkSession
-    ensure_checkpoint_dir(spark)
-    keys = (listings.select("operation", "page", "url",
-                            address_key(F.col("address")).alias("addr"))
-            .groupBy("operation", "page", "url").agg(F.collect_set("addr").alias("addrs")))
-    nodes = keys.select("operation", "page", "url", F.col("url").alias("label"),
-                        F.explode_outer(F.filter("addrs", lambda a: a != "")).alias("addr"))
-    nodes = nodes.checkpoint()
-    for _ in range(max_rounds):
-        by_url = nodes.groupBy("operation", "url").agg(F.min("label").alias("url_min"))
-        by_addr = (nodes.where(F.col("addr").isNotNull())
-                   .groupBy("operation", "addr").agg(F.min("label").alias("addr_min")))
-        step = (nodes.join(by_url, ["operation", "url"])
-                .join(by_addr, ["operation", "addr"], "left")
-                .withColumn("new", F.least("label", "url_min", "addr_min")))
-        per_key = step.groupBy("operation", "page", "url").agg(F.min("new").alias("key_min"))
-        updated = (step.join(per_key, ["operation", "page", "url"])
-                   .select("operation", "page", "url", F.col("key_min").alias("label"), "addr",
-                           (F.col("key_min") != F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        if updated.where("changed").limit(1).count() == 0:
-            nodes = updated.drop("changed")
-            break
-        nodes = updated.drop("changed")
-    labels = nodes.select("operation", "page", "url", "label").distinct()
-    sizes = labels.groupBy("operation", "label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, ["operation", "label"])
-            .select("operation", "page", "url", F.col("label").alias("group_id"),
-                    F.col("group_size").cast("bigint")))
+    def node(kind: str, value: Column) -> Column:
+        return F.concat_ws("\n", F.lit(kind), "operation", value)
+
+    address = address_key(F.col("address"))
+    rows = listings.select("operation", "page", "url", node("url", F.col("url")).alias("by_url"),
+                           F.when(address != "", node("address", address)).alias("by_address"))
+    found = connected_components(rows, "by_url", "by_address")
+    placed = (rows.select("operation", "page", "url", "by_url").distinct()
+              .join(found, F.col("by_url") == F.col("node"), "left")
+              .select("operation", "page", "url", F.coalesce("component", "by_url").alias("component")))
+    groups = placed.groupBy("component").agg(F.min("url").alias("group_id"),
+                                             F.count(F.lit(1)).alias("group_size"))
+    return placed.join(groups, "component").select("operation", "page", "url", "group_id", "group_size")
 
 
 # Reference SQL (DuckDB dialect) for the tests; exact distinct counts satisfy the estimate.

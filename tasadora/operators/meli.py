@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import is_json
 from ..functions.normalize import currency_code
 from ..functions.numbers import digits_to_int, truncate_to_int
 from ..schemas import MELI, MELI_ENVELOPE, MELI_ITEM, MELI_SEARCH
@@ -28,7 +29,7 @@ def _pages(raw_pages: DataFrame, kind: str) -> DataFrame:
 
 def result_ids(raw_pages: DataFrame) -> DataFrame:
     """One row per element of ``results`` of each valid search reply: seq, pos, id."""
-    pages = _pages(raw_pages, "results").where(F.try_parse_json("body").isNotNull())
+    pages = _pages(raw_pages, "results").where(is_json(F.col("body")))
     reply = F.from_json("body", MELI_SEARCH)
     return (pages.select("seq", F.posexplode(reply["results"]).alias("pos", "r"))
             .select("seq", F.col("pos").cast("int"), F.col("r.id").alias("id")))
@@ -36,7 +37,7 @@ def result_ids(raw_pages: DataFrame) -> DataFrame:
 
 def id_batches(raw_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each search reply's ids in order, cut into comma-joined groups of ``size``."""
-    pages = _pages(raw_pages, "results").where(F.try_parse_json("body").isNotNull())
+    pages = _pages(raw_pages, "results").where(is_json(F.col("body")))
     ids = F.transform(F.from_json("body", MELI_SEARCH)["results"], lambda r: r["id"])
     with_ids = pages.select("seq", ids.alias("ids")).where(F.size("ids") > 0)
     batches = F.sequence(F.lit(0), F.floor((F.size("ids") - 1) / size).cast("int"))
@@ -50,7 +51,7 @@ def id_batches(raw_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 def parsed_item_pages(raw_pages: DataFrame) -> DataFrame:
     """One row per multi-get reply: its elements as text, envelopes and parsed item bodies."""
     pages = _pages(raw_pages, "items")
-    texts = F.from_json("body", "array<string>")
+    texts = F.when(is_json(F.col("body")), F.from_json("body", "array<string>"))
     return (pages.select("seq", "page", "kind", "url", "operation",
                          F.col("body").isNotNull().alias("fetched"), texts.alias("texts"))
             .withColumn("envelopes", F.transform("texts", lambda t: F.from_json(t, MELI_ENVELOPE)))
@@ -62,7 +63,7 @@ def parsed_item_pages(raw_pages: DataFrame) -> DataFrame:
 def item_problem(e: Column) -> Column:
     """Why a code-200 item cannot be read, or NULL."""
     item = e["item"]
-    return (F.when(e["code"] != 200, F.lit(None).cast("string"))
+    return (F.when(~e["code"].eqNullSafe(F.lit(200)), F.lit(None).cast("string"))
             .when(item["permalink"].isNull(), F.lit("item without permalink"))
             .when(item["price"].isNull() | F.isnan(item["price"]), F.lit("item without price"))
             .when(item["currency_id"].isNull(), F.lit("item without currency_id"))

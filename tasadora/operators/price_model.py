@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from .history import SALE
 
-OUTLIER_FACTOR = 10.0
-
 
 def _median(col):
     """A median from a mergeable quantile sketch: partial per task, so a neighborhood
@@ -40,15 +38,13 @@ def training_rows(history: DataFrame) -> DataFrame:
             .distinct())
 
 
-def fit(train: DataFrame, outlier_factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """The model table: neighborhood, log_ppm2 (mean log price per m²), median area and rooms."""
-    ppm2 = F.col("price") / F.col("surface_total")
-    medians = train.groupBy("neighborhood").agg(_median(ppm2).alias("med_ppm2"))
-    kept = (train.join(medians, "neighborhood")
-            .where((ppm2 * outlier_factor > F.col("med_ppm2"))
-                   & (ppm2 < F.col("med_ppm2") * outlier_factor)))
-    return kept.groupBy("neighborhood").agg(
-        F.avg(F.log(ppm2)).alias("log_ppm2"),
+def fit(train: DataFrame) -> DataFrame:
+    """The model table: neighborhood, log_ppm2 (log of the median price per m²), median area and rooms.
+
+    Every training row counts; the median keeps odd prices from moving the result.
+    """
+    return train.groupBy("neighborhood").agg(
+        F.log(_median(F.col("price") / F.col("surface_total"))).alias("log_ppm2"),
         _median(F.col("surface_total")).alias("med_area"),
         _median(F.col("rooms")).alias("med_rooms"),
         F.count(F.lit(1)).alias("n_train"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import is_json
 from ..functions.normalize import currency_code, operation_code, property_type_code
 from ..functions.numbers import digits_overflow, digits_to_int, truncate_to_int
 from ..schemas import ZONAPROP, ZONAPROP_POSTING
@@ -47,7 +48,8 @@ def parsed_pages(raw_pages: DataFrame) -> DataFrame:
     one posting becomes NULL in that posting only, never the whole page.
     """
     pages = result_pages(raw_pages)
-    texts = F.from_json(postings_array_text(F.col("body")), "array<string>")
+    found = postings_array_text(F.col("body"))
+    texts = F.when(is_json(found), F.from_json(found, "array<string>"))
     return (pages.select("seq", "page", "kind", "url", "operation",
                          F.col("body").isNotNull().alias("fetched"), texts.alias("texts"))
             .withColumn("postings",

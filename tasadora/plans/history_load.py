@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.history import clean_history
 from ..schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -23,6 +24,10 @@ from ..sources.history_files import pending_files, raw_rows_of
 from ..session import ensure_checkpoint_dir
 
 
+#: History rows with the file they come from, which names their partition.
+APPENDED_SCHEMA = T.StructType([*HISTORY_SCHEMA, T.StructField("load_file", T.StringType())])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +47,7 @@ class HistoryStore:
         if not _exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA).withColumn(
                 "load_file", F.lit(None).cast("string"))
-        return self.spark.read.parquet(self.history_path)
+        return self.spark.read.schema(APPENDED_SCHEMA).parquet(self.history_path)
 
     def log(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.json_text import is_json
 from ..operators.messages import command_of
 from ..schemas import CHAT_UPDATE
 from .common import read_if_exists, write_batch
@@ -30,7 +31,7 @@ def utc_wall_clock(seconds: F.Column) -> F.Column:
 def request_events(updates: DataFrame) -> DataFrame:
     """Messages with a chat id and text, their event time and command (no aggregation)."""
     msg = F.from_json("body", CHAT_UPDATE)["message"]
-    return (updates.where(F.try_parse_json("body").isNotNull())
+    return (updates.where(is_json(F.col("body")))
             .select("request_id", msg["chat"]["id"].alias("chat_id"), msg["text"].alias("text"),
                     msg["date"].alias("date"))
             .where(F.col("chat_id").isNotNull() & F.col("text").isNotNull()
