@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.staged import computed_once
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from .columns import computed_once, same
+from .columns import same
 
 #: Words of a template window, and how many of them must be plain words.
 WINDOW = 8

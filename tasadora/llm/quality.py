@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.staged import computed_once
 from ..sources.tables import read_table
-from .columns import computed_once, same, words_of
+from .columns import same, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
