@@ -18,7 +18,8 @@ AREA_LABELS = ["superficie total:", "sup. total:"]
 
 
 def _extract(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    # An array names the match once; nullif would run the expression twice.
+    return F.get(F.filter(F.array(F.regexp_extract(text, pattern, 1)), lambda found: found != ""), 0)
 
 
 def _has_area_label(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (argenprop, fx, frontier, history, listings, meli, messages, search,
-                        valuation, zonaprop)
+                        snapshots, valuation, zonaprop)
 from .plans.answers import write_answers
 from .plans.history_load import HistoryStore, load_pending_files as _load, mark_loaded as _mark
 from .plans.refresh import (ListingsStore, refresh_listings as _refresh,
@@ -386,3 +386,13 @@ def answer_messages(spark, root):
 def price_model(spark, root):
     from .operators.price_model import predict_requests
     return predict_requests(_t(spark, root, "history"), _t(spark, root, "valuation_requests"))
+
+
+def stale_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Live listings that the last three refreshes of their portal and operation have not seen."""
+    return snapshots.stale_listings(_t(spark, root, "listings"), _t(spark, root, "listing_snapshots"))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each listing was online, at which price, and how the price changed."""
+    return snapshots.listing_price_history(_t(spark, root, "listing_snapshots"))

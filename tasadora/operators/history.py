@@ -186,7 +186,9 @@ def history_load_audit(manifest: DataFrame, raw: DataFrame, repaired: bool = Fal
     """
     in_scope = (F.col("l2") == CITY) & F.col("currency").isin(CURRENCIES) \
         & F.col("price").isNotNull() & F.col("property_type").isin(DWELLING_TYPES)
-    rows = read_texts(raw, repaired).select(
+    # Texts of rows out of scope are never searched.
+    texts = {name: F.when(in_scope, F.col(name)) for name in ("title", "description")}
+    rows = read_texts(raw.withColumns(texts), repaired).select(
         "file_name", F.coalesce(in_scope, F.lit(False)).alias("scoped"), one_row(**history_columns()))
     counted = ["created_on", "neighborhood", "surface_covered", "surface_total", "rooms",
                "bathrooms", "bedrooms", "price"]

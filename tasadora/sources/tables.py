@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = [
     "manifest", "load_log", "raw_listings", "history", "raw_pages", "listings",
     "fx_quotes", "updates", "search_requests", "valuation_requests",
+    "listing_snapshots",
 ]
 
 
