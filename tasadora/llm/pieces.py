@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .columns import id_as_text
 
 SPACE = "▁"
 #: A word with the spaces before it; a line break; spaces before a line break or the end.
 WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 #: Characters of texts whose words are encoded together; a longer text stands alone.
-GROUP_CHARS = 10_000_000
+GROUP_CHARS = 1_000_000
+#: Encoded words a task remembers; beyond that it starts anew.
+MAX_WORDS = 200_000
 
 
 class Pieces:
@@ -52,6 +55,7 @@ class Pieces:
         self.scores = scores
         self.longest = max(map(len, scores))
         self.fallback = min(scores.values()) - 10
+        self.known: dict[str, list[int]] = {}
 
     def spell(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
@@ -92,13 +96,17 @@ class Pieces:
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each whole text; the distinct words of all texts are encoded together."""
+        """Ids of each whole text; new distinct words of all texts are encoded together."""
         split = []
         for text in texts:
             marked = [SPACE + x.replace(" ", SPACE) if not k else x.replace(" ", SPACE)
                       for k, x in enumerate(text.split(SPACE))] if text else []
             split.append([WORD.findall(x) for x in marked])
-        known = self.encode_words(list({w for parts in split for words in parts for w in words}))
+        words = {w for parts in split for words in parts for w in words}
+        if len(self.known) > MAX_WORDS:
+            self.known = {}
+        self.known |= self.encode_words([w for w in words if w not in self.known])
+        known = self.known
         mark = self.spell(SPACE)
         out = []
         for parts in split:
@@ -112,7 +120,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding puts in front."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def default_model() -> str:
@@ -165,9 +173,31 @@ def decode_texts(tokens: DataFrame, model: str | None = None, ids: str = "token_
     return tokens.withColumn(text, decode(ids))
 
 
+def encode_and_restore(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id``, ``token_ids`` of the whole text, and whether decoding them gives the text back.
+
+    One task does both, so ids are checked where they are made.
+    """
+    with open(model or default_model(), "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = Pieces(shared.value)
+        for frame in frames:
+            done = 0
+            for group in grouped(frame["text"]):
+                ids = pieces.encode(group)
+                yield pd.DataFrame({
+                    "doc_id": frame["doc_id"][done:done + len(group)].values, "token_ids": ids,
+                    "restored": [pieces.decode(x) == text for x, text in zip(ids, group, strict=True)]})
+                done += len(group)
+
+    return (docs.select(id_as_text("doc_id"), "text")
+            .mapInPandas(run, "doc_id string, token_ids array<int>, restored boolean")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of the stored documents, and whether decoding them restores the text."""
-    tokens = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"))
-    return decode_texts(tokens).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_and_restore(read_table(spark, root, "documents")).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")

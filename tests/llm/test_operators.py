@@ -174,6 +174,9 @@ def test_pieces_are_the_best_and_restore_the_text(docs):
     assert model.encode_words(words) == {w: best(w) for w in words}
     back = pieces.decode_texts(pieces.encode_texts(docs)).collect()
     assert all(r.decoded == (r.text or "") for r in back) and len(back) == len(ROWS)
+    both = pieces.encode_and_restore(docs).collect()
+    assert all(r.restored for r in both)
+    assert sorted((r.doc_id or 0, r.token_ids) for r in both) == sorted((r.doc_id or 0, r.token_ids) for r in back)
 
 
 def test_section_counts_add_up(docs):
