@@ -23,7 +23,7 @@ WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 #: Characters of texts whose words are encoded together; a longer text stands alone.
 GROUP_CHARS = 1_000_000
 #: Encoded words a task remembers; beyond that it starts anew.
-MAX_WORDS = 200_000
+MAX_WORDS = 400_000
 
 
 class Pieces:
@@ -53,7 +53,8 @@ class Pieces:
             norm = math.log(sum(1 / (k + 2.7) for k in range(len(scores))))
             scores = {p: -math.log(2.7 - x) - norm for p, x in scores.items()}
         self.scores = scores
-        self.longest = max(map(len, scores))
+        #: Scores of all pieces and of what begins one; the latter can only grow on.
+        self.steps = {p[:k]: -math.inf for p in scores for k in range(1, len(p))} | scores
         self.fallback = min(scores.values()) - 10
         self.known: dict[str, list[int]] = {}
 
@@ -69,21 +70,26 @@ class Pieces:
         Of equal sums the one with the longest last piece wins.  A character
         without a piece is spelled in bytes.
         """
-        scores, longest = self.scores, self.longest
+        steps = self.steps
         best, came, found, before = [0.0], [0], {}, ""
+        open_: list[list[int]] = [[]]  # for each place, where pieces that may still grow began
         for word in sorted(words):
             shared = 0
             for x, y in zip(word, before, strict=False):
                 if x != y:
                     break
                 shared += 1
-            del best[shared + 1:], came[shared + 1:]
+            del best[shared + 1:], came[shared + 1:], open_[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 top, start = best[end - 1] + self.fallback, -1
-                for k in range(max(0, end - longest), end):
-                    score = scores.get(word[k:end])
-                    if score is not None and best[k] + score > top:
-                        top, start = best[k] + score, k
+                growing = []
+                for k in (*open_[-1], end - 1):
+                    score = steps.get(word[k:end])
+                    if score is not None:
+                        growing.append(k)
+                        if best[k] + score > top:
+                            top, start = best[k] + score, k
+                open_.append(growing)
                 best.append(top)
                 came.append(start)
             parts, end = [], len(word)
