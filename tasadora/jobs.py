@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (argenprop, fx, frontier, history, listings, meli, messages, search,
-                        snapshots, valuation, zonaprop)
+from .operators import (argenprop, chat_reports, fx, frontier, history, listings, market, meli, messages,
+                        search, snapshots, valuation, zonaprop)
 from .plans.answers import write_answers
 from .plans.history_load import HistoryStore, load_pending_files as _load, mark_loaded as _mark
 from .plans.refresh import (ListingsStore, refresh_listings as _refresh,
@@ -396,3 +396,25 @@ def stale_listings(spark: SparkSession, root: str) -> DataFrame:
 def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
     """When each listing was online, at which price, and how the price changed."""
     return snapshots.listing_price_history(_t(spark, root, "listing_snapshots"))
+
+
+def value_live_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Live sale listings with their asking price against an estimate from past sales."""
+    return market.value_live_listings(_t(spark, root, "listings"), _t(spark, root, "history"), _rate(spark, root))
+
+
+def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the mean of earlier comparable sales misses real prices."""
+    return market.valuation_backtest(_t(spark, root, "history"))
+
+
+def request_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages of each chat and day become requests, answers and finds."""
+    return chat_reports.request_funnel(_t(spark, root, "updates"), _t(spark, root, "listings"),
+                                       _t(spark, root, "history"), _rate(spark, root))
+
+
+def new_listing_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that a refresh adds, for each chat whose latest search they match."""
+    return chat_reports.new_listing_alerts(_t(spark, root, "updates"), _t(spark, root, "listings"),
+                                           refresh_listings(spark, root))

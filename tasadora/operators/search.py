@@ -26,6 +26,9 @@ from ..functions.normalize import request_operation
 TOP_N = 10
 # The optional request fields, their listing columns and bit in the request shape.
 FIELDS = [("neighborhood", 1), ("rooms", 2), ("price", 4), ("currency", 8), ("property_type", 16)]
+# What identical requests share, and the key of the listings that answer them.
+SIGNATURE = ["op"] + [name for name, _ in FIELDS]
+GROUP = ["op", "shape"] + ["k_" + name for name, _ in FIELDS]
 RESULT_COLUMNS = ["neighborhood", "rooms", "price", "currency", "property_type", "url", "page"]
 # Order of results within a request: url, then portal; the rest only makes ties deterministic.
 ORDER = ["url", "page", "price", "currency", "property_type", "rooms", "neighborhood"]
@@ -73,41 +76,52 @@ def _shapes_in_use(sigs: DataFrame) -> list[int]:
     return sorted(r[0] for r in sigs.select("shape").distinct().collect())
 
 
-def search_top_n(requests: DataFrame, listings: DataFrame, limit: int = TOP_N) -> DataFrame:
-    """Per request: its first ``limit`` matches by (url, page), with rank 1..limit."""
-    reqs = normalized_requests(requests).where(F.col("op").isNotNull() & F.col("valid"))
-    sig_cols = ["op"] + [name for name, _ in FIELDS]
-    sigs = reqs.select(*sig_cols).distinct().withColumn("shape", _shape())
-    shapes = _shapes_in_use(sigs)
-    if not shapes:
-        return requests.sparkSession.createDataFrame(
-            [], "request_id bigint, rank int, neighborhood string, rooms int, price int, "
-                "currency string, property_type string, url string, page int")
+def _asked_listings(sigs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings once for each request shape in use, keyed by its fields, where some request asks for them.
+
+    Catalyst broadcasts the request side when its estimated size is under the
+    broadcast threshold, else it plans a shuffle join.
+    """
+    shapes = F.array(*[F.lit(s) for s in _shapes_in_use(sigs)]).cast("array<int>")
     shape = F.col("shape")
-    keyed = listings.select(F.col("operation").alias("op"), *RESULT_COLUMNS).withColumn(
-        "shape", F.explode(F.array(*[F.lit(s) for s in shapes])))
+    keyed = listings.select(F.col("operation").alias("op"), *RESULT_COLUMNS).withColumn("shape", F.explode(shapes))
     for name, bit in FIELDS:
         keyed = keyed.withColumn("k_" + name, F.when(shape.bitwiseAND(bit) != 0, F.col(name)))
-    group = ["op", "shape"] + ["k_" + name for name, _ in FIELDS]
-    # Keep only listing groups some request asks for, before ranking and shuffling them.
-    # Catalyst broadcasts the request side when its estimated size is under the
-    # broadcast threshold, else it plans a shuffle join.
     wanted = sigs.select("op", "shape", *[F.col(name).alias("w_" + name) for name, _ in FIELDS])
     semi = [keyed["op"] == wanted["op"], keyed["shape"] == wanted["shape"]]
     semi += [keyed["k_" + name].eqNullSafe(wanted["w_" + name]) for name, _ in FIELDS]
-    keyed = keyed.join(wanted, semi, "left_semi")
-    ranked = (keyed.withColumn("rank", F.row_number().over(
-        Window.partitionBy(*group).orderBy(*ORDER)))
-        .where(F.col("rank") <= limit))
-    cond = [sigs["op"] == ranked["op"], sigs["shape"] == ranked["shape"]]
-    cond += [sigs[name].eqNullSafe(ranked["k_" + name]) for name, _ in FIELDS]
-    per_sig = sigs.join(ranked, cond, "inner").select(
-        *[sigs[c].alias("s_" + c) for c in sig_cols], "rank",
-        *[ranked[c].alias("m_" + c) for c in RESULT_COLUMNS])
-    back = [reqs[c].eqNullSafe(per_sig["s_" + c]) for c in sig_cols]
-    return reqs.join(per_sig, back, "inner").select(
-        "request_id", F.col("rank").cast("int").alias("rank"),
-        *[F.col("m_" + c).alias(c) for c in RESULT_COLUMNS])
+    return keyed.join(wanted, semi, "left_semi")
+
+
+def _to_requests(reqs: DataFrame, sigs: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
+    """``request_id`` and the given columns of what was found for the request's shape and fields."""
+    cond = [sigs["op"] == found["op"], sigs["shape"] == found["shape"]]
+    cond += [sigs[name].eqNullSafe(found["k_" + name]) for name, _ in FIELDS]
+    per_sig = sigs.join(found, cond, "inner").select(
+        *[sigs[c].alias("s_" + c) for c in SIGNATURE], *[found[c].alias("m_" + c) for c in columns])
+    back = [reqs[c].eqNullSafe(per_sig["s_" + c]) for c in SIGNATURE]
+    return reqs.join(per_sig, back, "inner").select("request_id", *[F.col("m_" + c).alias(c) for c in columns])
+
+
+def _searches(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that can match something, and their distinct signatures."""
+    reqs = normalized_requests(requests).where(F.col("op").isNotNull() & F.col("valid"))
+    return reqs, reqs.select(*SIGNATURE).distinct().withColumn("shape", _shape())
+
+
+def search_top_n(requests: DataFrame, listings: DataFrame, limit: int = TOP_N) -> DataFrame:
+    """Per request: its first ``limit`` matches by (url, page), with rank 1..limit."""
+    reqs, sigs = _searches(requests)
+    rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(*ORDER))
+    ranked = _asked_listings(sigs, listings).withColumn("rank", rank).where(F.col("rank") <= limit)
+    return _to_requests(reqs, sigs, ranked, ["rank", *RESULT_COLUMNS])
+
+
+def count_matches(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per request with a match: how many listings match it."""
+    reqs, sigs = _searches(requests)
+    counts = _asked_listings(sigs, listings).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("matches"))
+    return _to_requests(reqs, sigs, counts, ["matches"])
 
 
 def batch_search(requests: DataFrame, listings: DataFrame, limit: int = TOP_N) -> DataFrame:
