@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators.history import clean_history
 from ..schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
-from ..sources.history_files import pending_files, raw_rows_of
+from ..sources.history_files import pending_files, raw_rows_of, read_listing_csv
 from ..session import ensure_checkpoint_dir
 
 
@@ -91,24 +91,46 @@ def mark_loaded(store: HistoryStore, manifest: DataFrame, stored_log: DataFrame,
                     .alias("loaded")))
 
 
-def load_pending_files(store: HistoryStore, manifest: DataFrame, stored_log: DataFrame,
-                       raw: DataFrame, repaired: bool = False) -> DataFrame:
+def append_pending_files(store: HistoryStore, manifest: DataFrame, stored_log: DataFrame,
+                         raw: DataFrame, repaired: bool = False) -> DataFrame:
     """Clean and append the rows of every pending file, then log the files.
 
-    Returns the appended rows.  Nothing pending means nothing is written.
-    Order of effects: rows first (per-file overwrite), log second, so a stop
-    at any point leaves a state a rerun completes without duplicates.
+    Returns the appended rows with their file as ``load_file``.  Nothing
+    pending means nothing is written.  Order of effects: rows first (per-file
+    overwrite), log second, so a stop at any point leaves a state a rerun
+    completes without duplicates.
     """
     ensure_checkpoint_dir(store.spark)
     # One row per pending file; materialized once so the log read does not race the log write.
     pending = pending_files(manifest, store.full_log(stored_log)).checkpoint()
-    if pending.limit(1).count() == 0:
-        return store.spark.createDataFrame([], HISTORY_SCHEMA)
+    if pending.isEmpty():
+        return store.spark.createDataFrame([], APPENDED_SCHEMA)
     rows = raw_rows_of(raw, pending)
     cleaned = clean_history(rows, repaired=repaired, keep=["file_name"]) \
         .withColumnRenamed("file_name", "load_file")
     store.write_files(cleaned)
     store.append_log(pending.select("url"), stored_log)
-    appended = store.appended().join(pending.select(F.col("file_name").alias("load_file")),
-                                     "load_file", "left_semi")
-    return appended.select(*HISTORY_COLUMNS)
+    return store.appended().join(pending.select(F.col("file_name").alias("load_file")),
+                                 "load_file", "left_semi")
+
+
+def load_pending_files(store: HistoryStore, manifest: DataFrame, stored_log: DataFrame,
+                       raw: DataFrame, repaired: bool = False) -> DataFrame:
+    """Load the pending files from a table of raw rows; returns the appended history rows."""
+    return append_pending_files(store, manifest, stored_log, raw, repaired).select(*HISTORY_COLUMNS)
+
+
+def load_history_files(store: HistoryStore, manifest: DataFrame, stored_log: DataFrame, location: str,
+                       name_from_folder: bool = False, repaired: bool = False) -> DataFrame:
+    """Load the pending CSV files themselves; returns the appended rows with their ``file_name``.
+
+    ``location`` is the path of a file with ``{name}`` for its manifest name.
+    Only the names of pending files reach the driver, which must list them as
+    paths; columns are bound by each file's header.  See ``read_listing_csv``
+    for ``name_from_folder``.
+    """
+    names = pending_files(manifest, store.full_log(stored_log)).select("file_name").distinct().collect()
+    raw = read_listing_csv(store.spark, [location.format(name=r.file_name) for r in names],
+                           name_from_folder=name_from_folder)
+    return append_pending_files(store, manifest, stored_log, raw, repaired).select(
+        F.col("load_file").alias("file_name"), *HISTORY_COLUMNS)
