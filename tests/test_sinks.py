@@ -4,7 +4,7 @@ import os
 import tempfile
 
 
-from tasadora.plans.history_load import HistoryStore, load_pending_files, mark_loaded
+from tasadora.plans.history_load import HistoryStore, load_history_files, load_pending_files, mark_loaded
 from tasadora.plans.refresh import ListingsStore, replace_source_snapshot, write_listings
 from tasadora.schemas import LISTING_COLUMNS, RAW_USED_COLUMNS
 from tasadora.sources.history_files import read_listing_csv
@@ -101,3 +101,22 @@ def test_csv_columns_are_bound_by_name(spark):
     for r in out:
         assert all(r[c] == rows[c] for c in cols)
     assert sorted(r.file_name for r in out) == ["a.csv", "b.csv"]
+
+
+def test_history_files_are_loaded_once(spark):
+    """Two pending files with made-up rows in different column orders; one of them has no row in scope."""
+    folder, store = fresh_dir(), HistoryStore(spark, fresh_dir() + "/store")
+    row = dict.fromkeys(RAW_USED_COLUMNS, "") | {
+        "created_on": "2020-03-01", "l2": "Capital Federal", "l3": "Villa Aurora", "rooms": "3", "bedrooms": "2",
+        "bathrooms": "1", "surface_total": "60", "surface_covered": "55", "price": "900", "currency": "USD",
+        "title": "Una, dos", "description": "a\nb", "property_type": "Casa", "operation_type": "Venta"}
+    for name, cols, place in (("a.csv", RAW_USED_COLUMNS, "Capital Federal"), ("b.csv", RAW_USED_COLUMNS[::-1], "Otra")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(",".join(cols) + "\n" + ",".join(f'"{(row | {"l2": place})[c]}"' for c in cols) + "\n")
+    manifest = spark.createDataFrame([("u1", "a.csv", False), ("u2", "b.csv", False), ("u3", "c.csv", True)],
+                                     "url string, file_name string, loaded boolean")
+    log = spark.createDataFrame([], "url string, logged_at timestamp_ntz")
+    first = load_history_files(store, manifest, log, folder + "/{name}").collect()
+    assert [(r.file_name, r.neighborhood, r.price) for r in first] == [("a.csv", "Villa Aurora", 900)]
+    assert load_history_files(store, manifest, log, folder + "/{name}").count() == 0
+    assert store.appended().count() == 1 and sorted(r.url for r in store.log().collect()) == ["u1", "u2"]
