@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,9 +20,9 @@ from .columns import id_as_text
 
 SPACE = "▁"
 #: A word with the spaces before it; a line break; spaces before a line break or the end.
-WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+WORD = re.compile(r" *[^ \n]+|\n| +")
 #: Characters of texts whose words are encoded together; a longer text stands alone.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 8_000_000
 #: Encoded words a task remembers; beyond that it starts anew.
 MAX_WORDS = 400_000
 
@@ -56,7 +57,8 @@ class Pieces:
         #: Scores of all pieces and of what begins one; the latter can only grow on.
         self.steps = {p[:k]: -math.inf for p in scores for k in range(1, len(p))} | scores
         self.fallback = min(scores.values()) - 10
-        self.known: dict[str, list[int]] = {}
+        #: Ids of words as text has them, with spaces for marks, as the bytes of 32-bit numbers.
+        self.known: dict[str, bytes] = {}
 
     def spell(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
@@ -70,59 +72,54 @@ class Pieces:
         Of equal sums the one with the longest last piece wins.  A character
         without a piece is spelled in bytes.
         """
-        steps = self.steps
-        best, came, found, before = [0.0], [0], {}, ""
-        open_: list[list[int]] = [[]]  # for each place, where pieces that may still grow began
+        step, fallback, found, before = self.steps.get, self.fallback, {}, ""
+        room = max(map(len, words), default=0) + 1
+        best, came = [0.0] * room, [0] * room
+        open_: list[list[int]] = [[0]] * room  # for each place, where pieces that may still grow began
         for word in sorted(words):
             shared = 0
             for x, y in zip(word, before, strict=False):
                 if x != y:
                     break
                 shared += 1
-            del best[shared + 1:], came[shared + 1:], open_[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                top, start = best[end - 1] + self.fallback, -1
+                top, start = best[end - 1] + fallback, -1
                 growing = []
-                for k in (*open_[-1], end - 1):
-                    score = steps.get(word[k:end])
+                for k in open_[end - 1]:
+                    score = step(word[k:end])
                     if score is not None:
                         growing.append(k)
                         if best[k] + score > top:
                             top, start = best[k] + score, k
-                open_.append(growing)
-                best.append(top)
-                came.append(start)
-            parts, end = [], len(word)
+                growing.append(end)
+                best[end], came[end], open_[end] = top, start, growing
+            ids: list[int] = []
+            end = len(word)
             while end:
                 start = came[end]
-                parts.append([self.ids[word[start:end]]] if start >= 0 else self.spell(word[end - 1]))
-                end = start if start >= 0 else end - 1
-            found[word] = list(chain.from_iterable(reversed(parts)))
+                if start >= 0:
+                    ids.append(self.ids[word[start:end]])
+                    end = start
+                else:
+                    end -= 1
+                    ids += reversed(self.spell(word[end]))
+            found[word] = ids[::-1]
             before = word
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each whole text; new distinct words of all texts are encoded together."""
-        split = []
-        for text in texts:
-            marked = [SPACE + x.replace(" ", SPACE) if not k else x.replace(" ", SPACE)
-                      for k, x in enumerate(text.split(SPACE))] if text else []
-            split.append([WORD.findall(x) for x in marked])
-        words = {w for parts in split for words in parts for w in words}
+        split = [[WORD.findall(x) for x in f" {text}".split(SPACE)] if text else [] for text in texts]
         if len(self.known) > MAX_WORDS:
             self.known = {}
-        self.known |= self.encode_words([w for w in words if w not in self.known])
         known = self.known
-        mark = self.spell(SPACE)
-        out = []
-        for parts in split:
-            ids: list[int] = []
-            for k, words in enumerate(parts):
-                if k:
-                    ids += mark
-                ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-            out.append(np.array(ids, np.int32))
-        return out
+        new = {w.replace(" ", SPACE): w for w in set().union(*chain.from_iterable(split)) if w not in known}
+        for marked, ids in self.encode_words(list(new)).items():
+            known[new[marked]] = array("i", ids).tobytes()
+        # A mark that the text itself holds is spelled in bytes, so it does not come back as a space.
+        mark = np.array(self.spell(SPACE), np.int32).tobytes()
+        return [np.frombuffer(mark.join([b"".join(map(known.__getitem__, words)) for words in parts]), np.int32)
+                for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding puts in front."""
