@@ -10,7 +10,7 @@ from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .columns import same
 
-#: Words of a template window, and how many of them must be plain words.
+#: Words of a template window (a power of two), and how many of them must be plain words.
 WINDOW = 8
 PLAIN_WORDS = 4
 #: Share of a question's words that consistent windows must cover.
@@ -32,40 +32,66 @@ def plain_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}_]+", " "))
 
 
+def without_numbers(plain: Column) -> Column:
+    """The same words with a placeholder for every number and every unit after one."""
+    numbers = F.regexp_replace(plain, r"[^ ]*\p{N}[^ ]*", NUMBER)
+    return F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{'|'.join(sorted(set(UNITS)))})(?= |$)", UNIT)
+
+
 def template(plain: Column) -> Column:
     """The same words with typed placeholders: numbers, units after a number, capitalised words."""
-    numbers = F.regexp_replace(plain, r"[^ ]*\p{N}[^ ]*", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{'|'.join(sorted(set(UNITS)))})(?= |$)", UNIT)
-    return F.regexp_replace(units, r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+    return F.regexp_replace(without_numbers(plain), r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+
+
+def joined_hashes(codes: str, width: int) -> Column:
+    """Each hash joined to the one ``width`` places on."""
+    return F.transform(codes, lambda x, i: F.xxhash64(x, F.get(F.col(codes), i + width)))
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """One row for each template window of each text: ``key``, ``window`` (hash) and ``at``."""
-    own = computed_once(texts.select(F.col(key), template(plain_text(F.col("text"))).alias("shape")),
-                        codes=F.transform(F.split("shape", " "), lambda x: F.xxhash64(x)))
-    c = F.col("codes")
-    windows = F.transform(F.sequence(F.lit(0), F.size(c) - WINDOW),
-                          lambda i: F.xxhash64(*[F.get(c, i + k) for k in range(WINDOW)]))
-    return own.where(F.size(c) >= WINDOW).select(key, F.posexplode(windows).alias("at", "window"))
+    """The template windows of each text: ``key``, ``window`` (hash), ``at`` and the ``words`` of its whole template.
+
+    Each place has the window of the text as written and that of the text in
+    lower case, which has no names.  Where both are equal there is one row.
+    Hashes of one word are joined to those of two, four and eight words.
+    """
+    own = computed_once(texts.select(F.col(key), F.col("text")), plain=plain_text(F.col("text")))
+    own = computed_once(own, shape=F.split(template(F.col("plain")), " "),
+                        lower=F.split(without_numbers(F.lower("plain")), " ")).where(F.size("shape") >= WINDOW)
+    own = computed_once(own, written_1=F.transform("shape", lambda x: F.xxhash64(x)),
+                        lowered_1=F.transform("lower", lambda x: F.xxhash64(x)))
+    width = 1
+    while width < WINDOW:
+        own = computed_once(own, **{f"{name}_{2 * width}": joined_hashes(f"{name}_{width}", width)
+                                    for name in ("written", "lowered")})
+        width *= 2
+    written, count = F.col(f"written_{WINDOW}"), F.size("shape") - (WINDOW - 1)
+    changed = F.transform(f"lowered_{WINDOW}", lambda x, i: F.nullif(x, F.get(written, i)))
+    return (own.select(key, "shape", "lower", count.alias("count"), F.posexplode(
+                F.concat(F.slice(written, 1, count), F.slice(changed, 1, count))).alias("at", "window"))
+            .where(F.col("window").isNotNull())
+            .select(key, "window", (F.col("at") % F.col("count")).alias("at"),
+                    F.when(F.col("at") < F.col("count"), F.col("shape")).otherwise(F.col("lower")).alias("words")))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Template windows of the questions that hold at least four plain words."""
-    words = F.split(template(plain_text(F.col("text"))), " ")
-    plain = F.size(F.filter(F.slice(words, F.col("at") + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT)))
-    return (template_windows(benchmark, "item_id")
-            .join(benchmark.select(F.col("item_id").alias("own_id"), "text"), same(F.col("item_id"), F.col("own_id")))
-            .where(plain >= PLAIN_WORDS).select("item_id", "window", F.col("at").alias("item_at")).distinct())
+    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT)))
+    return (template_windows(benchmark, "item_id").where(plain >= PLAIN_WORDS)
+            .select("item_id", "window", F.col("at").alias("item_at")).distinct())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, one row per document and question.
 
     Windows of eight words with placeholders for numbers, names and units are
-    hash-joined.  Matches on one alignment of document and question must fill
+    hash-joined, and so are windows in lower case with placeholders for numbers
+    and units only, as names cannot be told by their capitals in a text written
+    in one case.  Matches on one alignment of document and question must fill
     the slots consistently: each value of the question stands for one value in
     the document, and the other way round.  Consistent alignments must cover
-    half of the question's words.  ``exact`` says that no slot was changed.
+    half of the question's words.
+    ``exact`` says that no slot was changed; letter case does not matter.
 
     Every window of every text takes part.  NULL or empty texts match nothing,
     nor do questions of fewer than eight words.  Questions with the same id

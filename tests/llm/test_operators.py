@@ -126,6 +126,15 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} >= {3, 4}
 
 
+def test_questions_in_other_letter_case_are_found(spark):
+    asked = "When Anna Maria Bell left Port Royal for New Haven on Monday Captain Low counted 12 crates of dry tea"
+    bench = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    rows = [(1, f"{prose(3, 30)} {asked}".upper()), (2, f"{prose(4, 30)} {asked}".lower()), (3, prose(5, 50).upper()),
+            (4, asked.upper().replace("12", "15"))]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.exact, r.matched_words) for r in found} == {(1, True, 20), (2, True, 20), (4, False, 20)}
+
+
 def test_patterns_follow_their_checks():
     good, bad = pii.pattern_spans(f"x.y@a.example.com 1.2.3.4 1.2.3.400 or {CARD} or 4111111111111112 {PHONE} a@b")
     assert pii.written(good) == "email:0:17,ip:18:25,card:39:58,phone:79:95"
