@@ -81,16 +81,35 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .select("item_id", "window", F.col("at").alias("item_at")).distinct())
 
 
+def fitting_places(places: Column, slots: Column) -> Column:
+    """The windows whose slots are filled consistently: each value of the question stands for one value.
+
+    Where a value of the question meets several values, the one that costs the
+    fewest windows holds, an unchanged one first among equals; windows with
+    another value there are left out.  Different values may become equal.
+    """
+    fills = F.array_distinct(F.transform(slots, lambda s: F.struct(s["was"].alias("was"), s["now"].alias("now"))))
+    torn = F.filter(fills, lambda f: F.exists(slots, lambda s: (s["was"] == f["was"]) & (s["now"] != f["now"])))
+    costs = F.transform(torn, lambda f: F.struct(f["was"].alias("was"), F.array_intersect(places, F.flatten(F.transform(
+        F.filter(slots, lambda s: (s["was"] == f["was"]) & (s["now"] != f["now"])),
+        lambda s: F.sequence(s["i"] - (WINDOW - 1), s["i"])))).alias("lost"), (f["was"] != f["now"]).alias("changed"),
+        f["now"].alias("now")))
+    ranked = F.array_sort(F.transform(costs, lambda c: F.struct(
+        c["was"].alias("was"), F.size(c["lost"]).alias("cost"), c["changed"].alias("changed"), c["now"].alias("now"),
+        c["lost"].alias("lost"))))
+    best = F.filter(ranked, lambda c, k: (k == 0) | (F.get(ranked, k - 1)["was"] != c["was"]))
+    return F.array_except(places, F.flatten(F.transform(best, lambda c: c["lost"])))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, one row per document and question.
 
     Windows of eight words with placeholders for numbers, names and units are
     hash-joined, and so are windows in lower case with placeholders for numbers
     and units only, as names cannot be told by their capitals in a text written
-    in one case.  Matches on one alignment of document and question must fill
-    the slots consistently: each value of the question stands for one value in
-    the document, and the other way round.  Consistent alignments must cover
-    half of the question's words.
+    in one case.  On one alignment of document and question each value of the
+    question stands for one value in the document; windows with another value
+    there do not count.  The others must cover half of the question's words.
     ``exact`` says that no slot was changed; letter case does not matter.
 
     Every window of every text takes part.  NULL or empty texts match nothing,
@@ -117,16 +136,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  lambda i: F.struct(i.alias("i"), F.get(F.col("words"), i + F.col("hit.shift")).alias("word")))
                      .alias("pairs"))
              .join(questions, same(F.col("item_id"), F.col("own_item"))))
-    slots = F.transform(F.filter("pairs", lambda p: F.get(F.col("shape"), p["i"]).isin(NUMBER, NAME, UNIT)),
-                        lambda p: F.struct(F.lower(F.get(F.col("asked"), p["i"])).alias("was"),
-                                           F.lower(p["word"]).alias("now")))
-    found = computed_once(found, slots=F.array_distinct(slots))
-    count = F.size("slots")
-    consistent = ((F.size(F.array_distinct(F.col("slots.was"))) == count)
-                  & (F.size(F.array_distinct(F.col("slots.now"))) == count))
-    return (found.where(consistent)
-            .select("doc_id", "item_id", F.col("pairs.i").alias("covered"), F.size("asked").alias("item_words"),
-                    (~F.exists("slots", lambda s: s["was"] != s["now"])).alias("exact"))
+    found = computed_once(found, filled=F.transform("pairs", lambda p: F.struct(
+        p["i"].alias("i"), F.lower(F.get(F.col("asked"), p["i"])).alias("was"), F.lower(p["word"]).alias("now"))))
+    found = computed_once(found, slots=F.filter("filled", lambda s: (
+        F.get(F.col("shape"), s["i"]).isin(NUMBER, NAME, UNIT) | (s["was"] != s["now"]))))
+    found = computed_once(found, fitting=fitting_places(F.col("places"), F.col("slots")))
+    return (found.where(F.size("fitting") > 0)
+            .select("doc_id", "item_id", F.flatten(F.transform("fitting", lambda p: F.sequence(p, p + WINDOW - 1))).alias("covered"),
+                    F.size("asked").alias("item_words"), (~F.exists("slots", lambda s: s["was"] != s["now"])).alias("exact"))
             .groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long").alias("matched_words"),
                  F.max("item_words").cast("long").alias("item_words"), F.min("exact").alias("exact"))

@@ -135,6 +135,15 @@ def test_questions_in_other_letter_case_are_found(spark):
     assert {(r.doc_id, r.exact, r.matched_words) for r in found} == {(1, True, 20), (2, True, 20), (4, False, 20)}
 
 
+def test_one_odd_value_does_not_hide_a_question(spark):
+    names = "De " + prose(60, 14) + " De " + prose(61, 14)
+    sums = "a farmer puts 3 red hens and 5 brown hens into one barn how many hens are there now"
+    bench = spark.createDataFrame([(1, names), (2, sums)], "item_id long, text string")
+    rows = [(1, names.replace(" De ", " La ")), (2, sums.replace("3", "4").replace("5", "4")), (3, names.replace("De ", "La ", 1))]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(1, 1, False), (2, 2, False), (3, 1, False)}
+
+
 def test_patterns_follow_their_checks():
     good, bad = pii.pattern_spans(f"x.y@a.example.com 1.2.3.4 1.2.3.400 or {CARD} or 4111111111111112 {PHONE} a@b")
     assert pii.written(good) == "email:0:17,ip:18:25,card:39:58,phone:79:95"
