@@ -34,25 +34,32 @@ AROUND = set("ad ads advert adverts advertisement advertising banner breadcrumb
              "newsletter notice notices pagination popup promo promoted recommended related replies respond share "
              "sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets complementary "
              "contentinfo search".split())
+#: Whole names of advertisements, which may be longer than a short article.
+ADS = set("ad ads advert adverts advertisement advertising".split())
+#: Elements that hold this share of a page's unlinked text, alone or with others of the same name, may be the article.
+LARGE_SHARE = 0.5
 
 
-def around(name: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element is a part around the article by its tag or its names."""
-    if name in ASIDE or name == "header" and not inside_article:
-        return True
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    words = " ".join("".join(m) for m in NAMES.findall(attributes))
-    return bool(AROUND & set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())))
+def around_names(attributes: str) -> set[str]:
+    """The names of an element, without digits, that hint at a part around the article."""
+    if "=" not in attributes:
+        return set()
+    names = re.sub(r"[0-9]+", "", " ".join("".join(m) for m in NAMES.findall(attributes))).split()
+    return {x for x in names if AROUND & set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", x).lower()))}
 
 
 class Page:
-    """The elements of a page in page order, without the parts around the article."""
+    """The elements of a page in page order, without those whose tag puts them around the article.
+
+    ``hints`` holds the elements whose names do so.  Names can mislead, as in
+    ``with-sidebar``, so these elements are judged when the page is complete.
+    """
 
     def __init__(self, source: str):
         self.names, self.parents = ["html"], [0]
         self.chars, self.links, self.link_tags, self.tags = [0], [0], [0], [0]
         self.texts: list[tuple[int, str]] = []
+        self.hints: dict[int, set[str]] = {}
         stack, at = [0], 0
         skipped: list[str] = []
         while at < len(source):
@@ -93,11 +100,13 @@ class Page:
             if name in CLOSES:
                 self._end(stack, CLOSES[name])
             inside = any(self.names[k] in ("article", "main") for k in stack)
-            if name not in EMPTY and around(name, found[3], inside):
+            if name in ASIDE or name == "header" and not inside:
                 self.texts.append((stack[-1], "\n"))
                 skipped.append(name)
                 continue
             self._open(stack, name)
+            if name not in EMPTY and name not in ("html", "body") and (names := around_names(found[3])):
+                self.hints[len(self.names) - 1] = names
 
     def _open(self, stack: list[int], name: str) -> None:
         self.names.append(name)
@@ -136,6 +145,42 @@ class Page:
             self.links[node] += size
         self.texts.append((node, text.replace("\n", " ").replace("\r", " ")))
 
+    def _drop(self, roots: set[int]) -> None:
+        """Take elements out with all they hold; a line break stays in their place."""
+        gone = [False] * len(self.names)
+        for k in range(1, len(gone)):
+            gone[k] = k in roots or gone[self.parents[k]]
+            if gone[k]:
+                self.chars[k] = self.links[k] = self.link_tags[k] = self.tags[k] = 0
+        self.texts = [(k, "\n" if gone[k] else text) for k, text in self.texts if not gone[k] or k in roots]
+
+    def drop_surroundings(self) -> set[int]:
+        """Drop the elements that their names alone put around the article; return those that are in doubt.
+
+        In doubt are elements that hold an article or main element, or a large
+        share of the page's unlinked text, alone or with others of the same
+        name, as where every paragraph is a ``widget``.
+        """
+        plain = [a - b for a, b in zip(self.chars, self.links, strict=True)]
+        holds = [name in ("article", "main") and k not in self.hints for k, name in enumerate(self.names)]
+        for k in range(len(plain) - 1, 0, -1):
+            plain[self.parents[k]] += plain[k]
+            holds[self.parents[k]] |= holds[k]
+        large = max(1.0, LARGE_SHARE * plain[0])
+        hints = {k: names for k, names in self.hints.items() if self.names[k] not in ("article", "main")}
+        sums: dict[str, int] = {}
+        above: list[set[str]] = [set()] * len(plain)
+        for k in range(1, len(plain)):
+            above[k] = above[self.parents[k]]
+            if k in hints:
+                for name in hints[k] - above[k]:
+                    sums[name] = sums.get(name, 0) + plain[k]
+                above[k] = above[k] | hints[k]
+        doubtful = {k for k, names in hints.items() if holds[k] or not names & ADS and (
+            plain[k] >= large or all(sums[name] >= large for name in names))}
+        self._drop(set(hints) - doubtful)
+        return doubtful
+
     def densities(self) -> list[float]:
         """Characters per tag of each element, lower the more of its text are links."""
         last = range(len(self.names) - 1, 0, -1)
@@ -159,8 +204,10 @@ class Page:
         core of the article.  From there the way up to the body is followed as
         long as elements are at least as dense as the body, or to the article
         element that holds the core, so headings and short paragraphs beside
-        the core belong to the text.
+        the core belong to the text.  Elements in doubt by their names are left
+        out if they lie beside the core and are mostly links.
         """
+        doubtful = self.drop_surroundings() if self.hints else set()
         density = self.densities()
         sums = [0.0] * len(density)
         for k in range(1, len(density)):
@@ -175,8 +222,9 @@ class Page:
             (k for k in reversed(path[:path.index(body)]) if density[k] >= density[body]), body)
         inside = [False] * len(density)
         inside[top] = True
+        beside = {k for k in doubtful.difference(path) if 2 * self.links[k] > self.chars[k]}
         for k in range(top + 1, len(density)):
-            inside[k] = inside[self.parents[k]]
+            inside[k] = inside[self.parents[k]] and k not in beside
         joined = "".join(text for k, text in self.texts if inside[k])
         return "\n".join(x for x in (" ".join(line.split()) for line in joined.split("\n")) if x)
 

@@ -253,6 +253,16 @@ def test_main_text_leaves_the_surroundings_out(spark):
                      None: "deep", 4: "plain < text"}
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    one, two = prose(70, 60), prose(71, 50)
+    ad = '<div class="ad">Buy</div>'
+    pages = [f'<div class="with-sidebar"><article><p>{one}<p>{two}</article><div class="sidebar">Side</div></div>',
+             f'<div class="elementor-widget-container"><p>{one}</p><p>{two}</p></div>{ad}',
+             f'<div class="widget widget-text"><p>{one}</p></div>{ad}<div class="widget"><p>{two}</p></div>',
+             f'<main><article><p>{one}<p>{two}</article><div id="comments"><article class="comment"><p>Nice!</article></div></main>']
+    assert [main_text.Page(f"<body>{x}</body>").main_text() for x in pages] == [f"{one}\n{two}"] * 4
+
+
 def test_archives_survive_record_marks_in_payloads(spark):
     fake = warc.MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     texts = ["<p>é</p>" * 50, None, "x" + fake + "tail", "<p>é</p>" * 50, fake, "short", "short", warc.MAGIC, "\r\n\r\n" * 3,
