@@ -13,6 +13,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line in more distinct documents of one host than this is boilerplate.
 MAX_DOCUMENTS_PER_LINE = 20
+#: Documents are told apart by so many of their longest lines.
+NAMING_LINES = 5
 #: A document is depleted if boilerplate lines hold more than this share of its characters.
 MAX_REMOVED_SHARE = 0.5
 
@@ -71,9 +73,10 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Per document the hashes of its boilerplate lines: ``doc_id``, ``lines``, ``removed_share``.
 
     A line is boilerplate if more than ``max_documents`` distinct documents of
-    its host hold it.  Copies of a document are one document here, known by the
-    longest line, so a text copied a thousand times does not lose its content;
-    duplicates are the business of deduplication.  Counts cover all documents
+    its host hold it.  Copies of a document are one document
+    here, known for each line by the longest of its other lines, so a text
+    copied a thousand times does not lose its content; duplicates are the
+    business of deduplication.  Counts cover all documents
     and are combined before the shuffle.  A NULL host is a host of its own.
     Documents without such lines have no row.  Of rows that share an id the
     largest share of removed characters counts.
@@ -83,12 +86,14 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       F.monotonically_increasing_id().alias("row"))
     own = computed_once(own, lines=F.transform("all", lambda x: F.struct(
         F.length(F.trim(x)).alias("size"), line_hash(x).alias("line"))))
-    own = computed_once(own, content=F.array_max("lines")["line"],
+    own = computed_once(own, longest=F.slice(F.sort_array(F.array_distinct("lines"), asc=False), 1, NAMING_LINES + 1)["line"],
                         total=F.aggregate("lines", F.lit(0), lambda n, x: n + x["size"]))
-    lines = (own.select("doc_id", "host", "row", "content", "total", F.explode("lines").alias("x"))
-             .where("x.size > 0").select("doc_id", "host", "row", "content", "x.line",
+    lines = (own.select("doc_id", "host", "row", "longest", "total", F.explode("lines").alias("x"))
+             .where("x.size > 0").select("doc_id", "host", "row", "longest", "x.line",
                                          (F.col("x.size") / F.col("total")).alias("share")))
-    common = (lines.select("host", "line", "content").distinct()
+    others = F.slice(F.array_remove("longest", F.col("line")), 1, NAMING_LINES)
+    content = F.xxhash64(others)
+    common = (lines.select("host", "line", content.alias("content")).distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
               .where(F.col("documents") > max_documents)
               .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))

@@ -80,6 +80,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert kept[3] == prose(3, 70) and kept[100] == LONG and notice in kept[201]
 
 
+def test_notices_longer_than_all_other_lines_go(spark):
+    notices = [prose(80 + k, 60) for k in range(3)]
+    rows = [(k, "\n".join([*notices, *(prose(1000 * j + k, 12) for j in range(1, 30))]), "h") for k in range(30)]
+    rows += [(100 + k, "\n".join([*notices, prose(k, 9)]), "h") for k in range(5)] + [(200 + k, LONG, "h") for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in quality.apply_quality_rules(docs).collect()}
+    assert set(kept) == {*range(30), *range(200, 230)} and kept[200] == LONG
+    assert kept[3].split("\n") == rows[3][1].split("\n")[3:]
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     texts = [prose(k % 40, 60 + k % 3) for k in range(200)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(
