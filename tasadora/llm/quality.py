@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.staged import computed_once
@@ -11,8 +11,9 @@ from .columns import same, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line in more distinct documents of one host than this is boilerplate.
+#: A line is boilerplate if more distinct documents of one host than this hold it, and more than this share of them.
 MAX_DOCUMENTS_PER_LINE = 20
+MAX_SHARE_PER_LINE = 0.05
 #: Documents are told apart by so many of their longest lines.
 NAMING_LINES = 5
 #: A document is depleted if boilerplate lines hold more than this share of its characters.
@@ -69,11 +70,13 @@ def line_hash(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                      max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
+                      max_documents: int = MAX_DOCUMENTS_PER_LINE,
+                      max_share: float = MAX_SHARE_PER_LINE) -> DataFrame:
     """Per document the hashes of its boilerplate lines: ``doc_id``, ``lines``, ``removed_share``.
 
     A line is boilerplate if more than ``max_documents`` distinct documents of
-    its host hold it.  Copies of a document are one document
+    its host hold it, and more than ``max_share`` of them, so ordinary lines
+    stay however large the host is.  Copies of a document are one document
     here, known for each line by the longest of its other lines, so a text
     copied a thousand times does not lose its content; duplicates are the
     business of deduplication.  Counts cover all documents
@@ -88,14 +91,17 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.length(F.trim(x)).alias("size"), line_hash(x).alias("line"))))
     own = computed_once(own, longest=F.slice(F.sort_array(F.array_distinct("lines"), asc=False), 1, NAMING_LINES + 1)["line"],
                         total=F.aggregate("lines", F.lit(0), lambda n, x: n + x["size"]))
-    lines = (own.select("doc_id", "host", "row", "longest", "total", F.explode("lines").alias("x"))
+    whole = F.struct(F.lit(1).alias("size"), F.lit(None).cast("long").alias("line"))  # counts the host's documents
+    lines = (own.select("doc_id", "host", "row", "longest", "total", F.explode(F.concat("lines", F.array(whole))).alias("x"))
              .where("x.size > 0").select("doc_id", "host", "row", "longest", "x.line",
                                          (F.col("x.size") / F.col("total")).alias("share")))
     others = F.slice(F.array_remove("longest", F.col("line")), 1, NAMING_LINES)
-    content = F.xxhash64(others)
+    content = F.xxhash64(F.when(F.col("line").isNull(), F.col("longest")).otherwise(others))
+    of_host = F.max(F.when(F.col("line").isNull(), F.col("documents"))).over(Window.partitionBy("host"))
     common = (lines.select("host", "line", content.alias("content")).distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") > max_documents)
+              .where(F.col("documents") > max_documents).withColumn("of_host", of_host)
+              .where(F.col("line").isNotNull() & (F.col("documents") > max_share * F.col("of_host")))
               .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
     return (lines.join(common, same(F.col("host"), F.col("common_host")) & (F.col("line") == F.col("common_line")))
             .groupBy("doc_id", "row").agg(F.collect_set("line").alias("lines"), F.sum("share").alias("share"))

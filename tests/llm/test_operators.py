@@ -90,6 +90,16 @@ def test_notices_longer_than_all_other_lines_go(spark):
     assert kept[3].split("\n") == rows[3][1].split("\n")[3:]
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_source(spark):
+    def kept_lines(n):
+        rows = [(k, "\n".join([prose(k, 60), *["Read on."] * (k % 40 == 0), *["All rights reserved."] * (k % 2)]), "h") for k in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        return {r.doc_id: r.text.split("\n")[1:] for r in quality.apply_quality_rules(docs).collect()}
+    small, large = kept_lines(100), kept_lines(1000)
+    assert len(large) == 1000 and small == {k: large[k] for k in range(100)}
+    assert large[40] == ["Read on."] and large[41] == []
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     texts = [prose(k % 40, 60 + k % 3) for k in range(200)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(
