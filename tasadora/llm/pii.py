@@ -21,6 +21,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Phone numbers without a country code: an area code in brackets or after a 0, or groups of 3, 3 and 4 digits.
+NATIONAL = re.compile(r"(?<![0-9+])(?:(?:\([0-9]{2,5}\)|0[0-9]{1,4})(?:[\x20./-]{0,2}[0-9]{2,8}){1,4}"
+                      r"|[0-9]{3}([\x20.-])[0-9]{3}\1[0-9]{4})(?![0-9])")
+DATE = re.compile(r"[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![0-9])")
 #: Labelled windows the tagger is trained on, at most; taken by hash from all documents.
 TRAINING_WINDOWS = 3000
 TRAINING_WIDTH = 96
@@ -49,22 +53,26 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def fits(value: str, kind: int) -> bool:
+    """The check of an ip, card or international phone number."""
+    if kind == 1:
+        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in value.split("."))
+    digits = "".join(filter(str.isdigit, value))
+    return 12 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
+
+
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans that match a pattern and pass its check, and those that fail the check."""
     good = [(a, b, 0) for a, b in emails(text)]
     bad = []
     for kind, pattern in ((1, IP), (2, CARD), (3, PHONE)):
         for found in pattern.finditer(text):
-            value = found[0]
-            digits = value if kind == 1 else "".join(filter(str.isdigit, value))
-            fits = (all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in value.split(".")) if kind == 1
-                    else 12 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 9 <= len(digits) <= 15)
-            (good if fits else bad).append((*found.span(), kind))
+            (good if fits(found[0], kind) else bad).append((*found.span(), kind))
     return sorted(good, key=lambda s: (s[0], s[2])), bad
 
 
 def tagged_spans(text: str, tags: np.ndarray, taken: list[Span]) -> list[Span]:
-    """Runs of one tag that add something: apart from all pattern matches, with an @ or seven digits."""
+    """Runs of one tag that pass the check of their kind and lie apart from the accepted pattern spans."""
     if not tags.any():
         return []
     edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
@@ -73,20 +81,39 @@ def tagged_spans(text: str, tags: np.ndarray, taken: list[Span]) -> list[Span]:
         busy[start:end] = True
     added = []
     for start, end in zip(edges.tolist(), edges[1:].tolist(), strict=False):
-        value = text[start:end]
-        if not tags[start] or busy[max(0, start - 1):end + 1].any():
+        if not tags[start]:
             continue
-        start, end = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
-        kind = int(tags[start]) - 1
-        if ("@" in value[1:-1]) if kind == 0 else sum(map(str.isdigit, value)) >= 7:
-            added.append((start, end, kind))
+        kind, value = int(tags[start]) - 1, text[start:end]
+        if kind == 3:  # the whole number, also where the tagger missed its ends
+            places = [x.span() for x in NATIONAL.finditer(text, max(0, start - 16), end + 16)
+                      if x.start() < end and x.end() > start and not DATE.match(x[0])
+                      and 7 <= sum(map(str.isdigit, x[0])) <= 15]
+        else:
+            place = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
+            value = value.strip()
+            right = ("@" in value[1:-1] if kind == 0 else bool(IP.fullmatch(value)) and fits(value, 1) if kind == 1
+                     else fits(value, 2))
+            places = [place] if right else []
+        for start, end in places:
+            if not busy[max(0, start - 1):end + 1].any():
+                added.append((start, end, kind))
+                busy[start:end] = True
     return added
 
 
+def national(number: str) -> str:
+    """An international phone number as it may be written within its country."""
+    digits = "".join(filter(str.isdigit, number))[-9:]
+    area, first, last = digits[:-7], digits[-7:-4], digits[-4:]
+    return (f"({area}0) {first}-{last}", f"0{area} {first}0 {last}", f"0{area}1.{first}.{last}",
+            f"{area}5-{first}-{last}")[int(last) % 4]
+
+
 def labelled_windows(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> pd.DataFrame:
     """Training windows around pattern spans and elsewhere: ``text`` and the span's place in it.
 
-    Each text offers its windows; those with the smallest hashes are taken, so
+    Windows with a phone number are offered a second time with the number in a
+    national format, which no pattern labels.  Each text offers its windows; those with the smallest hashes are taken, so
     the sample is the same however the table is partitioned.
     """
     def offer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,6 +127,11 @@ def labelled_windows(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> pd.DataF
                     others = [s for s in good if s[0] < begin + TRAINING_WIDTH and s[1] > begin and s[:2] != (start, end)]
                     if not others and end - begin <= TRAINING_WIDTH:
                         rows.append((piece, start - begin, end - begin, kind + 1))
+                        if kind == 3:
+                            number = national(text[start:end])
+                            piece = (text[begin:start] + number + text[end:end + TRAINING_WIDTH])[:TRAINING_WIDTH]
+                            if start - begin + len(number) <= TRAINING_WIDTH:
+                                rows.append((piece, start - begin, start - begin + len(number), kind + 1))
                 begin = len(text) // 3
                 if not any(s[0] < begin + TRAINING_WIDTH and s[1] > begin for s in good):
                     rows.append((text[begin:begin + TRAINING_WIDTH], 0, 0, 0))
@@ -151,8 +183,8 @@ def _with_spans(docs: DataFrame, tagger: Tagger, make: Callable, schema: str, *c
                 texts = [x or "" for x in part["text"]]
                 rows = []
                 for row, text, tags in zip(part.itertuples(index=False), texts, shared.value.tag(texts), strict=True):
-                    good, bad = pattern_spans(text)
-                    rows.append(make(row, good, tagged_spans(text, tags, good + bad)))
+                    good, _ = pattern_spans(text)
+                    rows.append(make(row, good, tagged_spans(text, tags, good)))
                 yield pd.DataFrame(rows, columns=[x.split()[0] for x in schema.split(", ")])
 
     return docs.select(*columns).mapInPandas(run, schema)
@@ -194,8 +226,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         for first in range(0, len(texts), 500):
             part = [x or "" for x in texts[first:first + 500]]
             for text, tags in zip(part, shared.value.tag(part), strict=True):
-                good, bad = pattern_spans(text)
-                out.append(redact(text, good + tagged_spans(text, tags, good + bad)))
+                good, _ = pattern_spans(text)
+                out.append(redact(text, good + tagged_spans(text, tags, good)))
         return pd.Series(out, dtype=object)
 
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), clean("text")))

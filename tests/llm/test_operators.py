@@ -196,6 +196,21 @@ def test_personal_data_is_found_and_redacted(docs, trained):
     assert clean[8] == "mail <EMAIL> or <PHONE>\nthen <IP>, <CARD>." and clean[5] == LONG and clean[2] is None
 
 
+def test_national_phone_numbers_are_found(spark):
+    """All contact data here is made up for the test."""
+    draw = random.Random(8)
+    known = [f"{prose(k, 20)} {prose(k, 1)}@{prose(k, 1)}.example.com {prose(k + 1, 25)} +{draw.randint(10, 99)} "
+             f"{draw.randint(10, 99)} {draw.randint(1000, 9999)} {draw.randint(1000, 9999)} {prose(k + 2, 40)}" for k in range(600)]
+    model = pii.train_tagger(spark.createDataFrame([(x,) for x in known], "text string"))
+    numbers = ["(212) 555-0187", "020 7946 0958", "0171.555.0199"]
+    held_out = [(k, f"{prose(900 + k, 30)} {numbers[k % 3]} {prose(950 + k, 30)}") for k in range(30)]
+    others = [(100 + k, f"{prose(k, 30)} {x} {prose(k, 9)}") for k, x in enumerate(["01-02-2020", "4111111111111112", "1.2.3.400"])]
+    docs = spark.createDataFrame(held_out + others, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact_personal_data(docs, model).collect()}
+    assert sum(clean[k] == x.replace(numbers[k % 3], "<PHONE>") for k, x in held_out) >= 27
+    assert all(clean[k] == x for k, x in others)
+
+
 def test_pieces_are_the_best_and_restore_the_text(docs):
     with open(pieces.default_model(), "rb") as file:
         model = pieces.Pieces(file.read())
