@@ -24,8 +24,12 @@ MIN_COUNT = 30
 #: A phrase is part of a longer one if that has this share of its occurrences, in percent.
 PART_OF = 80
 TOP = 2000
-#: Words that one task sorts at a time, in texts and on average in groups of suffixes.
-BLOCK = 1 << 20
+#: Words that one task counts at a time, and suffixes it groups at a time and on average sorts at a time.
+COUNTED = 1 << 20
+BLOCK = 1 << 18
+GROUP = 1 << 19
+#: Parts of this size are sorted at once instead of parted further.
+SMALL = 4096
 #: Bytes of a piece of text that are cut into words at a time.
 LONG = 1 << 22
 #: Leading words are looked at for splitting once they occur this often in a block.
@@ -57,29 +61,32 @@ def pieces(text: str | None) -> Iterator[tuple[list[bytes], int]]:
 
 
 class Block:
-    """The words of many texts with their languages, and the suffix that starts at each.
+    """The words of many texts with their languages, and where suffixes start.
 
     A word's key is a 64-bit hash of the word and its language.
     """
 
     def __init__(self, words: list[bytes], spans: list[tuple[int, int, int]], langs: list[str]):
         size, own, lang = np.array(spans, np.int64).T
-        left = np.repeat(np.cumsum(size), size) - np.arange(len(words))
-        starts = left > np.repeat(size - own, size)
+        self.left = np.repeat(np.cumsum(size), size) - np.arange(len(words))
+        self.places = np.flatnonzero(self.left > np.repeat(size - own, size))
         salt = np.array([xxhash.xxh64_intdigest(x, 1) for x in langs], np.uint64)
         keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) + np.repeat(salt[lang], size)
-        keys = np.maximum(keys, np.uint64(1))
-        found = np.zeros((len(keys), DEPTH), np.uint64)
-        for k in range(DEPTH):
-            found[:len(keys) - k, k] = np.where(left[:len(keys) - k] > k, keys[k:], 0)
-        #: Keys of the next four words from every place; 0 after the end of a piece.
-        self.suffixes = found[starts]
-        self.places = np.flatnonzero(starts)
+        self.keys = np.maximum(keys, np.uint64(1))
         self.words, self.langs, self.lang = words, langs, np.repeat(lang, size)
 
+    def suffixes(self, depth: int = DEPTH) -> np.ndarray:
+        """Keys of the next ``depth`` words from every start; 0 after the end of a piece."""
+        found = np.zeros((len(self.places), depth), np.uint64)
+        padded = np.concatenate([self.keys, np.zeros(depth, np.uint64)])
+        left = self.left[self.places]
+        for k in range(depth):
+            found[:, k] = np.where(left > k, padded[self.places + k], 0)
+        return found
 
-def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[Block]:
-    """The texts of a task, about a million words at a time."""
+
+def blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[Block]:
+    """The texts of a task, about ``size`` words at a time."""
     langs: dict[str, int] = {}
     words: list[bytes] = []
     spans: list[tuple[int, int, int]] = []
@@ -89,7 +96,7 @@ def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[Block]:
             for found, own in pieces(text):
                 words += found
                 spans.append((len(found), own, owner))
-                if len(words) >= BLOCK:
+                if len(words) >= size:
                     yield Block(words, spans, list(langs))
                     words, spans = [], []
     if words:
@@ -108,23 +115,20 @@ def mixed(words: np.ndarray) -> np.ndarray:
 def word_counts(texts: DataFrame) -> DataFrame:
     """``lang``, ``key``, ``word`` and ``n`` of every word, and ``key`` and ``n`` of leading words common in some block.
 
-    The latter have no ``word``.  Two different words with the same key stop
-    the job, so counts are never mixed up.
+    The latter have no ``word``.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(frames):
-            found, first, n = np.unique(block.suffixes[:, 0], return_index=True, return_counts=True)
+        for block in blocks(frames, COUNTED):
+            found, first, n = np.unique(block.keys[block.places], return_index=True, return_counts=True)
             first = block.places[first].tolist()
             yield pd.DataFrame({"lang": [block.langs[block.lang[k]] for k in first], "key": found.view(np.int64),
                                 "word": [block.words[k].decode("utf-8", "surrogatepass") for k in first], "n": n})
             for depth in range(2, DEPTH):
-                lead, n = np.unique(mixed(block.suffixes[:, :depth]), return_counts=True)
+                lead, n = np.unique(mixed(block.suffixes(depth)), return_counts=True)
                 yield pd.DataFrame({"lang": None, "key": lead[n >= COMMON].view(np.int64), "word": None, "n": n[n >= COMMON]})
 
-    clash = F.raise_error(F.lit("two words share a hash key")).cast("string")
-    return (texts.mapInPandas(count, "lang string, key long, word string, n long").groupBy("lang", "key")
-            .agg(F.min("word").alias("word"), F.max("word").alias("last"), F.sum("n").alias("n"))
-            .select("lang", "key", F.when(F.col("word") != F.col("last"), clash).otherwise(F.col("word")).alias("word"), "n"))
+    return (texts.mapInPandas(count, "lang string, key long, word string, n long")
+            .groupBy("lang", "key", "word").agg(F.sum("n").alias("n")))
 
 
 def grouped_suffixes(texts: DataFrame, groups: int, split: np.ndarray) -> DataFrame:
@@ -135,8 +139,8 @@ def grouped_suffixes(texts: DataFrame, groups: int, split: np.ndarray) -> DataFr
     suffix goes on by its first three words, then by all four.
     """
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(frames):
-            rest, n = counted(block.suffixes)
+        for block in blocks(frames, BLOCK):
+            rest, n = counted(block.suffixes())
             for depth in range(2, DEPTH + 1):
                 known = rest[:, depth - 1] != 0
                 rest, n = rest[known], n[known]
@@ -177,6 +181,7 @@ def frequent_phrases(words: np.ndarray, n: np.ndarray, shortest: int, least: int
     Multikey quicksort: suffixes are parted by one word in smaller, equal and
     larger; equal ones are parted further by the next word.  A part with fewer
     than ``least`` occurrences holds no frequent phrase and is left as it is.
+    Small parts are put in order at once, which shows all their equal parts.
     """
     phrases, counts = [], []
     columns = [np.ascontiguousarray(words[:, k]) for k in range(DEPTH)]
@@ -184,31 +189,36 @@ def frequent_phrases(words: np.ndarray, n: np.ndarray, shortest: int, least: int
     n = n.astype(np.int64)
     while parts:
         at, depth = parts.pop()
-        total = int(n[at].sum())
-        if total < least:
+        if int(n[at].sum()) < least:
             continue
         word = columns[depth][at]
-        pivot = word[len(word) // 2]
-        equal = word == pivot
-        if not equal.all():
-            smaller = word < pivot
-            parts += [(at[smaller], depth), (at[~(smaller | equal)], depth)]
-            at = at[equal]
-            total = int(n[at].sum())
-        if pivot == 0 or total < least:
-            continue
-        if depth + 1 >= shortest:
-            phrases.append(words[at[0], :depth + 1])
-            counts.append(total)
-        if depth + 1 < DEPTH:
-            parts.append((at, depth + 1))
+        if len(at) <= SMALL:
+            at = at[np.argsort(word)]
+            word = columns[depth][at]
+            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            totals = np.add.reduceat(n[at], starts)
+            ends = np.append(starts[1:], len(at))
+            often = np.flatnonzero((totals >= least) & (word[starts] != 0))
+            equal = [(at[starts[k]:ends[k]], int(totals[k])) for k in often.tolist()]
+        else:
+            pivot = word[len(word) // 2]
+            same, smaller = word == pivot, word < pivot
+            parts += [(at[smaller], depth), (at[~(smaller | same)], depth)]
+            total = int(n[at[same]].sum())
+            equal = [(at[same], total)] if pivot != 0 and total >= least else []
+        for at, total in equal:
+            if depth + 1 >= shortest:
+                phrases.append(words[at[0], :depth + 1])
+                counts.append(total)
+            if depth + 1 < DEPTH:
+                parts.append((at, depth + 1))
     return phrases, counts
 
 
 def phrase_counts(texts: DataFrame, vocabulary: DataFrame, least: int) -> DataFrame:
     """``words`` (keys) and ``n`` of every phrase of two to four words with at least ``least`` occurrences."""
     total = vocabulary.where("word is not null").agg(F.sum("n")).first()[0] or 0
-    groups = 1 + total // BLOCK
+    groups = 1 + total // GROUP
     parts = min(2 * groups, MAX_SPLIT)
     common = vocabulary.where("word is null").where(F.col("n") > total / parts).select("key").collect()
     split = np.array([row.key for row in common], np.int64).view(np.uint64)
@@ -234,7 +244,8 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     A phrase of two to four words with ``a`` occurrences, cut in two parts that
     occur ``l`` and ``r`` times, scores ``2000000 * a / (l + r)``, rounded
     down; its weakest cut counts.  Phrases that mostly occur within one longer
-    phrase are left out.  ``n`` is the number of words of the language.
+    phrase are left out.  ``n`` is the number of words of the language.  Two
+    words with the same hash would stop the job, so counts are never mixed up.
 
     NULL texts hold no words, a NULL language is ``und``, and repeated rows
     count each time.  Phrases do not cross punctuation or line breaks.
@@ -248,6 +259,8 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     phrase_counts(texts, vocabulary, least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
     vocabulary = vocabulary.where("word is not null")
+    if vocabulary.groupBy("key").count().where("count > 1").limit(1).count():
+        raise ValueError("two words share a hash key")
 
     longer = (phrases.where(F.size("words") > 2).select(F.explode(parts_of(F.col("words"))).alias("words"), "n")
               .groupBy("words").agg(F.max("n").alias("within")))

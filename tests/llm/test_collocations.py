@@ -39,11 +39,11 @@ def made_up_rows():
     return rows + [(None, "en"), ("", "de"), ("...", None), ("new york city " * 500, "en"), (rows[0][0], rows[0][1])] * 2
 
 
-@pytest.mark.parametrize("block, common", [(1 << 20, 8), (300, 2)])
-def test_phrases_match_plain_python(spark, monkeypatch, block, common):
+@pytest.mark.parametrize("limits", [{}, {"COUNTED": 300, "BLOCK": 200, "GROUP": 300, "COMMON": 2, "SMALL": 2}])
+def test_phrases_match_plain_python(spark, monkeypatch, limits):
     """Also with small blocks, where common leading words are split up."""
-    monkeypatch.setattr(collocations, "BLOCK", block)
-    monkeypatch.setattr(collocations, "COMMON", common)
+    for name, value in limits.items():
+        monkeypatch.setattr(collocations, name, value)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "text string, lang string, word string, n long")
     for top in (2000, 7):
@@ -61,7 +61,7 @@ def test_long_pieces_come_in_parts(monkeypatch):
     whole = collocations.Block(*zip_spans(text), ["en"])
     monkeypatch.setattr(collocations, "LONG", 30)
     parts = collocations.Block(*zip_spans(text), ["en"])
-    assert sorted(map(tuple, whole.suffixes)) == sorted(map(tuple, parts.suffixes)) and len(whole.suffixes) == 200
+    assert sorted(map(tuple, whole.suffixes())) == sorted(map(tuple, parts.suffixes())) and len(whole.places) == 200
     assert len(parts.words) > len(whole.words)
 
 
@@ -70,7 +70,9 @@ def zip_spans(text):
     return [w for words, _ in found for w in words], [(len(words), own, 0) for words, own in found]
 
 
-def test_equal_parts_are_counts():
+@pytest.mark.parametrize("small", [1, 4096])
+def test_equal_parts_are_counts(monkeypatch, small):
+    monkeypatch.setattr(collocations, "SMALL", small)
     words = np.array([[1, 2, 3, 4]] * 3 + [[1, 2, 3, 5]] * 2 + [[1, 9, 0, 0], [7, 0, 0, 0]], np.uint64)
     phrases, counts = collocations.frequent_phrases(words, np.array([1, 1, 2, 1, 1, 5, 9], np.uint32), 2, 4)
     assert {tuple(map(int, p)): n for p, n in zip(phrases, counts)} == {(1, 2): 6, (1, 2, 3): 6, (1, 2, 3, 4): 4, (1, 9): 5}
