@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from .columns import same
 #: Words of a template window (a power of two), and how many of them must be plain words.
 WINDOW = 8
 PLAIN_WORDS = 4
+#: Words of a window of questions that are only sought word for word (a power of two).
+SHORT = 4
 #: Share of a question's words that consistent windows must cover.
 MIN_COVERAGE = 0.5
 #: Benchmark windows up to this number are sent to every task (about 50 MB); more are joined by a shuffle.
@@ -33,52 +37,83 @@ def plain_text(text: Column) -> Column:
 
 
 def without_numbers(plain: Column) -> Column:
-    """The same words with a placeholder for every number and every unit after one."""
-    numbers = F.regexp_replace(plain, r"[^ ]*\p{N}[^ ]*", NUMBER)
-    return F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{'|'.join(sorted(set(UNITS)))})(?= |$)", UNIT)
+    """The same words with a placeholder for every number."""
+    return F.regexp_replace(plain, r"(?<![^ ])[^ \p{N}]*+\p{N}[^ ]*", NUMBER)
+
+
+def without_units(numbered: Column) -> Column:
+    """The same words with a placeholder for every unit after a number."""
+    return F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(sorted(set(UNITS)))})(?= |$)", f"{NUMBER} {UNIT}")
+
+
+def without_names(numbered: Column) -> Column:
+    """The same words with a placeholder for every capitalised word."""
+    return F.regexp_replace(numbered, r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+
+
+def as_written(numbered: Column) -> Column:
+    """The words of a text's template: placeholders for numbers, units after a number and capitalised words."""
+    return F.split(without_names(without_units(numbered)), " ")
 
 
-def template(plain: Column) -> Column:
-    """The same words with typed placeholders: numbers, units after a number, capitalised words."""
-    return F.regexp_replace(without_numbers(plain), r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+def in_lower_case(numbered: Column) -> Column:
+    """The words of the template of a text in lower case, which has no names."""
+    return F.split(without_units(F.lower(numbered)), " ")
 
 
-def joined_hashes(codes: str, width: int) -> Column:
-    """Each hash joined to the one ``width`` places on."""
-    return F.transform(codes, lambda x, i: F.xxhash64(x, F.get(F.col(codes), i + width)))
+def joined_halves(half: int) -> Callable[[Column], Column]:
+    """Joins each hash to the one ``half`` places on."""
+    def join(hashes: Column) -> Column:
+        return F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - half, F.lit(0))),
+                          F.slice(hashes, half + 1, F.size(hashes)), lambda x, y: F.xxhash64(x, y))
+    return join
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """The template windows of each text: ``key``, ``window`` (hash), ``at`` and the ``words`` of its whole template.
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash for every window of ``width`` words (a power of two), joined from those of its halves."""
+    hashes = F.transform(words, lambda x: F.xxhash64(x))
+    for half in (2 ** k for k in range(width.bit_length() - 1)):
+        # The one-element array keeps the hashes so far, which both sides read.
+        hashes = F.element_at(F.transform(F.array(hashes), joined_halves(half)), 1)
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
 
-    Each place has the window of the text as written and that of the text in
-    lower case, which has no names.  Where both are equal there is one row.
-    Hashes of one word are joined to those of two, four and eight words.
+
+def template_windows(texts: DataFrame) -> DataFrame:
+    """The template windows of texts given by their ``plain`` words, one row each: ``window``, a hash, and ``at``.
+
+    Each place has the window of the text as written and, where it differs,
+    that of the text in lower case, marked ``lowered``.
     """
-    own = computed_once(texts.select(F.col(key), F.col("text")), plain=plain_text(F.col("text")))
-    own = computed_once(own, shape=F.split(template(F.col("plain")), " "),
-                        lower=F.split(without_numbers(F.lower("plain")), " ")).where(F.size("shape") >= WINDOW)
-    own = computed_once(own, written_1=F.transform("shape", lambda x: F.xxhash64(x)),
-                        lowered_1=F.transform("lower", lambda x: F.xxhash64(x)))
-    width = 1
-    while width < WINDOW:
-        own = computed_once(own, **{f"{name}_{2 * width}": joined_hashes(f"{name}_{width}", width)
-                                    for name in ("written", "lowered")})
-        width *= 2
-    written, count = F.col(f"written_{WINDOW}"), F.size("shape") - (WINDOW - 1)
-    changed = F.transform(f"lowered_{WINDOW}", lambda x, i: F.nullif(x, F.get(written, i)))
-    return (own.select(key, "shape", "lower", count.alias("count"), F.posexplode(
-                F.concat(F.slice(written, 1, count), F.slice(changed, 1, count))).alias("at", "window"))
+    own = computed_once(texts, numbered=without_numbers(F.col("plain")))
+    own = computed_once(own, written=window_hashes(as_written(F.col("numbered")), WINDOW),
+                        lower=window_hashes(in_lower_case(F.col("numbered")), WINDOW))
+    own = computed_once(own, count=F.size("written"), windows=F.concat(
+        "written", F.zip_with("written", "lower", lambda x, y: F.nullif(y, x))))
+    return (own.select(*texts.columns, "count", F.posexplode("windows").alias("at", "window"))
             .where(F.col("window").isNotNull())
-            .select(key, "window", (F.col("at") % F.col("count")).alias("at"),
-                    F.when(F.col("at") < F.col("count"), F.col("shape")).otherwise(F.col("lower")).alias("words")))
+            .select(*texts.columns, "window", (F.col("at") % F.col("count")).alias("at"), (F.col("at") >= F.col("count")).alias("lowered")))
+
 
+def benchmark_questions(benchmark: DataFrame) -> DataFrame:
+    """Each wording of a question: ``item`` (a hash), ``item_id``, its ``plain`` text, its words and their templates."""
+    own = benchmark.select("item_id", "text").distinct().select("item_id", F.xxhash64("item_id", "text").alias("item"), "text")
+    own = computed_once(own, plain=plain_text(F.col("text")))
+    return own.select("item_id", "item", "plain", F.split(F.lower("plain"), " ").alias("asked"),
+                      as_written(without_numbers(F.col("plain"))).alias("shape"),
+                      in_lower_case(without_numbers(F.col("plain"))).alias("low_shape"))
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+
+def benchmark_windows(questions: DataFrame) -> DataFrame:
     """Template windows of the questions that hold at least four plain words."""
-    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT)))
-    return (template_windows(benchmark, "item_id").where(plain >= PLAIN_WORDS)
-            .select("item_id", "window", F.col("at").alias("item_at")).distinct())
+    words = F.when(F.col("lowered"), F.col("low_shape")).otherwise(F.col("shape"))
+    plain = F.size(F.filter(F.slice(words, F.col("at") + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT)))
+    return (template_windows(questions.select("item", "plain", "shape", "low_shape")).where(plain >= PLAIN_WORDS)
+            .select("item", "window", F.col("at").alias("item_at")).distinct())
+
+
+def small_enough(known: DataFrame) -> DataFrame:
+    """The windows of a benchmark, marked to be sent to every task if they are few."""
+    return F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
 
 
 def fitting_places(places: Column, slots: Column) -> Column:
@@ -101,6 +136,63 @@ def fitting_places(places: Column, slots: Column) -> Column:
     return F.array_except(places, F.flatten(F.transform(best, lambda c: c["lost"])))
 
 
+def template_matches(texts: DataFrame, questions: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts and questions with consistent windows in common: ``matched_words``, ``item_words`` and ``exact``."""
+    owner = ["doc_id", "text_hash"]
+    texts = computed_once(texts.select(*owner, "plain"), words=F.split("plain", " "))
+    hits = (template_windows(texts).join(small_enough(known), "window")
+            .groupBy(*owner, "item", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.collect_set(F.struct("item_at", F.slice("words", F.col("at") + 1, WINDOW).alias("words"))).alias("hits")))
+    found = (hits.select(*owner, "item", F.array_distinct("hits.item_at").alias("places"), F.array_distinct(F.flatten(F.transform(
+                 "hits", lambda h: F.transform(h["words"], lambda x, k: F.struct((h["item_at"] + k).alias("i"), F.lower(x).alias("now")))))).alias("filled"))
+             .join(questions.select("item", "item_id", "asked", "shape"), "item"))
+    found = computed_once(found, slots=F.filter(F.transform("filled", lambda s: F.struct(
+        s["i"].alias("i"), F.get(F.col("asked"), s["i"]).alias("was"), s["now"].alias("now"))), lambda s: (
+        F.get(F.col("shape"), s["i"]).isin(NUMBER, NAME, UNIT) | (s["was"] != s["now"]))))
+    found = computed_once(found, fitting=fitting_places(F.col("places"), F.col("slots"))).where(F.size("fitting") > 0)
+    found = computed_once(found, covered=F.array_distinct(F.flatten(F.transform(
+        "fitting", lambda p: F.sequence(p, p + WINDOW - 1)))), least=MIN_COVERAGE * F.size("asked"))
+    unchanged = ~F.exists("slots", lambda s: s["was"] != s["now"]) & (F.size("covered") >= F.col("least"))
+    return (found.withColumn("unchanged", unchanged).groupBy(*owner, "item_id", "item")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("matched_words"),
+                 F.max(F.size("asked")).alias("item_words"), F.max("least").alias("least"), F.max("unchanged").alias("exact"))
+            .where("matched_words >= least").select(*owner, "item_id", "matched_words", "item_words", "exact"))
+
+
+def verbatim_matches(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Texts that hold all words of a question in a row; letter case and punctuation do not matter.
+
+    A question of four words or more is known by windows of four words side by
+    side, the last one at its end.
+    """
+    owner, size = ["doc_id", "text_hash"], F.size("asked")
+    places = F.array_union(F.sequence(F.lit(0), size - SHORT, F.lit(SHORT)), F.array(size - SHORT))
+    asked = computed_once(questions.where(size >= SHORT), hashes=window_hashes(F.col("asked"), SHORT))
+    known = (asked.select("item", "item_id", size.alias("item_words"), F.size(places).alias("parts"), "hashes", F.explode(places).alias("item_at"))
+             .select("item", "item_id", "item_words", "parts", "item_at", F.get(F.col("hashes"), F.col("item_at")).alias("window")))
+    windows = texts.select(*owner, F.posexplode(window_hashes(F.split(F.lower("plain"), " "), SHORT)).alias("at", "window"))
+    return (windows.join(small_enough(known), "window")
+            .groupBy(*owner, "item_id", "item", "item_words", "parts", F.col("at") - F.col("item_at"))
+            .agg(F.count_distinct("item_at").alias("found")).where("found = parts")
+            .select(*owner, "item_id", F.col("item_words").alias("matched_words"), "item_words", F.lit(True).alias("exact")).distinct())
+
+
+def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Texts that hold a benchmark question; a text is known by its id and ``text_hash``."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    questions = benchmark_questions(benchmark).checkpoint()
+    known = benchmark_windows(questions).checkpoint()
+    texts = computed_once(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text"), plain=plain_text(F.col("text")))
+    texts = texts.drop("text")
+    found = template_matches(texts, questions, known)
+    others = questions.join(known, "item", "left_anti").where(F.size("asked") >= SHORT)
+    return found.union(verbatim_matches(texts, others)) if others.limit(1).count() else found
+
+
+def text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, one row per document and question.
 
@@ -110,50 +202,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in one case.  On one alignment of document and question each value of the
     question stands for one value in the document; windows with another value
     there do not count.  The others must cover half of the question's words.
-    ``exact`` says that no slot was changed; letter case does not matter.
+    ``exact`` says that they do so without a changed slot on one alignment;
+    letter case does not matter.
 
-    Every window of every text takes part.  NULL or empty texts match nothing,
-    nor do questions of fewer than eight words.  Questions with the same id
-    count as one question with several wordings.
+    Questions without such a window, because they have four to seven words or
+    hardly any plain ones, are found where all their words stand in a row.
+    Shorter ones occur by chance and match nothing.
+
+    Every window of every text takes part.  NULL or empty texts match nothing.
+    Questions with the same id count as one question with several wordings, and
+    documents with the same id as one document; those without an id share one
+    row for each question.
     """
-    benchmark = benchmark.select("item_id", "text").distinct()
-    ensure_checkpoint_dir(docs.sparkSession)
-    known = benchmark_windows(benchmark).checkpoint()
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
-    hits = (template_windows(docs.select("doc_id", "text"), "doc_id").join(known, "window")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("places")))
-    questions = benchmark.select(F.col("item_id").alias("own_item"), F.split(plain_text(F.col("text")), " ").alias("asked"),
-                                 F.split(template(plain_text(F.col("text"))), " ").alias("shape"))
-    texts = docs.select(F.col("doc_id").alias("own_doc"), F.col("text").alias("doc_text"))
-    found = (hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "places")).alias("hits"))
-             .join(texts, same(F.col("doc_id"), F.col("own_doc"))))
-    found = (computed_once(found, words=F.split(plain_text(F.col("doc_text")), " "))
-             .select("doc_id", "words", F.explode("hits").alias("hit"))
-             .select("doc_id", "hit.*", F.transform(
-                 F.array_distinct(F.flatten(F.transform("hit.places", lambda p: F.sequence(p, p + WINDOW - 1)))),
-                 lambda i: F.struct(i.alias("i"), F.get(F.col("words"), i + F.col("hit.shift")).alias("word")))
-                     .alias("pairs"))
-             .join(questions, same(F.col("item_id"), F.col("own_item"))))
-    found = computed_once(found, filled=F.transform("pairs", lambda p: F.struct(
-        p["i"].alias("i"), F.lower(F.get(F.col("asked"), p["i"])).alias("was"), F.lower(p["word"]).alias("now"))))
-    found = computed_once(found, slots=F.filter("filled", lambda s: (
-        F.get(F.col("shape"), s["i"]).isin(NUMBER, NAME, UNIT) | (s["was"] != s["now"]))))
-    found = computed_once(found, fitting=fitting_places(F.col("places"), F.col("slots")))
-    return (found.where(F.size("fitting") > 0)
-            .select("doc_id", "item_id", F.flatten(F.transform("fitting", lambda p: F.sequence(p, p + WINDOW - 1))).alias("covered"),
-                    F.size("asked").alias("item_words"), (~F.exists("slots", lambda s: s["was"] != s["now"])).alias("exact"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long").alias("matched_words"),
-                 F.max("item_words").cast("long").alias("item_words"), F.min("exact").alias("exact"))
-            .where(F.col("matched_words") >= MIN_COVERAGE * F.col("item_words")))
+    return (matches(docs, benchmark).groupBy("doc_id", "item_id")
+            .agg(F.max("matched_words").cast("long").alias("matched_words"), F.max("item_words").cast("long").alias("item_words"),
+                 F.max("exact").alias("exact")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark question."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("found__")).distinct()
-    return docs.join(found, same(docs["doc_id"], F.col("found__")), "left_anti")
+    """The documents that hold no benchmark question; each row is judged by its own text."""
+    found = matches(docs, benchmark).select(F.col("doc_id").alias("id__"), F.col("text_hash").alias("hash__")).distinct()
+    return docs.join(found, same(docs["doc_id"], F.col("id__")) & (text_hash(docs["text"]) == F.col("hash__")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
