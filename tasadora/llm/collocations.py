@@ -7,11 +7,12 @@ multikey quicksort, whose equal parts are the occurrences of a phrase.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +41,6 @@ MAX_SPLIT = 300_000
 #: Upper-case letters become lower-case; marks and line breaks that end a piece become line feeds.
 PIECE_BYTES = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
-ENTRY = np.dtype([("words", np.uint64, DEPTH), ("n", np.uint32)])
-
 
 def pieces(text: str | None) -> Iterator[tuple[list[bytes], int]]:
     """The words between two marks, and how many of them start a suffix here.
@@ -131,6 +130,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "key", "word").agg(F.sum("n").alias("n")))
 
 
+def packed(words: np.ndarray, n: np.ndarray) -> bytes:
+    """Suffixes and their numbers, word by word: words in order repeat themselves, which compresses well."""
+    return zstandard.compress(words.T.tobytes() + n.tobytes(), 1)
+
+
+def unpacked(parts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and numbers of several packed groups."""
+    words, n = [np.zeros((DEPTH, 0), np.uint64)], [np.zeros(0, np.uint32)]
+    for data in map(zstandard.decompress, parts):
+        size = len(data) // (8 * DEPTH + 4)
+        words.append(np.frombuffer(data, np.uint64, DEPTH * size).reshape(DEPTH, size))
+        n.append(np.frombuffer(data, np.uint32, size, 8 * DEPTH * size))
+    return np.concatenate(words, axis=1).T, np.concatenate(n)
+
+
 def grouped_suffixes(texts: DataFrame, groups: int, split: np.ndarray) -> DataFrame:
     """All suffixes packed by ``route``, a group of leading words; equal ones of a block are one entry with their number.
 
@@ -149,16 +163,14 @@ def grouped_suffixes(texts: DataFrame, groups: int, split: np.ndarray) -> DataFr
                 ends = rest[on]
                 ends[:, depth:] = 0
                 ends, total = counted(ends, n[on])
-                entries = np.empty(len(rest) - int(on.sum()) + len(ends), ENTRY)
-                entries["words"] = np.concatenate([rest[~on], ends])
-                entries["n"] = np.concatenate([n[~on], total])
-                group = np.concatenate([lead[~on], mixed(ends[:, :depth])]) % np.uint64(groups)
-                order = np.argsort(group, kind="stable")
-                group, entries = group[order].astype(np.int64), entries[order]
-                cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+                entries, n_entries = np.concatenate([rest[~on], ends]), np.concatenate([n[~on], total])
+                group = (mixed(entries[:, :depth]) % np.uint64(groups)).astype(np.int64)
+                order = np.lexsort((entries[:, 1], entries[:, 0], group))
+                group, entries, n_entries = group[order], entries[order], n_entries[order]
+                cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist()
                 if len(entries):
                     yield pd.DataFrame({"route": group[cuts[:-1]] * DEPTH + depth - 1,
-                                        "suffixes": [entries[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]})
+                                        "suffixes": [packed(entries[a:b], n_entries[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]})
                 rest, n = rest[on], n[on]
 
     return texts.mapInPandas(route, "route long, suffixes binary")
@@ -224,9 +236,9 @@ def phrase_counts(texts: DataFrame, vocabulary: DataFrame, least: int) -> DataFr
     split = np.array([row.key for row in common], np.int64).view(np.uint64)
 
     def sort(route: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        entries = np.frombuffer(b"".join(frame["suffixes"]), ENTRY)
-        phrases, counts = frequent_phrases(entries["words"], entries["n"], int(route[0]) % DEPTH + 1, least)
-        return pd.DataFrame({"words": [x.view(np.int64) for x in phrases], "n": np.array(counts, np.int64)})
+        phrases, counts = frequent_phrases(*unpacked(frame["suffixes"]), int(route[0]) % DEPTH + 1, least)
+        return pd.DataFrame({"words": pd.Series([x.astype(np.int64).tolist() for x in phrases], dtype=object),
+                             "n": np.array(counts, np.int64)})
 
     return grouped_suffixes(texts, groups, split).groupBy("route").applyInPandas(sort, "words array<long>, n long")
 

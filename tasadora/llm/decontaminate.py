@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,37 +59,32 @@ def in_lower_case(numbered: Column) -> Column:
     return F.split(without_units(F.lower(numbered)), " ")
 
 
-def joined_halves(half: int) -> Callable[[Column], Column]:
-    """Joins each hash to the one ``half`` places on."""
-    def join(hashes: Column) -> Column:
-        return F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - half, F.lit(0))),
-                          F.slice(hashes, half + 1, F.size(hashes)), lambda x, y: F.xxhash64(x, y))
-    return join
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda x: F.xxhash64(x))
+
 
+def windows_at(texts: DataFrame, hashes: str, width: int) -> DataFrame:
+    """One row for each place ``i`` of the word hashes, with ``window``, the hash of the ``width`` words there.
 
-def window_hashes(words: Column, width: int) -> Column:
-    """A hash for every window of ``width`` words (a power of two), joined from those of its halves."""
-    hashes = F.transform(words, lambda x: F.xxhash64(x))
-    for half in (2 ** k for k in range(width.bit_length() - 1)):
-        # The one-element array keeps the hashes so far, which both sides read.
-        hashes = F.element_at(F.transform(F.array(hashes), joined_halves(half)), 1)
-    return F.slice(hashes, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    Windows that reach beyond the last word are left out.
+    """
+    last = F.size(hashes) - width
+    return (texts.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("i"))
+            .withColumn("window", F.xxhash64(*[F.get(F.col(hashes), F.col("i") + k) for k in range(width)])))
 
 
 def template_windows(texts: DataFrame) -> DataFrame:
     """The template windows of texts given by their ``plain`` words, one row each: ``window``, a hash, and ``at``.
 
-    Each place has the window of the text as written and, where it differs,
-    that of the text in lower case, marked ``lowered``.
+    Each place has the window of the text as written and that of the text in
+    lower case, marked ``lowered``.  The hashes of both follow each other in
+    one array; windows that reach from one into the other are left out.
     """
     own = computed_once(texts, numbered=without_numbers(F.col("plain")))
-    own = computed_once(own, written=window_hashes(as_written(F.col("numbered")), WINDOW),
-                        lower=window_hashes(in_lower_case(F.col("numbered")), WINDOW))
-    own = computed_once(own, count=F.size("written"), windows=F.concat(
-        "written", F.zip_with("written", "lower", lambda x, y: F.nullif(y, x))))
-    return (own.select(*texts.columns, "count", F.posexplode("windows").alias("at", "window"))
-            .where(F.col("window").isNotNull())
-            .select(*texts.columns, "window", (F.col("at") % F.col("count")).alias("at"), (F.col("at") >= F.col("count")).alias("lowered")))
+    own = computed_once(own, hashes=F.concat(word_hashes(as_written(F.col("numbered"))), word_hashes(in_lower_case(F.col("numbered")))))
+    count = (F.size("hashes") / 2).cast("int")
+    return (windows_at(own, "hashes", WINDOW).where(F.col("i") % count <= count - WINDOW)
+            .select(*texts.columns, "window", (F.col("i") % count).alias("at"), (F.col("i") >= count).alias("lowered")))
 
 
 def benchmark_questions(benchmark: DataFrame) -> DataFrame:
@@ -167,10 +160,11 @@ def verbatim_matches(texts: DataFrame, questions: DataFrame) -> DataFrame:
     """
     owner, size = ["doc_id", "text_hash"], F.size("asked")
     places = F.array_union(F.sequence(F.lit(0), size - SHORT, F.lit(SHORT)), F.array(size - SHORT))
-    asked = computed_once(questions.where(size >= SHORT), hashes=window_hashes(F.col("asked"), SHORT))
-    known = (asked.select("item", "item_id", size.alias("item_words"), F.size(places).alias("parts"), "hashes", F.explode(places).alias("item_at"))
-             .select("item", "item_id", "item_words", "parts", "item_at", F.get(F.col("hashes"), F.col("item_at")).alias("window")))
-    windows = texts.select(*owner, F.posexplode(window_hashes(F.split(F.lower("plain"), " "), SHORT)).alias("at", "window"))
+    asked = computed_once(questions.where(size >= SHORT), hashes=word_hashes(F.col("asked")))
+    known = (windows_at(asked, "hashes", SHORT).where(F.array_contains(places, F.col("i")))
+             .select("item", "item_id", size.alias("item_words"), F.size(places).alias("parts"), F.col("i").alias("item_at"), "window"))
+    windows = (windows_at(computed_once(texts, hashes=word_hashes(F.split(F.lower("plain"), " "))), "hashes", SHORT)
+               .select(*owner, F.col("i").alias("at"), "window"))
     return (windows.join(small_enough(known), "window")
             .groupBy(*owner, "item_id", "item", "item_words", "parts", F.col("at") - F.col("item_at"))
             .agg(F.count_distinct("item_at").alias("found")).where("found = parts")

@@ -52,6 +52,12 @@ def test_phrases_match_plain_python(spark, monkeypatch, limits):
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
 
+def test_texts_without_frequent_phrases(spark):
+    """Most groups of suffixes then yield nothing."""
+    docs = spark.createDataFrame([(" ".join(f"w{k}x{j}" for j in range(90)), "en") for k in range(50)], "text string, lang string")
+    assert collocations.collocations(docs).count() == 0
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
