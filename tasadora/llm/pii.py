@@ -56,7 +56,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def fits(value: str, kind: int) -> bool:
     """The check of an ip, card or international phone number."""
     if kind == 1:
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in value.split("."))
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in value.split(".")))
     digits = "".join(filter(str.isdigit, value))
     return 12 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
 

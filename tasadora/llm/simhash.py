@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..operators.shipping import ship_package
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .columns import same
@@ -43,13 +44,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint of the whole text, for every row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, extra: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``extra`` columns and ``fp``, the fingerprint of the whole text, for every row."""
+    ship_package(docs.sparkSession)
+
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(x, shingle_words) for x in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", *extra, simhash("text").alias("fp"))
 
 
 def within(differences: np.ndarray, radius: int) -> np.ndarray:
@@ -157,6 +160,14 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE, part: int =
             .mapInPandas(compare, "a long, b long"))
 
 
+def linked_fingerprints(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
+    """Every distinct fingerprint ``fp`` with its ``component``, the smallest fingerprint its links reach."""
+    components = connected_components(fingerprint_links(prints, radius), "a", "b")
+    known = prints.select("fp").distinct()
+    return (known.join(components, known["fp"] == components["node"], "left")
+            .select("fp", F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           radius: int = MAX_DISTANCE) -> DataFrame:
     """Every row's fingerprint and the smallest ``doc_id`` its links reach.
@@ -167,10 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
-    components = connected_components(fingerprint_links(prints, radius), "a", "b")
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    placed = (first.join(components, first["fp"] == components["node"], "left")
-              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
+    placed = linked_fingerprints(prints, radius).join(first, "fp")
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = placed.join(smallest, "component").select("fp", "component_id")
     return (prints.join(by_print, "fp")
@@ -178,14 +187,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest ``doc_id``.
+    """One row of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Rows that share an id are the same document: one of them stays.
+    Groups are made of texts, not of ids: rows without an id or with a shared
+    one stay unless their text is a near-duplicate.  Among equal ids the text
+    with the smallest hash stays, and of repeated rows one; a row without an id
+    stays only in a group without any.
     """
-    groups = near_duplicate_groups(docs)
-    gone = (groups.groupBy(F.col("doc_id").alias("gone__")).agg(F.min("component_id").alias("component_id"))
-            .where(~same(F.col("gone__"), F.col("component_id"))))
-    return docs.join(gone, same(docs["doc_id"], F.col("gone__")), "left_anti").dropDuplicates(["doc_id"])
+    ensure_checkpoint_dir(docs.sparkSession)
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    owner = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    prints = fingerprints(docs.select("doc_id", "text", text_hash.alias("text_hash")), extra=["text_hash"]).checkpoint()
+    kept = (prints.groupBy("fp").agg(F.min(owner).alias("first")).join(linked_fingerprints(prints), "fp")
+            .groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("id__"), F.col("first.text_hash").alias("hash__")))
+    return (docs.withColumn("own_hash__", text_hash)
+            .join(kept, same(docs["doc_id"], F.col("id__")) & (F.col("own_hash__") == F.col("hash__")), "left_semi")
+            .dropDuplicates(["doc_id", "own_hash__"]).drop("own_hash__"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
