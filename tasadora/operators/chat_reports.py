@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.clock import utc_wall_clock, valid_seconds
 from ..session import ensure_checkpoint_dir
 from .messages import bind_request_args, extract_messages, messages_to_requests
 from .search import count_matches, search_top_n
@@ -20,7 +21,7 @@ def request_funnel(updates: DataFrame, listings: DataFrame, history: DataFrame,
     of the message, however late it arrived.
     """
     ensure_checkpoint_dir(updates.sparkSession)
-    texts = extract_messages(updates).where(F.col("date").isNotNull()).checkpoint()
+    texts = extract_messages(updates).where(valid_seconds(F.col("date")).isNotNull()).checkpoint()
     requests = messages_to_requests(texts)
     valid = bind_request_args(requests).where(F.col("status") == "ok").drop("status").checkpoint()
     searches = valid.where(F.col("command") == "buscar")
@@ -29,7 +30,7 @@ def request_funnel(updates: DataFrame, listings: DataFrame, history: DataFrame,
     valued = (batch_valuation(valid.where(F.col("command") == "tasar"), history, rate)
               .where(F.col("status").isin("ok", "none")).select("request_id", (F.col("status") == "ok").alias("found")))
     answered = searched.union(valued).select("request_id", F.lit(True).alias("answered"), "found")
-    day = F.date_trunc("day", F.timestamp_seconds("date")).cast("timestamp_ntz")
+    day = utc_wall_clock(F.col("date") - F.pmod("date", F.lit(86400)))
     return (texts.select("request_id", "chat_id", day.alias("window_start"))
             .join(requests.select("request_id", "command"), "request_id")
             .join(valid.select("request_id", F.lit(True).alias("valid")), "request_id", "left")

@@ -7,6 +7,8 @@ Layout of a history store folder:
   (after a crash between the write and the log entry, or on a rerun)
   replaces its rows instead of adding them twice.
 * ``load_log/`` append-only (url, logged_at) entries of loaded files.
+* ``waiting/batch_id=<id>/`` files that a stream read before the manifest named
+  them (file_name, path); one that is logged by now waits no longer.
 
 The history table is the stored history plus every ``load_file`` partition;
 the load log is the stored log plus the store's own entries.
@@ -42,6 +44,7 @@ class HistoryStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.history_path = f"{self.root}/history"
         self.log_path = f"{self.root}/load_log"
+        self.waiting_path = f"{self.root}/waiting"
 
     def appended(self) -> DataFrame:
         if not _exists(self.spark, self.history_path):
@@ -54,6 +57,16 @@ class HistoryStore:
             return self.spark.createDataFrame([], "url string, logged_at timestamp_ntz")
         return self.spark.read.parquet(self.log_path)
 
+    def waiting(self) -> DataFrame:
+        """Files that landed before their manifest row; includes those loaded since."""
+        if not _exists(self.spark, self.waiting_path):
+            return self.spark.createDataFrame([], "file_name string, path string")
+        return self.spark.read.schema("file_name string, path string").parquet(self.waiting_path)
+
+    def add_waiting(self, files: DataFrame, batch_id: int) -> None:
+        """Store the files of a batch that are not in the manifest, replacing an earlier attempt of the batch."""
+        files.select("file_name", "path").write.mode("overwrite").parquet(f"{self.waiting_path}/batch_id={batch_id}")
+
     def history(self, stored: DataFrame) -> DataFrame:
         """The stored history rows plus every appended file's rows."""
         return stored.select(*HISTORY_COLUMNS).unionByName(
@@ -64,7 +77,8 @@ class HistoryStore:
 
     def write_files(self, rows: DataFrame) -> None:
         """Write cleaned rows, replacing the partitions of the files they come from."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of a file meet in few tasks, so each file's partition gets few files; a large one is still split.
+        (rows.hint("rebalance", "load_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_file").parquet(self.history_path))
 
     def append_log(self, urls: DataFrame, stored_log: DataFrame) -> DataFrame:

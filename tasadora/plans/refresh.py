@@ -1,20 +1,21 @@
-"""Listings refresh: stored portal pages to a new live snapshot, one partition per portal run.
+"""Listings refresh: stored portal pages to a new live snapshot, one part per operation and portal.
 
 Layout of a listings store folder:
 
-* ``listings/operation=<op>/page=<portal>/`` the live snapshot.  A refresh
-  overwrites only the (operation, portal) partitions for which it extracted
-  rows (dynamic partition overwrite); a portal that yielded nothing keeps its
+* ``listings/run=<id>/operation=<op>/page=<portal>/`` the rows one job wrote.
+  Folders are never changed.  A refresh writes those of the (operation, portal)
+  pairs for which it extracted rows.
+* ``versions/`` which folders make up the live snapshot.  A refresh publishes
+  all its parts at once, at its end; a pair that yielded nothing keeps its
   previous rows.
 * ``listing_rejects/`` rows the table cannot accept, with a reason.
 * ``page_rejects/`` pages that yielded no listings, with a reason.
-
-Parquet partition overwrite is not atomic for concurrent readers; readers
-that need snapshot isolation should read after the job ends.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +24,40 @@ from pyspark import StorageLevel
 from ..operators.listings import dedup_by_url, extracted_listings, parse_all, quarantine_pages
 from ..schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from ..session import ensure_checkpoint_dir
-from .history_load import _exists
+from ..sources.versions import Versions
 
 
 class ListingsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.listings_path = f"{self.root}/listings"
+        self.versions = Versions(spark, f"{self.root}/versions")
         self.rejects_path = f"{self.root}/listing_rejects"
         self.page_rejects_path = f"{self.root}/page_rejects"
 
     def seed(self, stored: DataFrame) -> None:
         """Start the store from a stored snapshot, once."""
-        if not _exists(self.spark, self.listings_path):
-            (stored.select(*LISTING_COLUMNS).write.mode("errorifexists")
-             .partitionBy("operation", "page").parquet(self.listings_path))
+        if not self.versions.latest():
+            self.versions.publish(self.write_parts(stored))
 
     def table(self) -> DataFrame:
-        return (self.spark.read.schema(LISTING_SCHEMA).parquet(self.listings_path)
+        """The live snapshot as it is now; later refreshes do not change it."""
+        folders = sorted(self.versions.parts().values())
+        if not folders:
+            return self.spark.createDataFrame([], LISTING_SCHEMA).select(*LISTING_COLUMNS)
+        return (self.spark.read.schema(LISTING_SCHEMA).option("basePath", self.listings_path).parquet(*folders)
                 .select(*LISTING_COLUMNS))
 
-    def partition_path(self, operation: str, portal: int) -> str:
-        return f"{self.listings_path}/operation={operation}/page={portal}"
+    def write_parts(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows in a folder of this run; returns the parts they make up, ready to be published."""
+        run = f"{self.listings_path}/run={uuid.uuid4().hex}"
+        rows.select(*LISTING_COLUMNS).write.partitionBy("operation", "page").parquet(run)
+        written = self.spark.read.schema(LISTING_SCHEMA).parquet(run).select("operation", "page").distinct().collect()
+        return {part_name(r.operation, r.page): f"{run}/operation={r.operation}/page={r.page}" for r in written}
+
+
+def part_name(operation: str, portal: int) -> str:
+    return f"{operation}/{portal}"
 
 
 def reject_reason() -> Column:
@@ -56,7 +69,7 @@ def reject_reason() -> Column:
 
 
 def write_listings(store: ListingsStore, rows: DataFrame) -> DataFrame:
-    """Write acceptable rows partitioned by operation and portal; rejected rows go aside.
+    """Replace the parts of the snapshot for which there are acceptable rows; rejected rows go aside.
 
     Returns the rows written.  The input is checkpointed once so the
     extraction behind it runs once for both outputs.
@@ -64,27 +77,27 @@ def write_listings(store: ListingsStore, rows: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(store.spark)
     checked = rows.select(*LISTING_COLUMNS, reject_reason().alias("reason")).checkpoint()
     good = checked.where(F.col("reason").isNull()).select(*LISTING_COLUMNS)
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("operation", "page").parquet(store.listings_path))
+    parts = store.write_parts(good)
     (checked.where(F.col("reason").isNotNull())
      .withColumn("rejected_at", F.localtimestamp())
      .write.mode("append").parquet(store.rejects_path))
+    store.versions.publish(parts)
     return good
 
 
 def replace_source_snapshot(store: ListingsStore, new_rows: DataFrame, operation: str,
                             portal: int, allow_empty: bool = False) -> DataFrame:
-    """Replace one (operation, portal) partition with new rows; other partitions stay.
+    """Replace the rows of one operation and portal; all others stay.
 
-    With no new rows the stored partition stays, unless ``allow_empty``
-    empties it.  Returns the listings table afterwards.
+    With no new rows the stored ones stay, unless ``allow_empty`` drops them.  Returns the listings table afterwards.
     """
     rows = new_rows.where((F.col("operation") == operation) & (F.col("page") == portal))
     ensure_checkpoint_dir(store.spark)
     rows = rows.select(*LISTING_COLUMNS).checkpoint()
-    if rows.limit(1).count() > 0 or allow_empty:
-        (rows.drop("operation", "page").write.mode("overwrite")
-         .parquet(store.partition_path(operation, portal)))
+    if not rows.isEmpty():
+        store.versions.publish(store.write_parts(rows))
+    elif allow_empty:
+        store.versions.publish({part_name(operation, portal): None})
     return store.table()
 
 

@@ -7,13 +7,14 @@ state of a file is its manifest flag or its presence in the log.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.staged import computed_once
 from ..schemas import RAW_USED_COLUMNS
+from ..session import ensure_checkpoint_dir
+from .split_csv import block_quotes, csv_records, text_lines
 
 
 def scan_manifest(manifest: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -43,56 +44,47 @@ def raw_rows_of(raw: DataFrame, files: DataFrame) -> DataFrame:
 ALL_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in RAW_USED_COLUMNS])
 
 
-def csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """Header line of each CSV file, read by Spark: path -> column names."""
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_block_start").alias("start"), "value",
-                     F.monotonically_increasing_id().alias("n"))
-             .where(F.col("start") == 0)
-             .groupBy("path").agg(F.min_by("value", "n").alias("header")))
-    out = {}
-    for row in lines.collect():
-        out[row.path] = [c.strip().strip('"') for c in row.header.split(",")]
-    return out
+CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
+
 
+def used_fields(record: Column, header: str) -> Column:
+    """The used columns of a CSV record, found by the names in ``header``; missing ones are NULL."""
+    names = [name.strip().strip('"') for name in header.split(",")]
+    row = F.from_csv(record, ", ".join(f"`{name}` string" for name in names), CSV_OPTIONS)
+    return F.struct(*[(row[name] if name in names else F.lit(None).cast("string")).alias(name) for name in RAW_USED_COLUMNS])
 
-def read_listing_csv(spark: SparkSession, paths: list[str], multiline: bool = True,
-                     name_from_folder: bool = False) -> DataFrame:
+
+def read_listing_csv(spark: SparkSession, paths: list[str], name_from_folder: bool = False) -> DataFrame:
     """Raw history rows of CSV files, every column as text, columns bound by name.
 
-    Files may order their columns differently, and a multi-file CSV scan binds
-    columns by position, so files are grouped by header and each group is read
-    with its own all-text schema, then the groups are united by name.  Only
-    the header of each file reaches the driver.  ``multiline`` keeps quoted
-    newlines inside a record; a file is then read by one task.  ``file_name``
-    is the file's own name, or with ``name_from_folder`` the value of the
-    ``file_name=<name>`` folder holding it.
+    Files may order their columns differently, and values may hold line breaks
+    inside quotes.  Large files are still read by many tasks, as the quotes
+    before each block are counted first.  A file with an odd number of quotes
+    is not well formed; one task reads it from the start.  Only the different
+    header lines and the paths of such files reach the driver.
+
+    ``file_name`` is the file's own name, or with ``name_from_folder`` the
+    value of the ``file_name=<name>`` folder holding it.
     """
     if not paths:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("file_name", T.StringType())] + ALL_TEXT.fields))
-    by_header: dict[tuple, list[str]] = defaultdict(list)
-    for path, header in csv_headers(spark, paths).items():
-        by_header[tuple(header)].append(path)
-    parts = []
-    for header, group in by_header.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        df = (spark.read.schema(schema)
-              .option("header", True).option("multiLine", multiline).option("escape", '"')
-              .option("enforceSchema", True).csv(group))
-        cols = [F.col(c) if c in header else F.lit(None).cast("string").alias(c)
-                for c in RAW_USED_COLUMNS]
-        if name_from_folder:
-            name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"),
-                                                 r"file_name=([^/]+)/[^/]*$", 1))
-        else:
-            name = F.col("_metadata.file_name")
-        parts.append(df.select(name.alias("file_name"), *cols))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    ensure_checkpoint_dir(spark)
+    lines = text_lines(spark, paths)
+    blocks = block_quotes(lines).checkpoint()
+    name = F.url_decode(F.regexp_extract("path", r"file_name=([^/]+)/[^/]*$", 1)) if name_from_folder \
+        else F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    files = blocks.where("block = 0").select("path", name.alias("file_name"), "header", "odd")
+    records = csv_records(lines, blocks).join(files.where("NOT odd"), "path")
+    layouts = [row.header for row in files.select("header").distinct().collect()]
+    fields = F.coalesce(*[F.when(F.col("header") == header, used_fields(F.col("record"), header)) for header in layouts],
+                        F.lit(None)) if layouts else F.lit(None)
+    rows = computed_once(records, row=fields).select("file_name", *[f"row.{name}" for name in RAW_USED_COLUMNS])
+    for file in files.where("odd").collect():
+        whole = spark.read.schema(", ".join(f"`{name.strip().strip(chr(34))}` string" for name in file.header.split(","))) \
+            .options(header=True, enforceSchema=True, **CSV_OPTIONS).csv(file.path)
+        rows = rows.unionByName(whole.withColumn("file_name", F.lit(file.file_name)), allowMissingColumns=True)
+    return rows.select("file_name", *RAW_USED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the tests.

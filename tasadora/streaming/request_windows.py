@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.clock import utc_wall_clock, valid_seconds
 from ..functions.json_text import is_json
 from ..operators.messages import command_of
 from ..schemas import CHAT_UPDATE
@@ -22,18 +23,12 @@ UPDATES_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 COUNTS_SCHEMA = "window_start timestamp_ntz, command string, requests bigint, batch_id int"
 
 
-def utc_wall_clock(seconds: F.Column) -> F.Column:
-    """Epoch seconds as a UTC wall-clock timestamp without zone, whatever the session zone."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=seconds.cast("decimal(18,6)"))
-
-
 def request_events(updates: DataFrame) -> DataFrame:
-    """Messages with a chat id and text, their event time and command (no aggregation)."""
+    """Messages with a chat id, text and possible date, their event time and command (no aggregation)."""
     msg = F.from_json("body", CHAT_UPDATE)["message"]
     return (updates.where(is_json(F.col("body")))
             .select("request_id", msg["chat"]["id"].alias("chat_id"), msg["text"].alias("text"),
-                    msg["date"].alias("date"))
+                    valid_seconds(msg["date"]).alias("date"))
             .where(F.col("chat_id").isNotNull() & F.col("text").isNotNull()
                    & F.col("date").isNotNull())
             .select("request_id", F.timestamp_seconds(F.col("date")).alias("event_time"),

@@ -25,7 +25,7 @@ def test_funnel_counts_each_request_once(spark):
         (1, "x", 10, "hola"), (2, "x", 20, "/ayuda"), (3, "x", 30, "/buscar ambientes=2"),
         (4, "x", 40, "/buscar operacion=venta, ubicacion=Norte"), (4, "x", 40, "/buscar operacion=venta, ubicacion=Norte"),
         (5, "x", 50, "/buscar operacion=venta, ubicacion=Sur"), (6, "x", 60, "/tasar ubicacion=Norte"),
-        (7, "x", DAY, "/tasar ubicacion=Sur"), (8, "y", None, "hola")])
+        (7, "x", DAY, "/tasar ubicacion=Sur"), (8, "y", None, "hola"), (9, "y", 10**17, "hola"), (10, "y", -10**18, "hola")])
     history = spark.createDataFrame([(datetime.date(2020, 1, 1), "Norte", 3, 2, 50.0, 1, 60.0, 900, "ARS",
                                       "Casa", "Venta")], HISTORY_SCHEMA)
     got = {(r.chat_id, r.window_start.day): tuple(r)[2:] for r in
@@ -33,6 +33,18 @@ def test_funnel_counts_each_request_once(spark):
     assert got == {("x", 1): (6, 5, 3, 3, 2), ("x", 2): (1, 1, 1, 1, 0)}
 
 
+def test_days_are_those_of_utc(spark):
+    """In a session that runs three hours behind, a message at one o'clock stays on its day."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+    try:
+        days = request_funnel(updates(spark, [(1, "x", 3 * DAY + 3600, "hola")]), frame(spark, []),
+                              spark.createDataFrame([], HISTORY_SCHEMA), F.lit(1.0)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.window_start for r in days] == [datetime.datetime(1970, 1, 4)]
+
+
 def test_alerts_follow_the_latest_search(spark):
     before = frame(spark, [{"url": "old", "operation": "SALE", "price": 5}])
     after = frame(spark, [{"url": "old", "operation": "SALE", "price": 6}]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tasadora.functions.json_text import is_json
 from tasadora.functions.numbers import decimal_to_float, decimal_to_int
 from tasadora.functions.text_rules import bedrooms_from_rooms
-from tasadora.operators import argenprop, fx, history, meli, messages, valuation, zonaprop
+from tasadora.operators import argenprop, frontier, fx, history, meli, messages, valuation, zonaprop
 from tasadora.operators.components import connected_components
 from tasadora.operators.listings import listing_address_groups
 from tasadora.plans.history_load import HistoryStore, load_pending_files
@@ -118,6 +118,32 @@ def test_updates_with_repeated_keys_are_read(spark):
     assert [r[0] for r in checks.collect()] == [False, False, False, True]
 
 
+def broken(text):
+    """Texts that a lenient parser would take for the given JSON."""
+    return [text + "] junk", text + "} junk", text + " 1", text.replace('"', "'"), text[:-1], text.replace(":1", ":NaN")]
+
+
+def test_invalid_json_is_refused_everywhere(spark):
+    """Made-up replies with a fault each; only the sound one, stored first, gives rows."""
+    quote, chat = '{"x":1,"blue":{"value_sell":5}}', '{"x":1,"message":{"chat":{"id":7},"text":"hola","date":5}}'
+    item = '[{"x":1,"code":200,"body":{"permalink":"https://m.test/1","price":5,"currency_id":"ARS","attributes":[]}}]'
+    found = '{"x":1,"paging":{"total":70},"results":[{"id":"M1"}]}'
+    when = F.lit("2024-01-01").cast("timestamp_ntz")
+
+    def table(good, columns="request_id long, body string"):
+        return spark.createDataFrame(list(enumerate([good, *broken(good)])), columns)
+
+    quotes = table(quote).withColumn("fetched_at", when + F.make_dt_interval(days=F.col("request_id").cast("int")))
+    assert fx.extract_fx_rate(quotes).first().rate == 5 and fx.extract_fx_rate(quotes.where("request_id > 0")).count() in (0, 1)
+    assert fx.extract_fx_rate(quotes.where("request_id > 0")).where("rate IS NOT NULL").count() == 0
+    assert [r.request_id for r in messages.extract_messages(table(chat).withColumn("received_at", when)).collect()] == [0]
+    for kind, text, read in (("items", item, meli.ok_items), ("results", found, meli.result_ids)):
+        pages = pages_df(spark, [(k, 2, "RENT", kind, f"https://m.test/{k}?x=1", body) for k, body in enumerate([text, *broken(text)])])
+        assert read(pages).count() == 1, kind
+    seeds = pages_df(spark, [(k, 2, "RENT", "seed", f"https://m.test/{k}?x=1", body) for k, body in enumerate([found, *broken(found)])])
+    assert frontier.meli_frontier(seeds).count() == 2 + 21 * len(broken(found)), "an unreadable seed stands for 1,000 results"
+
+
 @pytest.mark.parametrize("clean", [
     lambda raw, manifest: history.clean_history(raw), lambda raw, manifest: history.history_load_audit(manifest, raw)])
 def test_each_text_rule_runs_once(spark, sf001, clean):

@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+import pytest
 
 from tasadora.plans.history_load import HistoryStore, load_history_files, load_pending_files, mark_loaded
 from tasadora.plans.refresh import ListingsStore, replace_source_snapshot, write_listings
 from tasadora.schemas import LISTING_COLUMNS, RAW_USED_COLUMNS
 from tasadora.sources.history_files import read_listing_csv
 from tasadora.sources.tables import read_table
+from tasadora.sources.versions import Versions
 
 
 def fresh_dir() -> str:
@@ -84,6 +86,34 @@ def test_replace_keeps_old_rows_unless_empty_is_allowed(spark):
     assert sorted(r.url for r in replace_source_snapshot(store, new, "SALE", 2).collect()) == ["c"]
 
 
+def test_readers_see_a_whole_snapshot(spark, monkeypatch):
+    """A table opened before a refresh stays as it was, and a refresh that stops early changes nothing."""
+    store = ListingsStore(spark, fresh_dir())
+    store.seed(listing(spark, [{"url": "a", "operation": "SALE", "page": 0}, {"url": "b", "operation": "RENT", "page": 0}]))
+    opened = store.table()
+    new = listing(spark, [{"url": "c", "operation": "SALE", "page": 0}, {"url": "d", "operation": "RENT", "page": 0}])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.versions, "publish", lambda parts: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write_listings(store, new)
+    assert sorted(r.url for r in store.table().collect()) == ["a", "b"]
+    write_listings(store, new)
+    assert sorted(r.url for r in opened.collect()) == ["a", "b"]
+    assert sorted(r.url for r in store.table().collect()) == ["c", "d"]
+
+
+def test_versions_of_two_jobs_are_joined(spark, monkeypatch):
+    """A job that finds its number taken applies its changes to the other job's version."""
+    folder = fresh_dir() + "/versions"
+    first, second = Versions(spark, folder), Versions(spark, folder)
+    assert first.publish({"x": "x1", "y": "y1"}) == 1
+    real, answers = first.latest, iter([1])
+    assert second.publish({"y": "y2"}) == 2
+    monkeypatch.setattr(first, "latest", lambda: next(answers, None) or real())
+    assert first.publish({"x": None, "z": "z1"}) == 3
+    assert second.parts() == {"y": "y2", "z": "z1"} and second.parts(1) == {"x": "x1", "y": "y1"}
+
+
 def test_csv_columns_are_bound_by_name(spark):
     root = fresh_dir()
     cols = list(RAW_USED_COLUMNS)

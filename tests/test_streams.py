@@ -40,15 +40,38 @@ def test_history_stream_restarts_without_duplicates(spark):
     store = HistoryStore(spark, f"{root}/store")
     write_csv(landing, "a.csv", [ROW, dict(ROW, price="2000")])
     write_csv(landing, "c.csv", [ROW])
-    run_available(start_history_stream(spark, landing, checkpoint, store, manifest, log))
+    run_available(start_history_stream(spark, landing, checkpoint, store, lambda: manifest, log))
     write_csv(landing, "b.csv", [dict(ROW, price="3000"), dict(ROW, l2="Otra")])
     for _ in range(2):
-        run_available(start_history_stream(spark, landing, checkpoint, store, manifest, log))
+        run_available(start_history_stream(spark, landing, checkpoint, store, lambda: manifest, log))
     rows = sorted((r.load_file, r.price) for r in store.appended().collect())
     assert rows == [("a.csv", 1000), ("a.csv", 2000), ("b.csv", 3000)]
     assert sorted(r.url for r in store.log().collect()) == ["u/a", "u/b"]
 
 
+def test_file_that_lands_before_its_manifest_row_is_loaded_later(spark):
+    root = tempfile.mkdtemp(prefix="tasadora-stream-")
+    landing, store = f"{root}/landing", HistoryStore(spark, f"{root}/store")
+    files = [("u/a", "a.csv", False), ("u/n", "n.csv", None)]
+    log = spark.createDataFrame([], "url string, logged_at timestamp_ntz")
+
+    def run():
+        run_available(start_history_stream(spark, landing, f"{root}/checkpoint", store, lambda: spark.createDataFrame(
+            files, "url string, file_name string, loaded boolean"), log))
+        return sorted((r.load_file, r.price) for r in store.appended().collect())
+
+    for name, price in (("a.csv", "1000"), ("early.csv", "2000"), ("n.csv", "3000"), ("never.csv", "4000")):
+        write_csv(landing, name, [dict(ROW, price=price)])
+    assert run() == [("a.csv", 1000)]
+    files.append(("u/e", "early.csv", False))
+    assert run() == [("a.csv", 1000), ("early.csv", 2000)]
+    files[1] = ("u/n", "n.csv", False)
+    write_csv(landing, "b.csv", [ROW])
+    assert run() == [("a.csv", 1000), ("early.csv", 2000), ("n.csv", 3000)]
+    assert run() == [("a.csv", 1000), ("early.csv", 2000), ("n.csv", 3000)]
+    assert sorted(r.url for r in store.log().collect()) == ["u/a", "u/e", "u/n"]
+
+
 def update(rid, text, received, date=None):
     body = {"update_id": rid, "message": {"chat": {"id": 7}, "text": text,
                                           "date": date or int(received.timestamp())}}
