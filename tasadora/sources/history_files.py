@@ -7,7 +7,7 @@ state of a file is its manifest flag or its presence in the log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,14 +44,17 @@ def raw_rows_of(raw: DataFrame, files: DataFrame) -> DataFrame:
 ALL_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in RAW_USED_COLUMNS])
 
 
-CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
+#: Records are parsed one by one; the parser's usual buffer of a million characters would be made for each.
+CSV_OPTIONS = {"escape": '"', "multiLine": "true", "inputBufferSize": "4096"}
 
 
-def used_fields(record: Column, header: str) -> Column:
-    """The used columns of a CSV record, found by the names in ``header``; missing ones are NULL."""
-    names = [name.strip().strip('"') for name in header.split(",")]
-    row = F.from_csv(record, ", ".join(f"`{name}` string" for name in names), CSV_OPTIONS)
-    return F.struct(*[(row[name] if name in names else F.lit(None).cast("string")).alias(name) for name in RAW_USED_COLUMNS])
+def column_names(header: str) -> list[str]:
+    return [name.strip().strip('"') for name in header.split(",")]
+
+
+def all_text(header: str) -> str:
+    """The schema of a file with these columns, all of them text."""
+    return ", ".join(f"`{name}` string" for name in column_names(header))
 
 
 def read_listing_csv(spark: SparkSession, paths: list[str], name_from_folder: bool = False) -> DataFrame:
@@ -77,12 +80,12 @@ def read_listing_csv(spark: SparkSession, paths: list[str], name_from_folder: bo
     files = blocks.where("block = 0").select("path", name.alias("file_name"), "header", "odd")
     records = csv_records(lines, blocks).join(files.where("NOT odd"), "path")
     layouts = [row.header for row in files.select("header").distinct().collect()]
-    fields = F.coalesce(*[F.when(F.col("header") == header, used_fields(F.col("record"), header)) for header in layouts],
-                        F.lit(None)) if layouts else F.lit(None)
-    rows = computed_once(records, row=fields).select("file_name", *[f"row.{name}" for name in RAW_USED_COLUMNS])
+    parsed = computed_once(records, **{f"layout_{k}": F.when(F.col("header") == header, F.from_csv("record", all_text(header), CSV_OPTIONS))
+                                       for k, header in enumerate(layouts)}) if layouts else records
+    rows = parsed.select("file_name", *[F.coalesce(F.lit(None).cast("string"), *[
+        F.col(f"layout_{k}")[name] for k, header in enumerate(layouts) if name in column_names(header)]).alias(name) for name in RAW_USED_COLUMNS])
     for file in files.where("odd").collect():
-        whole = spark.read.schema(", ".join(f"`{name.strip().strip(chr(34))}` string" for name in file.header.split(","))) \
-            .options(header=True, enforceSchema=True, **CSV_OPTIONS).csv(file.path)
+        whole = spark.read.schema(all_text(file.header)).options(header=True, enforceSchema=True, **CSV_OPTIONS).csv(file.path)
         rows = rows.unionByName(whole.withColumn("file_name", F.lit(file.file_name)), allowMissingColumns=True)
     return rows.select("file_name", *RAW_USED_COLUMNS)
 
