@@ -7,7 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ WORD = re.compile(r" *[^ \n]+|\n| +")
 GROUP_CHARS = 8_000_000
 #: Encoded words a task remembers; beyond that it starts anew.
 MAX_WORDS = 400_000
+#: Pairs of pieces a task remembers.
+MAX_PAIRS = 1_000_000
 
 
 class Pieces:
@@ -49,20 +51,43 @@ class Pieces:
         if any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", p) for p in self.ids):
             raise ValueError("the model has pieces that cross words")
         scores = {p: source.get_score(k) for p, k in self.ids.items()}
-        if all(x == int(x) for x in scores.values()):
-            # Merge ranks, not log probabilities: take those that Zipf's law gives the ranks.
-            norm = math.log(sum(1 / (k + 2.7) for k in range(len(scores))))
-            scores = {p: -math.log(2.7 - x) - norm for p, x in scores.items()}
-        self.scores = scores
+        #: Merge ranks, where the model has these instead of log probabilities.
+        self.ranks = scores if all(x == int(x) for x in scores.values()) else {}
+        if self.ranks:
+            scores = dict.fromkeys(scores, 0.0)
+        self.fallback = min(scores.values()) - 10
         #: Scores of all pieces and of what begins one; the latter can only grow on.
         self.steps = {p[:k]: -math.inf for p in scores for k in range(1, len(p))} | scores
-        self.fallback = min(scores.values()) - 10
+        #: Whether two pieces may follow each other, for the pairs met so far.
+        self.pairs: dict[tuple[str, str], bool] = {}
         #: Ids of words as text has them, with spaces for marks, as the bytes of 32-bit numbers.
         self.known: dict[str, bytes] = {}
 
     def spell(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
 
+    def merged(self, text: str) -> list[str]:
+        """The pieces that merging leaves of a short text: best rank first, then leftmost."""
+        rank, none = self.ranks.get, -math.inf
+        parts = list(text)
+        ranks = [rank(a + b, none) for a, b in pairwise(parts)]
+        while ranks and (top := max(ranks)) > none:
+            k = ranks.index(top)
+            parts[k] += parts.pop(k + 1)
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank(parts[k - 1] + parts[k], none)
+            if k < len(ranks):
+                ranks[k] = rank(parts[k] + parts[k + 1], none)
+        return parts
+
+    def follows(self, left: str, right: str) -> bool:
+        """Whether merging keeps the border between two pieces (``left`` is empty at the start of a word)."""
+        if len(self.pairs) > MAX_PAIRS:
+            self.pairs.clear()
+        kept = self.pairs[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
+        return kept
+
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """The best pieces of each word, by their summed scores.
 
@@ -71,10 +96,16 @@ class Pieces:
         for the characters after the prefix it shares with the word before.
         Of equal sums the one with the longest last piece wins.  A character
         without a piece is spelled in bytes.
+
+        In a model of merges all pieces score alike, but a piece may only
+        follow one from which merging would keep it apart.  Merges on the two
+        sides of a kept border don't affect each other, so exactly one path
+        has such borders only: the result of merging the whole word.
         """
         step, fallback, found, before = self.steps.get, self.fallback, {}, ""
+        merges, pair = bool(self.ranks), self.pairs.get
         room = max(map(len, words), default=0) + 1
-        best, came = [0.0] * room, [0] * room
+        best, came, last = [0.0] * room, [0] * room, [""] * room
         open_: list[list[int]] = [[0]] * room  # for each place, where pieces that may still grow began
         for word in sorted(words):
             shared = 0
@@ -83,22 +114,27 @@ class Pieces:
                     break
                 shared += 1
             for end in range(shared + 1, len(word) + 1):
-                top, start = best[end - 1] + fallback, -1
+                top, start, piece = best[end - 1] + fallback, -1, word[end - 1]
                 growing = []
                 for k in open_[end - 1]:
-                    score = step(word[k:end])
+                    part = word[k:end]
+                    score = step(part)
                     if score is not None:
                         growing.append(k)
                         if best[k] + score > top:
-                            top, start = best[k] + score, k
+                            if merges:
+                                kept = pair((last[k], part))
+                                if not (self.follows(last[k], part) if kept is None else kept):
+                                    continue
+                            top, start, piece = best[k] + score, k, part
                 growing.append(end)
-                best[end], came[end], open_[end] = top, start, growing
+                best[end], came[end], last[end], open_[end] = top, start, piece, growing
             ids: list[int] = []
             end = len(word)
             while end:
                 start = came[end]
                 if start >= 0:
-                    ids.append(self.ids[word[start:end]])
+                    ids.append(self.ids[last[end]])
                     end = start
                 else:
                     end -= 1
