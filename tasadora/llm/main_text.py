@@ -17,169 +17,184 @@ from .columns import id_as_text
 TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)"""
                  r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-#: Elements without content, those that hold no page text, and those that are never the article.
+#: Elements without content, those that hold no markup, and those whose text is never shown as page text.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
-ASIDE = RAW | set("head nav footer aside form menu dialog button select option noscript template svg math "
-                  "object audio video canvas".split())
-BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
-             "h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
-#: Elements that an opening tag ends: a paragraph by any block, others by their own kind.
+DRAWN = {"svg", "math"}
+SILENT = DRAWN | set("head button select option noscript template object audio video canvas".split())
+BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+             "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td "
+             "tfoot th thead tr ul".split())
+#: Elements that an opening tag ends, unless another scope began since; any block ends a paragraph.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-          "th": {"td", "th"}, "option": {"option"}}
+          "th": {"td", "th"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "div"}
+#: Elements around the article; the second group also wraps whole pages.
+ASIDE = set("nav footer aside menu dialog".split())
+WRAPPING = {"form", "header"}
 #: Words in class, id or role of page parts around the article.
-AROUND = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-             "cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation "
-             "newsletter notice notices pagination popup promo promoted recommended related replies respond share "
-             "sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets complementary "
-             "contentinfo search".split())
-#: Whole names of advertisements, which may be longer than a short article.
-ADS = set("ad ads advert adverts advertisement advertising".split())
+AROUND = set("banner breadcrumb breadcrumbs consent cookie cookies disclaimer footer gdpr login masthead menu modal nav "
+             "navbar navigation newsletter notice notices pagination popup promo promoted recommended related share sharing "
+             "sidebar signup social sponsor sponsored subscribe toolbar widget widgets complementary contentinfo search".split())
+#: Those of advertisements and reader comments, which may be longer than a short article.
+APART = set("ad ads advert adverts advertisement advertising comment comments disqus replies respond".split())
+#: Words that say nothing about what an element holds: a share-box is for sharing, a share-price is a price.
+HOLDERS = set("area bar block body box button buttons column container content form icons inner item items link links list "
+              "outer panel post posts row section slot text thread title unit wrap wrapper zone".split())
 #: Elements that hold this share of a page's unlinked text, alone or with others of the same name, may be the article.
 LARGE_SHARE = 0.5
 
 
-def around_names(attributes: str) -> set[str]:
-    """The names of an element, without digits, that hint at a part around the article."""
-    if "=" not in attributes:
-        return set()
-    names = re.sub(r"[0-9]+", "", " ".join("".join(m) for m in NAMES.findall(attributes))).split()
-    return {x for x in names if AROUND & set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", x).lower()))}
+def around_names(attributes: str) -> tuple[set[str], bool]:
+    """What an element's names say about parts around the article, and whether one of them is just that.
+
+    The last telling word of a name decides; listed words before it are only a hint.
+    """
+    sure, hints = set(), False
+    if "=" in attributes:
+        for name in " ".join("".join(m) for m in NAMES.findall(attributes)).split():
+            words = re.findall(r"[a-z]{2,}", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            while len(words) > 1 and words[-1] in HOLDERS:
+                words.pop()
+            if words and words[-1] in AROUND | APART:
+                sure.add(words[-1])
+            hints = hints or not (AROUND | APART).isdisjoint(words)
+    return sure, hints
 
 
 class Page:
-    """The elements of a page in page order, without those whose tag puts them around the article.
+    """The elements of a page in page order, with the text and the tags of each.
 
-    ``hints`` holds the elements whose names do so.  Names can mislead, as in
-    ``with-sidebar``, so these elements are judged when the page is complete.
+    Every step costs the same however deep the elements are nested.
     """
 
     def __init__(self, source: str):
         self.names, self.parents = ["html"], [0]
         self.chars, self.links, self.link_tags, self.tags = [0], [0], [0], [0]
         self.texts: list[tuple[int, str]] = []
-        self.hints: dict[int, set[str]] = {}
-        stack, at = [0], 0
-        skipped: list[str] = []
+        #: Whether an element is in a link, holds no page text, is in an article, and has an end tag.
+        self.linked, self.silent, self.in_article, self.ended = [False], [False], [False], [False]
+        #: Elements that tag or names put around the article, by what says so, and those with a mere hint.
+        self.around: dict[int, set[str]] = {}
+        self.hinted: set[int] = set()
+        self.stack, self.depths = [0], {"html": [0]}
+        self.scopes = [0]
+        at = 0
         while at < len(source):
             found = TAG.search(source, at)
             end = found.start() if found else len(source)
-            if end > at and not skipped:
-                self._text(stack, source[at:end])
+            if end > at:
+                self._text(source[at:end])
             if not found:
                 break
             at = found.end()
             name = (found[2] or "").lower()
-            if not name:
-                continue
             if found[1]:
-                if skipped:
-                    if name in skipped:
-                        del skipped[len(skipped) - 1 - skipped[::-1].index(name):]
-                    elif name in ("article", "main", "body", "html"):
-                        skipped.clear()
-                        self._close(stack, name)
-                else:
-                    self._close(stack, name)
-                continue
-            if name in RAW:
+                if self.depths.get(name):
+                    self.ended[self.stack[self.depths[name][-1]]] = True
+                    self._pop(self.depths[name][-1])
+            elif name in RAW:
                 close = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(source, at)
                 at = close.end() if close else len(source)
-                continue
-            if skipped:
-                if name in ("article", "main", "body") and skipped[0] == "head":
-                    skipped.clear()
-                elif name not in EMPTY and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                    skipped.append(name)
-                    continue
-                else:
-                    continue
-            if name in BLOCKS:
-                self._end(stack, {"p"})
-            if name in CLOSES:
-                self._end(stack, CLOSES[name])
-            inside = any(self.names[k] in ("article", "main") for k in stack)
-            if name in ASIDE or name == "header" and not inside:
-                self.texts.append((stack[-1], "\n"))
-                skipped.append(name)
-                continue
-            self._open(stack, name)
-            if name not in EMPTY and name not in ("html", "body") and (names := around_names(found[3])):
-                self.hints[len(self.names) - 1] = names
-
-    def _open(self, stack: list[int], name: str) -> None:
+            elif name:
+                self._start(name, found[3])
+
+    def _pop(self, depth: int) -> None:
+        """End the open elements from this depth on; the root stays."""
+        depth, block = max(depth, 1), False
+        while len(self.stack) > depth:
+            node = self.stack.pop()
+            name = self.names[node]
+            self.depths[name].pop()
+            block = block or name in BLOCKS
+            if name in SCOPES:
+                self.scopes.pop()
+        if block:
+            self.texts.append((self.stack[-1], "\n"))
+
+    def _start(self, name: str, attributes: str) -> None:
+        if self.silent[self.stack[-1]] and name in BLOCKS:
+            # Page text ends a drawing or the head, and an article any element that was left open.
+            for outer in SILENT if name in ("article", "main", "body") else DRAWN | {"head"}:
+                if self.depths.get(outer):
+                    self._pop(self.depths[outer][0])
+        for other in CLOSES.get(name, set()) | ({"p"} if name in BLOCKS else set()):
+            if self.depths.get(other) and self.depths[other][-1] > self.scopes[-1]:
+                self._pop(self.depths[other][-1])
+        parent, node = self.stack[-1], len(self.names)
         self.names.append(name)
-        self.parents.append(stack[-1])
-        for column, value in ((self.chars, 0), (self.links, 0), (self.link_tags, int(name == "a")), (self.tags, 1)):
+        self.parents.append(parent)
+        for column, value in ((self.chars, 0), (self.links, 0), (self.link_tags, int(name == "a")), (self.tags, 1),
+                              (self.linked, self.linked[parent] or name == "a"), (self.ended, False),
+                              (self.silent, self.silent[parent] or name in SILENT),
+                              (self.in_article, self.in_article[parent] or name in ("article", "main"))):
             column.append(value)
-        node = len(self.names) - 1
         self.texts.append((node, "\n" if name in BLOCKS else " " if name == "br" else ""))
-        if name not in EMPTY:
-            stack.append(node)
-
-    def _end(self, stack: list[int], names: set[str]) -> None:
-        """End the innermost open element of these names, unless another scope began since."""
-        for depth in range(len(stack) - 1, 0, -1):
-            name = self.names[stack[depth]]
-            if name in names:
-                self.texts.append((self.parents[stack[depth]], "\n"))
-                del stack[depth:]
-                return
-            if name in SCOPES:
-                return
-
-    def _close(self, stack: list[int], name: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if self.names[stack[depth]] == name:
-                if name in BLOCKS:
-                    self.texts.append((self.parents[stack[depth]], "\n"))
-                del stack[depth:]
-                return
+        if name in EMPTY or self.silent[node] and attributes.endswith("/"):
+            return
+        if name not in ("html", "body"):
+            sure, hints = around_names(attributes)
+            if name in ASIDE or name in WRAPPING and not (name == "header" and self.in_article[parent]):
+                sure.add(name)
+            if sure:
+                self.around[node] = sure
+            elif hints:
+                self.hinted.add(node)
+        self.depths.setdefault(name, []).append(len(self.stack))
+        if name in SCOPES:
+            self.scopes.append(len(self.stack))
+        self.stack.append(node)
 
-    def _text(self, stack: list[int], text: str) -> None:
+    def _text(self, text: str) -> None:
+        node = self.stack[-1]
+        if self.silent[node]:
+            return
         text = html.unescape(text) if "&" in text else text
-        node, size = stack[-1], len(text) - text.count(" ")
+        size = len(text) - text.count(" ")
         self.chars[node] += size
-        if any(self.names[k] == "a" for k in stack[-4:]):
+        if self.linked[node]:
             self.links[node] += size
         self.texts.append((node, text.replace("\n", " ").replace("\r", " ")))
 
-    def _drop(self, roots: set[int]) -> None:
-        """Take elements out with all they hold; a line break stays in their place."""
-        gone = [False] * len(self.names)
-        for k in range(1, len(gone)):
-            gone[k] = k in roots or gone[self.parents[k]]
-            if gone[k]:
-                self.chars[k] = self.links[k] = self.link_tags[k] = self.tags[k] = 0
-        self.texts = [(k, "\n" if gone[k] else text) for k, text in self.texts if not gone[k] or k in roots]
-
-    def drop_surroundings(self) -> set[int]:
-        """Drop the elements that their names alone put around the article; return those that are in doubt.
-
-        In doubt are elements that hold an article or main element, or a large
-        share of the page's unlinked text, alone or with others of the same
-        name, as where every paragraph is a ``widget``.
+    def _below(self, roots: set[int]) -> list[bool]:
+        """Whether each element is one of these or inside one."""
+        found = [False] * len(self.names)
+        for k in range(1, len(found)):
+            found[k] = k in roots or found[self.parents[k]]
+        return found
+
+    def surroundings(self) -> set[int]:
+        """The elements that are certainly around the article.
+
+        Names and tags can mislead: a form may wrap the page, a ``nav`` may lack
+        its end tag, and every paragraph may be a ``widget``.  So an element is
+        spared if it holds an article or main element, or, on pages without
+        one, a large share of the unlinked text, alone or with others of its
+        kind.  The latter never spares advertisements and comments.
         """
-        plain = [a - b for a, b in zip(self.chars, self.links, strict=True)]
-        holds = [name in ("article", "main") and k not in self.hints for k, name in enumerate(self.names)]
+        apart = {k for k, kinds in self.around.items() if kinds & APART}
+        below = self._below(apart)
+        plain = [0 if out else a - b for a, b, out in zip(self.chars, self.links, below, strict=True)]
+        holds = [name in ("article", "main") and k not in self.around for k, name in enumerate(self.names)]
         for k in range(len(plain) - 1, 0, -1):
             plain[self.parents[k]] += plain[k]
             holds[self.parents[k]] |= holds[k]
         large = max(1.0, LARGE_SHARE * plain[0])
-        hints = {k: names for k, names in self.hints.items() if self.names[k] not in ("article", "main")}
         sums: dict[str, int] = {}
         above: list[set[str]] = [set()] * len(plain)
         for k in range(1, len(plain)):
             above[k] = above[self.parents[k]]
-            if k in hints:
-                for name in hints[k] - above[k]:
-                    sums[name] = sums.get(name, 0) + plain[k]
-                above[k] = above[k] | hints[k]
-        doubtful = {k for k, names in hints.items() if holds[k] or not names & ADS and (
-            plain[k] >= large or all(sums[name] >= large for name in names))}
-        self._drop(set(hints) - doubtful)
-        return doubtful
+            if kinds := self.around.get(k, set()) - above[k]:
+                for kind in kinds:
+                    sums[kind] = sums.get(kind, 0) + plain[k]
+                above[k] = above[k] | kinds
+        certain = set()
+        for k, kinds in self.around.items():
+            whole = self.names[k] in ASIDE and self.ended[k]
+            share = plain[k] >= large or all(sums[kind] >= large for kind in kinds)
+            if self.names[k] in ("article", "main") or not holds[k] and (holds[0] or k in apart or whole or not share):
+                certain.add(k)
+        return certain
 
     def densities(self) -> list[float]:
         """Characters per tag of each element, lower the more of its text are links."""
@@ -204,15 +219,16 @@ class Page:
         core of the article.  From there the way up to the body is followed as
         long as elements are at least as dense as the body, or to the article
         element that holds the core, so headings and short paragraphs beside
-        the core belong to the text.  Elements in doubt by their names are left
-        out if they lie beside the core and are mostly links.
+        the core belong to the text.  Elements beside the core that only might
+        be surroundings are left out if they are mostly links.
         """
-        doubtful = self.drop_surroundings() if self.hints else set()
-        density = self.densities()
+        certain = self.surroundings() if self.around else set()
+        gone, density = self._below(certain), self.densities()
         sums = [0.0] * len(density)
         for k in range(1, len(density)):
-            sums[self.parents[k]] += density[k]
-        core = max(range(len(sums)), key=lambda k: (sums[k], -k))
+            if not gone[k]:
+                sums[self.parents[k]] += density[k]
+        core = max((k for k in range(len(sums)) if not gone[k]), key=lambda k: (sums[k], -k))
         path = [core]
         while path[-1]:
             path.append(self.parents[path[-1]])
@@ -220,12 +236,15 @@ class Page:
         articles = [k for k in path if self.names[k] in ("article", "main")]
         top = articles[-1] if articles else next(
             (k for k in reversed(path[:path.index(body)]) if density[k] >= density[body]), body)
+        on_path, spared = set(path), self.around.keys() - certain
         inside = [False] * len(density)
         inside[top] = True
-        beside = {k for k in doubtful.difference(path) if 2 * self.links[k] > self.chars[k]}
         for k in range(top + 1, len(density)):
-            inside[k] = inside[self.parents[k]] and k not in beside
-        joined = "".join(text for k, text in self.texts if inside[k])
+            doubtful = k in self.hinted or k in spared or self.parents[k] in spared & on_path
+            inside[k] = inside[self.parents[k]] and k not in certain and not (
+                doubtful and k not in on_path and 2 * self.links[k] > self.chars[k])
+        # A line break stays where an element is left out.
+        joined = "".join(text if inside[k] else "\n" for k, text in self.texts if inside[k] or inside[self.parents[k]])
         return "\n".join(x for x in (" ".join(line.split()) for line in joined.split("\n")) if x)
 
 
