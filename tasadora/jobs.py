@@ -418,3 +418,18 @@ def new_listing_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Listings that a refresh adds, for each chat whose latest search they match."""
     return chat_reports.new_listing_alerts(_t(spark, root, "updates"), _t(spark, root, "listings"),
                                            refresh_listings(spark, root))
+
+
+def time_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """The share of listings still online after each number of refreshes."""
+    return snapshots.time_on_market(_t(spark, root, "listing_snapshots"), _t(spark, root, "listings"))
+
+
+def sale_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sale prices per m² of each neighborhood, whatever mix of dwellings was sold."""
+    return market.sale_price_index(_t(spark, root, "history"))
+
+
+def rental_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What each live sale listing would earn in rent a year, as a share of its price."""
+    return market.rental_yield(_t(spark, root, "listings"), _rate(spark, root))

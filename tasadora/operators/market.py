@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schemas import HISTORY_COLUMNS
+from ..schemas import HISTORY_COLUMNS, LISTING_COLUMNS
 from .fx import EXTRACT_FX_RATE_SQL
 from .history import SALE
 from .valuation import ESTIMATE_VALUE_REPAIRED_SQL, TOLERANCE, batch_valuation, rounded_mean, to_ars
@@ -76,7 +76,80 @@ def valuation_backtest(history: DataFrame, tolerance: int = TOLERANCE) -> DataFr
                  F.median("error").alias("median_error")))
 
 
+def sale_price_index(history: DataFrame) -> DataFrame:
+    """Monthly sale prices per m² of each neighborhood and currency, against those usual for the same dwellings.
+
+    100 is the usual level.  As each sale is held against the mean of its own
+    type and number of rooms, a month with many small flats doesn't look dear.
+    Repeated loads of a sale count once.  Sales are summed by kind and month
+    first; all later steps work on these sums.
+    """
+    area = F.col("surface_total").cast("double")
+    month = F.trunc("created_on", "month")
+    place = ["neighborhood", "currency"]
+    sums = (history.where((F.col("operation_type") == SALE) & (F.col("price") > 0) & (area > 0) & (area < float("inf")))
+            .select(*HISTORY_COLUMNS).distinct()
+            .groupBy(*place, "property_type", "rooms", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price") / area).alias("total")))
+    kind = Window.partitionBy(*place, "property_type", "rooms")
+    usual = F.sum("total").over(kind) / F.sum("n").over(kind)
+    months = (sums.withColumn("usual", usual * F.col("n")).where("month IS NOT NULL").groupBy(*place, "month")
+              .agg(F.sum("n").alias("sales"), (100 * F.sum("total") / F.sum("usual")).alias("price_index")))
+    year_before = Window.partitionBy(*place).orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    return months.withColumn("yearly_ratio", F.col("price_index") / F.first("price_index").over(year_before))
+
+
+def rental_yield(listings: DataFrame, rate: Column, tolerance: int = TOLERANCE) -> DataFrame:
+    """What each live sale listing would earn in rent a year, as a share of its price.
+
+    The monthly rent is the median of live rentals in the same neighborhood with
+    the same rooms and about the same area.  Rentals are counted by area and
+    price, and each area is looked up once, so equal dwellings share the work.
+    """
+    ars = F.when(F.col("currency") == "ARS", F.col("price").cast("double")).otherwise(F.col("price") * rate)
+    offers = (listings.select(*LISTING_COLUMNS).distinct()
+              .where("price > 0 AND rooms > 0 AND total_surf > 0 AND neighborhood <> ''")
+              .select("operation", "page", "url", "price", "currency", "neighborhood", "rooms",
+                      F.col("total_surf").cast("bigint").alias("area"), ars.alias("ars")).where("ars IS NOT NULL"))
+    dwelling = ["neighborhood", "rooms", "area"]
+    sales = offers.where(F.col("operation") == "SALE")
+    rentals = offers.where(F.col("operation") == "RENT").groupBy(*dwelling, "ars").agg(F.count(F.lit(1)).alias("n"))
+    around = sales.select(*dwelling).distinct().select(
+        "neighborhood", "rooms", F.col("area").alias("own"),
+        F.explode(F.sequence(F.col("area") - tolerance, F.col("area") + tolerance)).alias("area"))
+    rents = (around.join(rentals, dwelling).groupBy("neighborhood", "rooms", F.col("own").alias("area"))
+             .agg(F.sum("n").alias("rentals"), F.percentile("ars", 0.5, F.col("n")).alias("monthly_rent")))
+    return sales.join(rents, dwelling, "left").select(
+        "page", "url", "price", "currency", F.coalesce("rentals", F.lit(0)).alias("rentals"), "monthly_rent",
+        (12 * F.col("monthly_rent") / F.col("ars")).alias("gross_yield"))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
+SALE_PRICE_INDEX_SQL = """
+WITH sales AS (SELECT *, price / surface_total::DOUBLE AS m2, date_trunc('month', created_on)::DATE AS month
+               FROM (SELECT DISTINCT * FROM history)
+               WHERE operation_type = 'Venta' AND price > 0 AND surface_total > 0 AND isfinite(surface_total)),
+normed AS (SELECT *, avg(m2) OVER (PARTITION BY neighborhood, currency, property_type, rooms) AS norm FROM sales),
+months AS (SELECT neighborhood, currency, month, count(*) AS sales, 100 * sum(m2) / sum(norm) AS price_index
+           FROM normed WHERE month IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.price_index / b.price_index AS yearly_ratio
+FROM months m LEFT JOIN months b ON b.neighborhood IS NOT DISTINCT FROM m.neighborhood
+  AND b.currency IS NOT DISTINCT FROM m.currency AND b.month + INTERVAL 1 YEAR = m.month
+"""
+
+RENTAL_YIELD_SQL = f"""
+WITH fx AS (SELECT max(rate) AS rate FROM ({EXTRACT_FX_RATE_SQL})),
+offers AS (SELECT row_number() OVER () AS id, o.*, CASE WHEN currency = 'ARS' THEN price ELSE price * fx.rate END AS ars
+           FROM (SELECT DISTINCT * FROM listings) o CROSS JOIN fx
+           WHERE price > 0 AND rooms > 0 AND total_surf > 0 AND neighborhood <> ''),
+rents AS (SELECT s.id, count(r.id) AS rentals, median(r.ars) AS monthly_rent
+          FROM offers s LEFT JOIN offers r ON r.operation = 'RENT' AND r.ars IS NOT NULL AND r.neighborhood = s.neighborhood
+            AND r.rooms = s.rooms AND r.total_surf BETWEEN s.total_surf - 10 AND s.total_surf + 10
+          WHERE s.operation = 'SALE' AND s.ars IS NOT NULL GROUP BY s.id)
+SELECT page, url, price, currency, rentals, monthly_rent, 12 * monthly_rent / ars AS gross_yield
+FROM offers JOIN rents USING (id)
+"""
+
 VALUE_LIVE_LISTINGS_SQL = f"""
 WITH offers AS MATERIALIZED (
   SELECT row_number() OVER () AS request_id, url, page, price, currency, nullif(neighborhood, '') AS neighborhood,

@@ -36,21 +36,25 @@ HELP = ("Para ver avisos: /buscar operacion=alquiler, ubicacion=Villa Aurora, am
         "Si agregás ambientes y tipo, la comparación es más fina.")
 
 
+def valid_deliveries(updates: DataFrame) -> DataFrame:
+    """The updates that carry a chat id and a text, with both and the message date; redeliveries stay."""
+    msg = F.from_json("body", CHAT_UPDATE)["message"]
+    return (updates.where(is_json(F.col("body")))
+            .select("request_id", "received_at", "body",
+                    msg["chat"]["id"].alias("chat_id"), msg["text"].alias("text"),
+                    msg["date"].alias("date"))
+            .where(F.col("chat_id").isNotNull() & F.col("text").isNotNull()))
+
+
 def extract_messages(updates: DataFrame) -> DataFrame:
     """One row per request_id with a chat id and a text: request_id, chat_id, text.
 
     Invalid JSON, other update kinds and messages without text are left out;
     of redelivered updates the earliest received one is kept.
     """
-    msg = F.from_json("body", CHAT_UPDATE)["message"]
-    parsed = (updates.where(is_json(F.col("body")))
-              .select("request_id", "received_at", "body",
-                      msg["chat"]["id"].alias("chat_id"), msg["text"].alias("text"),
-                      msg["date"].alias("date"))
-              .where(F.col("chat_id").isNotNull() & F.col("text").isNotNull()))
     first = F.min_by(F.struct("chat_id", "text", "date", "received_at"),
                      F.struct("received_at", "body"))
-    return (parsed.groupBy("request_id").agg(first.alias("m"))
+    return (valid_deliveries(updates).groupBy("request_id").agg(first.alias("m"))
             .select("request_id", "m.chat_id", "m.text", "m.date", "m.received_at"))
 
 

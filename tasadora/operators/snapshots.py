@@ -57,7 +57,51 @@ def listing_price_history(snapshots: DataFrame) -> DataFrame:
                          change.alias("price_change"), (F.col("last_run") == F.col("runs")).alias("is_current"))
 
 
+def time_on_market(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+    """The share of listings still online after each number of refreshes, by portal and operation.
+
+    The live table is the latest refresh.  Listings still in it count as online
+    up to then, not as gone (the Kaplan-Meier estimate).  Those of a pair's
+    first refresh are left out, as nobody knows how long they were online.
+    Listings are first counted by age, so later steps see a few hundred rows a pair.
+    """
+    runs = numbered_refreshes(snapshots)
+    live = listings.select(*LISTING).distinct()
+    latest = runs.groupBy(*PAIR).agg(F.max("runs").alias("stored")).join(
+        live.select(*PAIR, F.lit(1).alias("live")).distinct(), PAIR, "left").select(
+        *PAIR, (F.col("stored") + F.coalesce("live", F.lit(0))).alias("latest"))
+    seen = snapshots.select(*LISTING, "run_at").distinct().join(runs, [*PAIR, "run_at"]).select(*LISTING, "run")
+    now = live.join(latest, PAIR).select(*LISTING, F.col("latest").alias("run"))
+    ages = (seen.union(now).groupBy(*LISTING).agg(F.min("run").alias("first"), F.max("run").alias("last"))
+            .where("first > 1").join(latest, PAIR)
+            .select(*PAIR, (F.least("last", F.col("latest") - 1) - F.col("first") + 1).alias("age"),
+                    (F.col("last") < F.col("latest")).cast("bigint").alias("gone"))
+            .where("age > 0").groupBy(*PAIR, "age").agg(F.count(F.lit(1)).alias("n"), F.sum("gone").alias("gone")))
+    every = (ages.groupBy(*PAIR).agg(F.max("age").alias("oldest"))
+             .select(*PAIR, F.explode(F.sequence(F.lit(1).cast("bigint"), "oldest")).alias("age")))
+    pair = Window.partitionBy(*PAIR).orderBy("age")
+    older = pair.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    counted = every.join(ages, [*PAIR, "age"], "left").select(
+        *PAIR, F.col("age").cast("int").alias("age"), F.sum("n").over(older).alias("at_risk"),
+        F.coalesce("gone", F.lit(0)).alias("gone"))
+    return counted.withColumn("share_online", F.product(1 - F.col("gone") / F.col("at_risk")).over(pair))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
+TIME_ON_MARKET_SQL = """
+WITH held AS (SELECT operation, page, url, run_at FROM listing_snapshots
+              UNION SELECT operation, page, url, TIMESTAMP '9999-01-01' FROM listings),
+runs AS (SELECT operation, page, run_at, row_number() OVER (PARTITION BY operation, page ORDER BY run_at) AS run,
+                count(*) OVER (PARTITION BY operation, page) AS latest
+         FROM (SELECT DISTINCT operation, page, run_at FROM held)),
+online AS (SELECT operation, page, url, min(run) AS first, max(run) AS last, any_value(latest) AS latest
+           FROM held JOIN runs USING (operation, page, run_at) GROUP BY ALL HAVING min(run) > 1),
+days AS (SELECT operation, page, first, last, unnest(generate_series(first, least(last, latest - 1))) AS run FROM online),
+counted AS (SELECT operation, page, (run - first + 1)::INT AS age, count(*) AS at_risk, count(*) FILTER (run = last) AS gone
+            FROM days GROUP BY ALL)
+SELECT *, product(1 - gone / at_risk) OVER (PARTITION BY operation, page ORDER BY age) AS share_online FROM counted
+"""
+
 STALE_LISTINGS_SQL = """
 WITH refreshes AS (SELECT DISTINCT operation, page, run_at FROM listing_snapshots),
 live AS (SELECT DISTINCT operation, page, url FROM listings),

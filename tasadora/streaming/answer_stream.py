@@ -1,18 +1,24 @@
 """Answering chat updates as they stream in.
 
-Each micro-batch of updates is answered with the batch job's own function;
-request ids answered by an earlier batch are dropped first, and the answers
-of a batch are written under its batch id, so a batch that runs again after
-a restart replaces its earlier answers instead of adding to them.
+Each micro-batch of updates is answered with the batch job's own function.
+The stream keeps the ids of earlier messages as keyed state in its
+checkpoint, so a redelivery is dropped without reading past answers, and a
+batch costs the same however many came before.  The answers of a batch are
+written under its batch id, so a batch that runs again after a restart
+replaces its earlier answers instead of adding to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.messages import GREETING, HELP, answer_messages
+from ..operators.messages import GREETING, HELP, answer_messages, valid_deliveries
 from .common import read_if_exists, write_batch
 
 ANSWERS_SCHEMA = "request_id bigint, chat_id string, command string, text string, batch_id int"
@@ -24,6 +30,18 @@ def answered(spark: SparkSession, answers_path: str) -> DataFrame:
     return read_if_exists(spark, answers_path, ANSWERS_SCHEMA)
 
 
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """The first valid delivery of each request id in a stream; ids of earlier batches are known from its state."""
+    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield pd.concat(list(frames)).sort_values(["received_at", "body"]).head(1)
+
+    return (valid_deliveries(updates).where("request_id IS NOT NULL").select("request_id", "received_at", "body")
+            .groupBy("request_id")
+            .applyInPandasWithState(first, UPDATES_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout))
+
+
 def start_answer_stream(spark: SparkSession, landing: str, checkpoint: str, answers_path: str,
                         listings: DataFrame, history: DataFrame, rate: Column,
                         help_text: str = HELP, greeting: str = GREETING,
@@ -31,14 +49,17 @@ def start_answer_stream(spark: SparkSession, landing: str, checkpoint: str, answ
     """Start answering the update files of ``landing`` into ``answers_path``."""
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = answered(spark, answers_path).where(F.col("batch_id") != batch_id)
-        fresh = batch.join(earlier.select("request_id"), "request_id", "left_anti")
-        write_batch(answer_messages(fresh, listings, history, rate, help_text, greeting),
-                    answers_path, batch_id)
+        # Kept, so that the steps of the batch don't each run the stateful part again.
+        fresh = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(answer_messages(fresh, listings, history, rate, help_text, greeting),
+                        answers_path, batch_id)
+        finally:
+            fresh.unpersist()
 
     stream = (spark.readStream.schema(UPDATES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-    writer = (stream.writeStream.foreachBatch(answer_batch)
+    writer = (first_deliveries(stream).writeStream.foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tasadora.plans.history_load import HistoryStore
-from tasadora.schemas import RAW_USED_COLUMNS
+from tasadora.schemas import LISTING_SCHEMA, RAW_USED_COLUMNS
 from tasadora.streaming.answer_stream import answered, start_answer_stream
 from tasadora.streaming.common import run_available
 from tasadora.streaming.history_stream import start_history_stream
@@ -72,6 +72,10 @@ def test_file_that_lands_before_its_manifest_row_is_loaded_later(spark):
     assert sorted(r.url for r in store.log().collect()) == ["u/a", "u/e", "u/n"]
 
 
+HISTORY = ("created_on date, neighborhood string, rooms int, bedrooms int, surface_covered float, bathrooms int, "
+           "surface_total float, price int, currency string, property_type string, operation_type string")
+
+
 def update(rid, text, received, date=None):
     body = {"update_id": rid, "message": {"chat": {"id": 7}, "text": text,
                                           "date": date or int(received.timestamp())}}
@@ -109,6 +113,25 @@ def test_answer_stream_answers_each_request_once(spark):
     assert answered(spark, out).count() == 3
 
 
+def test_answer_stream_knows_earlier_messages_from_its_state(spark):
+    root = tempfile.mkdtemp(prefix="tasadora-stream-")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    empty = [spark.createDataFrame([], schema) for schema in (LISTING_SCHEMA, HISTORY)]
+    t = datetime(2024, 3, 1, 10, 0, 0)
+
+    def answers(out):
+        run_available(start_answer_stream(spark, landing, checkpoint, out, *empty, F.lit(1000.0)))
+        return {r.request_id: r.command for r in answered(spark, out).collect()}
+
+    # Of two deliveries in one batch the earlier counts; one without text counts for nothing.
+    write_updates(spark, landing, [update(1, "hola", t.replace(minute=5)), update(1, "/ayuda", t), (2, t, "{}"), (3, t, None),
+                                   update(4, "/buscar ambientes=x", t), update(None, "hola", t)])
+    assert answers(f"{root}/first") == {1: "ayuda"}
+    # Another folder: no earlier answer can be read, yet neither 1 nor the invalid request 4 is answered now.
+    write_updates(spark, landing, [update(1, "hola", t), update(2, "hola", t), update(4, "hola", t), update(5, "/ayuda", t)])
+    assert answers(f"{root}/second") == {2: "default", 5: "ayuda"}
+
+
 def test_request_windows_count_late_updates_once(spark):
     root = tempfile.mkdtemp(prefix="tasadora-stream-")
     landing, checkpoint, out = f"{root}/landing", f"{root}/checkpoint", f"{root}/counts"
