@@ -1,4 +1,4 @@
-"""Shards of bounded size by extendible hashing."""
+"""Shards of bounded size by extendible hashing, as files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, new_run_dir
 from ..sources.tables import read_table
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024
@@ -20,11 +20,19 @@ def prefix(slot: Column, depth: Column) -> Column:
     return F.call_function("shiftrightunsigned", slot, (F.lit(BITS) - depth).cast("int"))
 
 
+def shard_name(depth: Column, bits: Column) -> Column:
+    """The hash bits of a shard as text, or ``all`` where nothing was split."""
+    return F.when(depth == 0, "all").otherwise(F.lpad(F.bin(bits), depth, F.lit("0")))
+
+
+def slot_of() -> Column:
+    """The hash of a document; its text is hashed too, so rows that share an id can part."""
+    return F.call_function("shiftrightunsigned", F.xxhash64("doc_id", "text"), F.lit(1))
+
+
 def hashed_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, its hash ``slot`` and the bytes of its text; the text is hashed too, so rows that share an id can part."""
-    return docs.select("doc_id", F.call_function(
-        "shiftrightunsigned", F.xxhash64("doc_id", "text"), F.lit(1)).alias("slot"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    """``doc_id``, its hash ``slot`` and the bytes of its text."""
+    return docs.select("doc_id", slot_of().alias("slot"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 
 def shard_directory(sizes: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -70,13 +78,42 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     sizes = hashed_sizes(docs).checkpoint()
     directory = shard_directory(sizes, max_bytes).checkpoint()
     depths = [r[0] for r in directory.select("depth").distinct().collect()]
-    name = F.when(F.col("depth") == 0, "all").otherwise(F.lpad(F.bin("bits"), F.col("depth"), F.lit("0")))
     return (sizes.select("*", F.explode(F.array(*[F.lit(d) for d in depths]).cast("array<int>")).alias("depth"))
             .withColumn("bits", prefix(F.col("slot"), F.col("depth")))
             .join(directory, ["depth", "bits"])
-            .select("doc_id", "n_bytes", name.alias("shard"), "shard_bytes"))
+            .select("doc_id", "n_bytes", shard_name(F.col("depth"), F.col("bits")).alias("shard"), "shard_bytes"))
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> None:
+    """Write every row to the Parquet files of its shard, below ``folder``/shard=<bits>.
+
+    Texts are shuffled once, by the bits that all shards have in common in
+    length.  The few shards below these bits come from the directory, so each
+    shard is written by one task.  A column named ``shard`` gives way to the
+    shard's name; an empty table leaves an empty folder.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    directory = shard_directory(hashed_sizes(docs), max_bytes).checkpoint()
+    common = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    leaves = directory.groupBy(F.call_function(
+        "shiftrightunsigned", "bits", (F.col("depth") - common).cast("int")).alias("_top")).agg(
+            F.collect_list(F.struct("depth", "bits")).alias("_leaves"))
+    leaf = F.filter("_leaves", lambda x: prefix(F.col("_slot"), x["depth"]) == x["bits"])[0]
+    (docs.withColumn("_slot", slot_of()).withColumn("_top", prefix(F.col("_slot"), common)).repartition("_top")
+     .join(leaves, "_top").withColumn("shard", shard_name(leaf["depth"], leaf["bits"]))
+     .drop("_top", "_slot", "_leaves").write.partitionBy("shard").parquet(folder))
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """What the shard files hold: ``doc_id``, ``n_bytes``, ``shard`` and the ``shard_bytes`` of all its rows."""
+    rows = spark.read.schema("doc_id long, text string, shard string").parquet(folder).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    return rows.join(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select(
+        "doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shards of at most 64 MB for the stored documents."""
-    return assign_shards(read_table(spark, root, "documents"))
+    """The stored documents, written as shards of at most 64 MB and listed from their files."""
+    folder = new_run_dir(spark, "shards")
+    write_shards(read_table(spark, root, "documents"), folder)
+    return read_shards(spark, folder)

@@ -256,6 +256,28 @@ def test_shards_fit_and_hold_every_row(docs, empty):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_shard_files_hold_exactly_their_rows(spark, docs, empty):
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+    for k, limit in enumerate((1, 6000, 10**9)):
+        folder = new_run_dir(spark, f"shard-test-{k}")
+        shards.write_shards(docs.withColumn("shard", F.lit("own")), folder, limit)
+        assert rows(shards.read_shards(spark, folder)) == rows(shards.assign_shards(docs, limit))
+        assert rows(spark.read.parquet(folder).select(docs.columns)) == rows(docs)
+    folder = new_run_dir(spark, "shard-test-empty")
+    shards.write_shards(empty, folder)
+    assert shards.read_shards(spark, folder).count() == 0
+
+
+def test_only_shards_over_the_limit_are_split(spark):
+    docs = spark.createDataFrame([(k, "x" * (k % 90)) for k in range(400)], "doc_id long, text string")
+    sizes = {r.shard: r.shard_bytes for r in shards.assign_shards(docs, 2000).collect()}
+    assert len(sizes) > 8 and max(sizes.values()) <= 2000
+    # Two shards that part at their last bit, and all shards below a longer one's sibling, are over the limit together.
+    for name in sizes:
+        assert sum(size for other, size in sizes.items() if other.startswith(name[:-1])) > 2000
+
+
 def test_repeats_match_plain_python(spark, monkeypatch):
     base = prose(11, 400)
     rows = [(1, base), (2, base[:900] + "X" + base[900:]), (3, "a" * 500), (4, "ab" * 300), (5, None), (6, ""),
