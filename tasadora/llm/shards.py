@@ -11,6 +11,8 @@ from ..session import ensure_checkpoint_dir, new_run_dir
 from ..sources.tables import read_table
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024
+#: Tasks that write shards, at most; with more shards than that, a task writes several.
+MAX_WRITERS = 50_000
 #: Hash bits a document can be told apart by.
 BITS = 63
 
@@ -94,12 +96,14 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     directory = shard_directory(hashed_sizes(docs), max_bytes).checkpoint()
-    common = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    shortest = directory.agg(F.min("depth")).first()[0] or 0
+    common = F.lit(shortest)
     leaves = directory.groupBy(F.call_function(
         "shiftrightunsigned", "bits", (F.col("depth") - common).cast("int")).alias("_top")).agg(
             F.collect_list(F.struct("depth", "bits")).alias("_leaves"))
     leaf = F.filter("_leaves", lambda x: prefix(F.col("_slot"), x["depth"]) == x["bits"])[0]
-    (docs.withColumn("_slot", slot_of()).withColumn("_top", prefix(F.col("_slot"), common)).repartition("_top")
+    (docs.withColumn("_slot", slot_of()).withColumn("_top", prefix(F.col("_slot"), common))
+     .repartition(min(2 ** (shortest + 1), MAX_WRITERS), "_top")
      .join(leaves, "_top").withColumn("shard", shard_name(leaf["depth"], leaf["bits"]))
      .drop("_top", "_slot", "_leaves").write.partitionBy("shard").parquet(folder))
 
