@@ -129,13 +129,22 @@ def fitting_places(places: Column, slots: Column) -> Column:
     return F.array_except(places, F.flatten(F.transform(best, lambda c: c["lost"])))
 
 
+def window_hits(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each template window that a text, given by its ``plain`` text and ``words``, shares with a question.
+
+    ``hit`` holds its place in the question and its own words only: grouping
+    the hits keeps them in memory, and a whole text in each would fill it.
+    """
+    return (template_windows(texts).join(small_enough(known), "window")
+            .select("doc_id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift"),
+                    F.struct("item_at", F.slice("words", F.col("at") + 1, WINDOW).alias("words")).alias("hit")))
+
+
 def template_matches(texts: DataFrame, questions: DataFrame, known: DataFrame) -> DataFrame:
     """Texts and questions with consistent windows in common: ``matched_words``, ``item_words`` and ``exact``."""
     owner = ["doc_id", "text_hash"]
     texts = computed_once(texts.select(*owner, "plain"), words=F.split("plain", " "))
-    hits = (template_windows(texts).join(small_enough(known), "window")
-            .groupBy(*owner, "item", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set(F.struct("item_at", F.slice("words", F.col("at") + 1, WINDOW).alias("words"))).alias("hits")))
+    hits = window_hits(texts, known).groupBy(*owner, "item", "shift").agg(F.collect_set("hit").alias("hits"))
     found = (hits.select(*owner, "item", F.array_distinct("hits.item_at").alias("places"), F.array_distinct(F.flatten(F.transform(
                  "hits", lambda h: F.transform(h["words"], lambda x, k: F.struct((h["item_at"] + k).alias("i"), F.lower(x).alias("now")))))).alias("filled"))
              .join(questions.select("item", "item_id", "asked", "shape"), "item"))

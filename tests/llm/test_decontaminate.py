@@ -67,3 +67,13 @@ def test_each_row_is_judged_by_its_own_text(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
     kept = decontaminate.drop_contaminated(docs, bench)
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[2], rows[4]} and kept.columns == docs.columns
+
+
+def test_hits_hold_only_the_words_of_their_window(spark):
+    asked = prose(5, 30)
+    docs = spark.createDataFrame([(1, prose(6, 500) + " " + asked)], "doc_id long, text string")
+    questions = decontaminate.benchmark_questions(spark.createDataFrame([(7, asked)], "item_id long, text string"))
+    texts = docs.selectExpr("doc_id", "0L AS text_hash", "text AS plain", "split(text, ' ') AS words")
+    hits = decontaminate.window_hits(texts, decontaminate.benchmark_windows(questions))
+    assert hits.columns == ["doc_id", "text_hash", "item", "shift", "hit"]
+    assert {len(r.hit.words) for r in hits.collect()} == {decontaminate.WINDOW}
