@@ -5,9 +5,18 @@ import pyarrow as pa
 from tasadora.operators import argenprop
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pages_are_read_a_few_at_once():
     page = {"seq": 1, "page": 1, "kind": "results", "url": "u", "operation": "SALE",
             "body": '<div class="listing__item"><a href="/x">x</a></div>'}
     parsed = list(argenprop._cards_of_pages([pa.RecordBatch.from_pylist([page] * 100)]))
     assert sum(b.num_rows for b in parsed) == 100
     assert max(b.num_rows for b in parsed) <= argenprop.PAGES_AT_ONCE
+
+
+def test_number_texts_of_cards_come_from_one_parse(spark, sf001):
+    texts = argenprop.texts_read_as_numbers(spark.read.parquet(f"{sf001}/raw_pages.parquet"))
+    assert plan_of(texts).count("MapInArrow") == 1
