@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from tasadora import jobs
 from tasadora.operators import argenprop
 
 
@@ -20,3 +21,7 @@ def test_pages_are_read_a_few_at_once():
 def test_number_texts_of_cards_come_from_one_parse(spark, sf001):
     texts = argenprop.texts_read_as_numbers(spark.read.parquet(f"{sf001}/raw_pages.parquet"))
     assert plan_of(texts).count("MapInArrow") == 1
+
+
+def test_pairs_of_requests_and_sales_are_not_joined_again(spark, sf001):
+    assert plan_of(jobs.select_comparables(spark, sf001)).count("Join Inner") == 1
