@@ -24,17 +24,22 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.history import clean_history
 from ..plans.history_load import HistoryStore
 from ..schemas import RAW_USED_COLUMNS
+from ..session import ensure_checkpoint_dir
 from ..sources.history_files import ALL_TEXT, pending_files, read_listing_csv, scan_manifest
 
+#: Bytes of files that one batch loads.
+BATCH_SIZE = 4 << 30
 
-def read_history_files(spark: SparkSession, landing: str, files_per_trigger: int = 1,
+
+def read_history_files(spark: SparkSession, landing: str, bytes_per_trigger: int = BATCH_SIZE,
                        partitioned_by_file: bool = False) -> DataFrame:
     """History CSV files as a stream with a fixed all-text schema and a ``file_name`` column.
 
     Files must share the header order of the schema; ``enforceSchema=False``
     makes Spark check each file's header against it.  ``file_name`` is the
     file's own name, or the ``file_name=<name>`` folder it sits in, and ``path``
-    where it was read.
+    where it was read.  A batch takes files up to ``bytes_per_trigger``, one at
+    least, so that many small files don't each cost a batch.
     """
     schema = ALL_TEXT
     if partitioned_by_file:
@@ -42,7 +47,7 @@ def read_history_files(spark: SparkSession, landing: str, files_per_trigger: int
     stream = (spark.readStream.schema(schema)
               .option("header", True).option("enforceSchema", False)
               .option("multiLine", True).option("escape", '"')
-              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxBytesPerTrigger", bytes_per_trigger)
               .csv(landing))
     if not partitioned_by_file:
         stream = stream.withColumn("file_name", F.col("_metadata.file_name"))
@@ -75,9 +80,11 @@ def start_history_stream(spark: SparkSession, landing: str, checkpoint: str, sto
     ``read_manifest`` is called for every batch, so that rows added since count.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        ensure_checkpoint_dir(batch.sparkSession)
         manifest = read_manifest()
         load_waiting_files(store, manifest, stored_log, repaired, partitioned_by_file)
-        landed = batch.select("file_name", "path").distinct()
+        # Kept, so that the files are not parsed again for each use of their names.
+        landed = batch.select("file_name", "path").distinct().checkpoint()
         known = scan_manifest(manifest, store.full_log(stored_log)).where("state != 'unknown'")
         store.add_waiting(landed.join(known, "file_name", "left_anti"), batch_id)
         pending = pending_files(manifest, store.full_log(stored_log))

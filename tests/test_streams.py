@@ -150,3 +150,17 @@ def test_request_windows_count_late_updates_once(spark):
     assert counts[(10, "ayuda")] == 2
     assert counts[(15, "default")] == 1
     assert counts[(13, "ayuda")] == 1
+
+
+def test_small_history_files_are_loaded_in_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="tasadora-stream-")
+    names = [f"{k}.csv" for k in range(4)]
+    for name in names:
+        write_csv(f"{root}/landing", name, [ROW])
+    manifest = spark.createDataFrame([(f"u/{n}", n, False) for n in names], "url string, file_name string, loaded boolean")
+    log = spark.createDataFrame([], "url string, logged_at timestamp_ntz")
+    store = HistoryStore(spark, f"{root}/store")
+    query = start_history_stream(spark, f"{root}/landing", f"{root}/checkpoint", store, lambda: manifest, log)
+    run_available(query)
+    assert sorted(r.load_file for r in store.appended().collect()) == names
+    assert {p.batchId for p in query.recentProgress if p.numInputRows} == {0}
