@@ -2,8 +2,7 @@
 
 import pyarrow as pa
 
-from tasadora import jobs
-from tasadora.operators import argenprop
+from tasadora.operators import argenprop, valuation
 
 
 def plan_of(df):
@@ -18,10 +17,25 @@ def test_pages_are_read_a_few_at_once():
     assert max(b.num_rows for b in parsed) <= argenprop.PAGES_AT_ONCE
 
 
-def test_number_texts_of_cards_come_from_one_parse(spark, sf001):
-    texts = argenprop.texts_read_as_numbers(spark.read.parquet(f"{sf001}/raw_pages.parquet"))
+def test_number_texts_of_cards_come_from_one_parse(spark):
+    """The page is made up for the test."""
+    card = ('<div class="listing__item"><a href="/x">x</a><p class="card__price">$ 1.250</p><p class="card__expenses">+ 30</p>'
+            '<ul class="card__main-features"><li><i class="icono-cantidad_ambientes"></i>3 amb</li><li><i class="b"></i>9</li></ul></div>')
+    pages = spark.createDataFrame([(1, 1, "results", "u", "SALE", card)],
+                                  "seq long, page int, kind string, url string, operation string, body string")
+    texts = argenprop.texts_read_as_numbers(pages)
     assert plan_of(texts).count("MapInArrow") == 1
-
-
-def test_pairs_of_requests_and_sales_are_not_joined_again(spark, sf001):
-    assert plan_of(jobs.select_comparables(spark, sf001)).count("Join Inner") == 1
+    assert sorted(map(tuple, texts.collect())) == [
+        (1, "expenses", "+ 30"), (1, "other_feature", "9"), (1, "price", "$ 1.250"), (1, "rooms", "3 amb")]
+
+
+def test_pairs_of_requests_and_sales_are_not_joined_again(spark):
+    requests = spark.createDataFrame([(1, "Norte", None, None, None), (2, "Norte", 2, "PH", 60), (3, None, 2, None, None)],
+                                     "request_id long, neighborhood string, rooms int, property_type string, surface_total int")
+    sale = ("Norte", 2, "PH", "Venta", "USD")
+    history = spark.createDataFrame([(*sale, 10, 50.0), (*sale, 10, 50.0), (*sale, 20, 70.5)],
+                                    "neighborhood string, rooms int, property_type string, operation_type string, "
+                                    "currency string, price int, surface_total float")
+    pairs = valuation.select_comparables(requests, history)
+    assert plan_of(pairs).count("Join Inner") == 1
+    assert sorted((r.request_id, r.price) for r in pairs.collect()) == [(1, 10), (1, 10), (1, 20), (2, 10), (2, 10)]
