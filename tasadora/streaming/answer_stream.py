@@ -1,7 +1,7 @@
 """Answering chat updates as they stream in.
 
 Each micro-batch of updates is answered with the batch job's own function.
-The stream keeps the ids of earlier messages as keyed state in its
+The stream keeps the first delivery of each message as keyed state in its
 checkpoint, so a redelivery is dropped without reading past answers, and a
 batch costs the same however many came before.  The answers of a batch are
 written under its batch id, so a batch that runs again after a restart
@@ -10,13 +10,10 @@ replaces its earlier answers instead of adding to them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.messages import GREETING, HELP, answer_messages, valid_deliveries
 from .common import read_if_exists, write_batch
@@ -31,15 +28,18 @@ def answered(spark: SparkSession, answers_path: str) -> DataFrame:
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
-    """The first valid delivery of each request id in a stream; ids of earlier batches are known from its state."""
-    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if not state.exists:
-            state.update((True,))
-            yield pd.concat(list(frames)).sort_values(["received_at", "body"]).head(1)
+    """The first valid delivery of each request id in a stream; ids of earlier batches are known from its state.
 
-    return (valid_deliveries(updates).where("request_id IS NOT NULL").select("request_id", "received_at", "body")
+    Every row of a micro-batch has the same current time, so an id whose
+    deliveries all have one time is new in its batch.
+    """
+    return (valid_deliveries(updates).where("request_id IS NOT NULL").withColumn("batch_at", F.current_timestamp())
             .groupBy("request_id")
-            .applyInPandasWithState(first, UPDATES_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout))
+            .agg(F.min(F.struct("received_at", "body", "request_id")).alias("first"),
+                 F.min("batch_at").alias("first_batch"), F.max("batch_at").alias("last_batch"))
+            .where("first_batch = last_batch")
+            # Without the grouping key, by which the rows are sorted: Spark cannot persist a batch in that order.
+            .select("first.*"))
 
 
 def start_answer_stream(spark: SparkSession, landing: str, checkpoint: str, answers_path: str,
@@ -59,7 +59,7 @@ def start_answer_stream(spark: SparkSession, landing: str, checkpoint: str, answ
 
     stream = (spark.readStream.schema(UPDATES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-    writer = (first_deliveries(stream).writeStream.foreachBatch(answer_batch)
+    writer = (first_deliveries(stream).writeStream.outputMode("update").foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

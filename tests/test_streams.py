@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasadora.plans.history_load import HistoryStore
 from tasadora.schemas import LISTING_SCHEMA, RAW_USED_COLUMNS
-from tasadora.streaming.answer_stream import answered, start_answer_stream
+from tasadora.streaming.answer_stream import UPDATES_SCHEMA, answered, first_deliveries, start_answer_stream
 from tasadora.streaming.common import run_available
 from tasadora.streaming.history_stream import start_history_stream
 from tasadora.streaming.request_windows import final_counts, start_request_counts
@@ -132,6 +132,17 @@ def test_answer_stream_knows_earlier_messages_from_its_state(spark):
     assert answers(f"{root}/second") == {2: "default", 5: "ayuda"}
 
 
+def test_first_deliveries_are_found_without_python_workers(spark):
+    root = tempfile.mkdtemp(prefix="tasadora-stream-")
+    t = datetime(2024, 3, 1, 10, 0, 0)
+    write_updates(spark, f"{root}/landing", [update(1, "hola", t)])
+    plan = first_deliveries(spark.readStream.schema(UPDATES_SCHEMA).parquet(f"{root}/landing"))
+    seen = (plan.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+            .foreachBatch(lambda batch, _: batch.count()).trigger(availableNow=True).start())
+    run_available(seen)
+    assert [x["operatorName"] for x in json.loads(seen.recentProgress[0].json)["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_request_windows_count_late_updates_once(spark):
     root = tempfile.mkdtemp(prefix="tasadora-stream-")
     landing, checkpoint, out = f"{root}/landing", f"{root}/checkpoint", f"{root}/counts"
