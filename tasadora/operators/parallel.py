@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_tasks`` partitions if its scan yields fewer.
 
-    Used before the Python HTML step, where parsing a page costs far more than
-    reading it: a table stored as one large row group scans as one task, so its
-    pages are spread over the cores first (measured: about twice as fast on
-    eight cores).  A large table already has more splits than cores and passes
-    through untouched, with no shuffle.
+    Used before stored pages are parsed, which costs far more than reading them:
+    a table stored as one large row group scans as one task, so its pages are
+    spread over the cores first.  A large table already has more splits than
+    cores and passes through untouched, with no shuffle.
     """
     want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from tasadora.operators.listings import parse_all
 from tasadora.operators import argenprop, valuation
 
 
@@ -39,3 +40,10 @@ def test_pairs_of_requests_and_sales_are_not_joined_again(spark):
     pairs = valuation.select_comparables(requests, history)
     assert plan_of(pairs).count("Join Inner") == 1
     assert sorted((r.request_id, r.price) for r in pairs.collect()) == [(1, 10), (1, 10), (1, 20), (2, 10), (2, 10)]
+
+
+def test_pages_read_as_one_split_are_parsed_on_all_cores(spark):
+    pages = spark.createDataFrame([(1, 0, "SALE", "results", "https://x.test/1", None)],
+                                  "seq bigint, page int, operation string, kind string, url string, body string").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert {portal: parsed.rdd.getNumPartitions() for portal, parsed in parse_all(pages).items()} == {0: cores, 1: cores, 2: cores}
