@@ -216,13 +216,11 @@ def test_pieces_are_the_best_and_restore_the_text(docs):
         model = pieces.Pieces(file.read())
 
     def best(word):
-        ways = [(0.0, [])]
-        for end in range(1, len(word) + 1):
-            options = [(ways[k][0] + model.scores[word[k:end]], ways[k][1] + [model.ids[word[k:end]]])
-                       for k in range(end) if word[k:end] in model.scores]
-            options.append((ways[end - 1][0] + model.fallback, ways[end - 1][1] + model.spell(word[end - 1])))
-            ways.append(max(options, key=lambda x: x[0]))
-        return ways[-1][1]
+        parts = list(word)
+        while merges := [(model.ranks[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in model.ranks]:
+            k = -max(merges)[1]
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+        return [x for part in parts for x in ([model.ids[part]] if part in model.ids else model.spell(part))]
     words = ["▁the", "▁then", "▁there", "▁日本", "\n", "▁▁▁", "▁😀x"] + ["▁" + w for w in prose(8, 60).split()]
     assert model.encode_words(words) == {w: best(w) for w in words}
     back = pieces.decode_texts(pieces.encode_texts(docs)).collect()
